@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.runtime import small_table
 from tabwright.sources.tables import SCHEMAS, table_path
@@ -75,3 +76,18 @@ def csv_lines(folder: Path) -> tuple[set[str], list[str]]:
     """The headers of a folder of CSV files, and their other lines in file order."""
     files = [path.read_text().splitlines() for path in sorted(folder.glob("part-*"))]
     return {lines[0] for lines in files}, [line for lines in files for line in lines[1:]]
+
+
+def largest_task_share(build: Callable[[], DataFrame], column: str) -> float:
+    """The largest share of the rows that one of 64 tasks gets in the stage that computes ``column``."""
+    conf = SparkSession.active().conf
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
+    before = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        tasks = build().select(F.spark_partition_id().alias("task"), column).toArrow()["task"].to_pandas()
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+    return tasks.value_counts(normalize=True).max()
