@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Buffer, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -37,9 +37,14 @@ def dump(payload: Any) -> bytes:
     return pickle.dumps(payload, pickle.HIGHEST_PROTOCOL)
 
 
+def load(payload: Buffer) -> Any:
+    """What ``dump`` packed earlier in the same run. Payloads never come from outside."""
+    return pickle.loads(payload)
+
+
 def payloads(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Any]:
-    """What ``dump`` put into column ``payload`` earlier in the same job."""
-    return (pickle.loads(value.as_buffer()) for batch in batches for value in batch["payload"])
+    """The unpacked values of column ``payload``."""
+    return (load(value.as_buffer()) for batch in batches for value in batch["payload"])
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -36,8 +35,8 @@ def _balanced_join(
     hot = sample.hot_groups(len(on))
     if not hot:
         return df.join(right, on, how)
-    salts = 2 * math.ceil(max(map(len, hot)) / sample.per_slice)
-    is_hot = F.array_contains(sample.constant([run[0] for run in hot]), key_struct(on).try_cast(sample.key_type))
+    salts = 2 * max(map(len, hot))
+    is_hot = F.array_contains(sample.constant([starts[0] for starts in hot]), key_struct(on).try_cast(sample.key_type))
     ways = F.when(is_hot, salts).otherwise(1).cast("long")
     row_hash = F.xxhash64(*map(quoted, as_list(row_key or df.columns)))
     salted = df.withColumn(_SALT, F.pmod(row_hash, ways))

@@ -12,12 +12,12 @@ first if it is costly to compute.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.expressions import ColumnOrName, Names, as_column, as_list, count_at_most, quoted
+from tabwright.functions.expressions import ColumnOrName, Names, as_column, as_list, quoted
 from tabwright.operators.skew import key_struct, sample_keys
 from tabwright.runtime import small_table
 
@@ -33,20 +33,19 @@ def _slice(df: DataFrame, by: list[str], keys: list[Column]) -> tuple[DataFrame,
     Rows of the other groups get a null slice. Without ``by`` the table is one hot group.
     """
     sample = sample_keys(df, [*by, *keys])
-    starts: list[tuple] = []
-    groups = []
-    for run in sample.hot_groups(len(by)) if by else [sample.keys or [()]]:
-        # A key that holds only the group has null sort fields, so it precedes all of the group's rows.
-        cuts = [run[0][: len(by)], *run[sample.per_slice :: sample.per_slice]]
-        groups.append(range(len(starts), len(starts) + len(cuts)))
-        starts += cuts
-    if not starts:
+    hot = sample.hot_groups(len(by)) or ([] if by else [[()]])
+    if not hot:
         return df.withColumn(_SLICE, F.lit(None).cast("int")), []
-    number = count_at_most(F.sort_array(sample.constant(starts)), len(starts), key_struct([*by, *keys])) - 1
-    if by:
-        lowest_key = key_struct([*by, *[F.lit(None)] * len(keys)]).cast(sample.key_type)
-        number = F.when(F.array_contains(sample.constant([starts[group[0]] for group in groups]), lowest_key), number)
-    return df.withColumn(_SLICE, number), groups
+    ends = list(accumulate(map(len, hot)))
+    starts = F.sort_array(sample.constant(list(chain.from_iterable(hot))))
+    # A binary search for the last start at or before the key, one projection per step so that it is compiled.
+    rows = df.withColumns({"_key": key_struct([*by, *keys]), _SLICE: F.lit(-1)})
+    for bit in reversed(range(ends[-1].bit_length())):
+        further = F.expr(f"{_SLICE} + {1 << bit}")
+        rows = rows.withColumn(_SLICE, F.when(F.get(starts, further) <= F.col("_key"), further).otherwise(F.col(_SLICE)))
+    same_group = " AND ".join(["true", *[f"_start.{name} <=> _key.{name}" for name in sample.key_type.names[: len(by)]]])
+    rows = rows.withColumn("_start", F.get(starts, _SLICE)).withColumn(_SLICE, F.expr(f"IF({same_group}, {_SLICE}, NULL)"))
+    return rows.drop("_key", "_start"), list(map(range, [0, *ends], ends))
 
 
 def _add(left, right):

@@ -18,10 +18,13 @@ from tabwright.functions.expressions import ColumnOrName, as_column, literal
 from tabwright.runtime import shuffle_partitions
 
 # A group is divided once it exceeds both this many rows and an even share of the shuffle.
-MIN_SLICE_ROWS = 10_000
-MAX_SLICES = 8192
+MIN_SLICE_ROWS = 50_000
+MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
+# Row i of a task enters the sample with chance _UNTHINNED_ROWS / i, and then stands for that many more rows.
+_UNTHINNED_ROWS = 4096
+
 
 def key_struct(keys: Sequence[ColumnOrName]) -> Column:
     """The keys as one comparable value, in the shape that a sample holds them."""
@@ -30,44 +33,53 @@ def key_struct(keys: Sequence[ColumnOrName]) -> Column:
 
 @dataclass(frozen=True)
 class KeySample:
-    """A sorted, uniform sample of key values, at most ``MAX_SLICES * SAMPLES_PER_SLICE`` of them."""
+    """At most ``MAX_SLICES * SAMPLES_PER_SLICE`` sorted keys, each with the number of rows it stands for."""
 
-    keys: list[tuple]
-    per_slice: int
+    keys: list[tuple[tuple, float]]
+    slice_rows: float
     key_type: StructType
 
-    def groups(self, width: int) -> list[list[tuple]]:
-        """The runs of sampled keys that agree in their first ``width`` fields."""
-        return [list(run) for _, run in groupby(self.keys, key=lambda key: key[:width])]
-
     def hot_groups(self, width: int) -> list[list[tuple]]:
-        """The groups that stand for more rows than one slice holds."""
-        return [run for run in self.groups(width) if len(run) > self.per_slice]
+        """For each group, by the first ``width`` fields, that needs several slices: the key at which each starts.
+
+        The first start holds only the group. Its other fields are null, so it precedes all of the group's rows.
+        """
+        found = []
+        for group, members in groupby(self.keys, key=lambda entry: entry[0][:width]):
+            starts, rows_before = [group], 0.0
+            for key, rows in members:
+                if rows_before >= len(starts) * self.slice_rows:
+                    starts.append(key)
+                rows_before += rows
+            if len(starts) > 1:
+                found.append(starts)
+        return found
 
     def constant(self, keys: Sequence[tuple]) -> Column:
-        """Some of the sampled keys as an array that compares with ``key_struct``."""
+        """Keys, or leading parts of keys padded with nulls, as an array that compares with ``key_struct``."""
         return literal([dict(zip(self.key_type.names, key)) for key in keys], ArrayType(self.key_type))
 
 
 def sample_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> KeySample:
-    """Count the rows and sample their keys in one pass: one random row from each of many random strata."""
+    """Sample the keys in one pass that needs no row count: one weighted draw from each of many random strata."""
     slices = min(shuffle_partitions(df.sparkSession), MAX_SLICES)
     size = slices * SAMPLES_PER_SLICE
-    drawn = df.select(key_struct(keys).alias("key"), F.expr("rand(0) AS draw"))
-    key_type = drawn.schema["key"].dataType.toNullable()
-    chosen = ", ".join(f"min_by(key.{name}, draw) AS {name}" for name in key_type.names)
+    row_in_task = f"monotonically_increasing_id() % {2**33}"
+    weighted = df.select(key_struct(keys).alias("key"), F.expr(f"greatest(1, {row_in_task} / {_UNTHINNED_ROWS}) AS weight"))
+    key_type = weighted.schema["key"].dataType.toNullable()
+    chosen = ", ".join(f"min_by(key.{name}, wait) AS {name}" for name in key_type.names)
     strata = (
-        drawn.groupBy(F.expr(f"floor(draw * {size})"))
-        .agg(F.expr("count(*) AS n"), F.expr(f"struct({chosen}) AS key"))
+        weighted.where("rand(1) * weight < 1")
+        .selectExpr("*", f"floor(rand(1000000) * {size}) AS stratum", "-log1p(-rand(2000000)) / weight AS wait")
+        .groupBy("stratum")
+        .agg(F.expr("sum(weight) AS weight"), F.expr(f"struct({chosen}) AS key"))
         .orderBy("key")
         .limit(size)
-        .selectExpr("n", "to_json(key) AS key")
+        .selectExpr("to_json(key) AS key", "weight")
         .collect()
     )
-    n_rows = sum(stratum.n for stratum in strata)
-    slice_rows = max(MIN_SLICE_ROWS, n_rows / slices)
     return KeySample(
-        keys=[tuple(map(json.loads(stratum.key).get, key_type.names)) for stratum in strata],
-        per_slice=max(1, round(len(strata) * slice_rows / max(n_rows, 1))),
+        keys=[(tuple(map(json.loads(key).get, key_type.names)), weight) for key, weight in strata],
+        slice_rows=max(MIN_SLICE_ROWS, sum(weight for _, weight in strata) / slices),
         key_type=key_type,
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.expressions import as_column, double_array, quoted
+from tabwright.functions.expressions import as_column, quoted
 from tabwright.functions.numbers import DECIMAL_PATTERN
 from tabwright.operators.ordering import with_rank
 from tabwright.sources.storage import checkpoint, publish
@@ -21,10 +21,9 @@ def write_svmlight(df: DataFrame, path: str, label: str, qid: str, features: Seq
 
     The format needs each group in one piece, so a group is never divided between files.
     """
-    entries = F.transform(
-        double_array(features), lambda value, index: F.when(value != 0, F.concat_ws(":", index, value))
-    )
-    line = F.concat_ws(" ", as_column(label), F.concat(F.lit("qid:"), as_column(qid)), entries)
+    values = [f"CAST({quoted(name)} AS DOUBLE)" for name in features]
+    entries = [F.expr(f"IF({value} != 0, concat('{index}:', {value}), NULL)") for index, value in enumerate(values)]
+    line = F.concat_ws(" ", as_column(label), F.concat(F.lit("qid:"), as_column(qid)), *entries)
     ordered = df.repartitionByRange(as_column(qid)).sortWithinPartitions(as_column(qid), as_column(order_by))
     publish(df.sparkSession, path, ordered.select(line.alias("line")).write.option("maxRecordsPerFile", 0).text)
 
