@@ -62,6 +62,7 @@ def test_distributed_histograms_and_local_branches_grow_the_same_forest(examples
     assert_allclose(votes(), expected, rtol=0)
     monkeypatch.setattr(growth, "MAX_BRANCH_ROWS", 0)
     monkeypatch.setattr(growth, "HISTOGRAM_FAN_IN", 1)
+    monkeypatch.setattr(growth, "MAX_COLLECTED_HISTOGRAM_BYTES", 0)
     monkeypatch.setattr(growth, "HISTOGRAM_BYTES_PER_TASK", 20_000)
     assert_allclose(votes(), expected, rtol=0)
 
