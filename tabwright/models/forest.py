@@ -123,10 +123,9 @@ class ForestLearner:
     def _rules(self, count: int) -> list[GrowthRule]:
         every_feature = tuple(range(len(self.features)))
         candidates = self.max_features or math.isqrt(len(every_feature))
-        return [
-            GrowthRule(every_feature, seed, self.depth, node_features=candidates, random_thresholds=self.random_thresholds)
-            for seed in np.random.default_rng(self.seed).integers(2**63, size=count).tolist()
-        ]
+        randomness = {"node_features": candidates, "random_thresholds": self.random_thresholds}
+        seeds = np.random.default_rng(self.seed).integers(2**63, size=count).tolist()
+        return [GrowthRule(every_feature, seed, self.depth, **randomness) for seed in seeds]
 
 
 def random_forest(features: Sequence[str], label: str, trees: int = 100, **settings: Any) -> ForestLearner:

@@ -191,10 +191,10 @@ def _attach(df: DataFrame, features: Sequence[str], key: str, per_vector: DataFr
 
 
 def nearest_neighbours(df: DataFrame, features: Sequence[str], key: str, k: int = 10, reach: float = 1.0) -> DataFrame:
-    """The ``k`` nearest other complete rows of each one: ``key, rank, neighbour_id, distance``, ties by the integer key.
+    """The ``k`` nearest other complete rows of each one, as ``key, rank, neighbour_id, distance``.
 
-    A ``reach`` below 1 skips the cells near the rim of the search radius, trading a few true neighbours
-    for less shuffling. The distances stay exact.
+    Ties go to the lower integer key. A ``reach`` below 1 skips the cells near the rim of the search radius,
+    trading a few true neighbours for less shuffling. The distances stay exact.
     """
     known = _known_rows(df, features, key, label=F.lit(0), fold=F.lit(1))
     found = _search(_query_vectors(df, features), known, k + 1, 1, reach)
@@ -220,11 +220,14 @@ class NeighbourVote:
 
     def _vote(self, df: DataFrame, train: DataFrame, fold: Column, n_models: int) -> DataFrame:
         known = _known_rows(train, self.features, self.key, as_column(self.label), fold)
-        voters = f"transform(sequence(0, {n_models - 1}), m -> slice(filter(found, f -> f.fold != m), 1, {self.k}).label)"
+        voters = f"slice(filter(found, row -> row.fold != model), 1, {self.k}).label"
         winner = "array_min(transform(votes, v -> struct(size(array_remove(votes, v)) AS against, v AS label))).label"
         label_type = train.schema[self.label].dataType.simpleString()
-        found = _search(_query_vectors(df, self.features), known, self.k, n_models)
-        voted = found.selectExpr("vector", f"transform({voters}, votes -> CAST({winner} AS {label_type})) AS predictions")
+        voted = (
+            _search(_query_vectors(df, self.features), known, self.k, n_models)
+            .selectExpr("vector", f"transform(sequence(0, {n_models - 1}), model -> {voters}) AS ballots")
+            .selectExpr("vector", f"transform(ballots, votes -> CAST({winner} AS {label_type})) AS predictions")
+        )
         return _attach(df, self.features, self.key, voted)
 
     def predict(self, df: DataFrame, train: DataFrame) -> DataFrame:

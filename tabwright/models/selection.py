@@ -121,7 +121,9 @@ def random_search(
     generator = random.Random(seed)
 
     def draw(choices: Sequence[Any] | Uniform) -> Any:
-        return generator.uniform(choices.low, choices.high) if isinstance(choices, Uniform) else generator.choice(choices)
+        if isinstance(choices, Uniform):
+            return generator.uniform(choices.low, choices.high)
+        return generator.choice(choices)
 
     trials = [{name: draw(choices) for name, choices in space.items()} for _ in range(n_iter)]
     scores = evaluate(trials)

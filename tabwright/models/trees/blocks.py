@@ -23,9 +23,12 @@ from tabwright.operators.sampling import seeded_hash
 from tabwright.runtime import to_matrix
 
 BLOCK_ROWS = 32_768
-MIN_BLOCKS = 8
 BLOCKS_PER_PARTITION = 64
 
+# Small inputs get smaller blocks, so that they too keep several cores busy.
+SMALL_BLOCK_ROWS = 4096
+MAX_SMALL_BLOCKS = 8
+
 # Bin edges are quantiles of about this many rows, as in MLlib. The trees themselves see every row.
 EDGE_SAMPLE_ROWS = 30_000
 
@@ -101,7 +104,7 @@ def pack_blocks(
     """
     every = math.ceil(max(n_rows, 1) / EDGE_SAMPLE_ROWS)
     edges = _bin_edges(df.where(seeded_hash(order_by, 0) % every == 0), features, max_bins - 2)
-    n_blocks = max(MIN_BLOCKS, math.ceil(n_rows / BLOCK_ROWS))
+    n_blocks = max(2, min(MAX_SMALL_BLOCKS, math.ceil(n_rows / SMALL_BLOCK_ROWS)), math.ceil(n_rows / BLOCK_ROWS))
     cores = df.sparkSession.sparkContext.defaultParallelism
     partitions = min(n_blocks, max(cores, math.ceil(n_blocks / BLOCKS_PER_PARTITION)))
 
@@ -113,6 +116,7 @@ def pack_blocks(
         block = {"number": rows["_block"][0].as_py(), "bins": bins}
         return pa.table({"payload": [dump(block | {name: rows[name].to_numpy() for name in extras})]})
 
-    numbered = df.select(*double_columns(features), *extras, F.pmod(together, F.lit(n_blocks)).cast("int").alias("_block"))
+    number = F.pmod(together, F.lit(n_blocks)).cast("int")
+    numbered = df.select(*double_columns(features), *extras, number.alias("_block"))
     packed = numbered.repartitionById(partitions, "_block").groupBy("_block").applyInArrow(pack, "payload binary")
     return Blocks(packed, partitions, edges)

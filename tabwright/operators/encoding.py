@@ -43,9 +43,11 @@ def index_shared(train: DataFrame, cols: Sequence[str], order_by: str) -> Codebo
     Null takes a code in the table like any other value.
     """
     cells = train.select(order_by, F.posexplode(F.array(*map(as_column, cols))).alias("_place", "answer"))
-    per_column = cells.groupBy("answer", "_place").agg(F.min(order_by).alias("_row"))
-    first_seen = per_column.groupBy("answer").agg(F.min("_place").alias("_place"), F.min_by("_row", "_place").alias("_row"))
-    numbered = with_rank(checkpoint(first_seen if len(cols) > 1 else per_column), ["_place", "_row"], data_type="int")
+    first_seen = cells.groupBy("answer", "_place").agg(F.min(order_by).alias("_row"))
+    if len(cols) > 1:
+        earliest = F.expr("min(_place) AS _place"), F.expr("min_by(_row, _place) AS _row")
+        first_seen = first_seen.groupBy("answer").agg(*earliest)
+    numbered = with_rank(checkpoint(first_seen), ["_place", "_row"], data_type="int")
     return Codebook(list(cols), checkpoint(numbered.selectExpr("rank - 1 AS code", "answer")), order_by)
 
 

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.expressions import Names, as_list, quoted
 from tabwright.operators.skew import key_struct, sample_keys
+from tabwright.sources.storage import checkpoint_as_table
 
 _SALT = "_salt"
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _planned_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _balanced_join(
@@ -25,11 +24,17 @@ def _balanced_join(
 ) -> DataFrame:
     """Leave a small right side for Spark to broadcast; otherwise salt the hot keys of the left side.
 
-    Adaptive execution cannot split a skewed partition when the other side ends in an aggregate, which
-    is the usual case here. Only hot keys are salted, so only their right-hand rows are copied.
+    The planner takes an aggregate to be as large as its input, so a right side that looks too large is
+    stored and measured before the left side is made to shuffle. Only hot keys are salted, so only their
+    right-hand rows are copied.
     """
     on = as_list(on)
-    if _fits_broadcast(right):
+    broadcast_limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = _planned_bytes(right)
+    if 0 <= broadcast_limit < size:
+        right = checkpoint_as_table(right)
+        size = _planned_bytes(right)
+    if size <= broadcast_limit:
         return df.join(right, on, how)
     sample = sample_keys(df if keys_like is None else keys_like, on)
     hot = sample.hot_groups(len(on))

@@ -27,24 +27,35 @@ Outputs = Mapping[str, ColumnOrName]
 _SLICE = "_slice"
 
 
+def _search_slices(keyed: DataFrame, starts: Column, count: int) -> DataFrame:
+    """Add the position of the last of ``starts`` at or before each row's ``_key``, or -1.
+
+    Each step of the binary search is its own projection, which Spark compiles; a lambda would be interpreted.
+    """
+    rows = keyed.withColumn(_SLICE, F.lit(-1))
+    for bit in reversed(range(count.bit_length())):
+        further = F.expr(f"{_SLICE} + {1 << bit}")
+        reached = F.get(starts, further) <= F.col("_key")
+        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+    return rows
+
+
 def _slice(df: DataFrame, by: list[str], keys: list[Column]) -> tuple[DataFrame, list[range]]:
     """Number the slices of the hot groups, and return which numbers belong together.
 
-    Rows of the other groups get a null slice. Without ``by`` the table is one hot group.
+    Rows of the other groups get a null slice. Without ``by`` the table is one group of at least one slice.
     """
     sample = sample_keys(df, [*by, *keys])
-    hot = sample.hot_groups(len(by)) or ([] if by else [[()]])
-    if not hot:
+    hot = sample.hot_groups(len(by))
+    if by and not hot:
         return df.withColumn(_SLICE, F.lit(None).cast("int")), []
-    ends = list(accumulate(map(len, hot)))
-    starts = F.sort_array(sample.constant(list(chain.from_iterable(hot))))
-    # A binary search for the last start at or before the key, one projection per step so that it is compiled.
-    rows = df.withColumns({"_key": key_struct([*by, *keys]), _SLICE: F.lit(-1)})
-    for bit in reversed(range(ends[-1].bit_length())):
-        further = F.expr(f"{_SLICE} + {1 << bit}")
-        rows = rows.withColumn(_SLICE, F.when(F.get(starts, further) <= F.col("_key"), further).otherwise(F.col(_SLICE)))
-    same_group = " AND ".join(["true", *[f"_start.{name} <=> _key.{name}" for name in sample.key_type.names[: len(by)]]])
-    rows = rows.withColumn("_start", F.get(starts, _SLICE)).withColumn(_SLICE, F.expr(f"IF({same_group}, {_SLICE}, NULL)"))
+    ends = list(accumulate(map(len, hot))) or [1]
+    starts = F.sort_array(sample.constant(list(chain.from_iterable(hot)) or [()]))
+    rows = _search_slices(df.withColumn("_key", key_struct([*by, *keys])), starts, ends[-1])
+    if by:
+        same_group = " AND ".join(f"_start.{name} <=> _key.{name}" for name in sample.key_type.names[: len(by)])
+        rows = rows.withColumn("_start", F.get(starts, _SLICE))
+        rows = rows.withColumn(_SLICE, F.expr(f"IF({same_group}, {_SLICE}, NULL)"))
     return rows.drop("_key", "_start"), list(map(range, [0, *ends], ends))
 
 

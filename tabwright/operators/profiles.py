@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from tabwright.functions.expressions import Names, as_column, as_list, descending, literal, quoted
 from tabwright.operators.aggregates import distinct_values
-from tabwright.operators.distribution import QUARTILES, Distribution
+from tabwright.operators.distribution import Distribution
 from tabwright.operators.joins import align_columns
 from tabwright.operators.ordering import with_rank
 from tabwright.operators.reshape import cast_columns, numeric_columns, project, stack_columns
@@ -18,11 +18,12 @@ from tabwright.runtime import small_table
 from tabwright.sources.storage import checkpoint
 
 
-def aggregate_columns(df: DataFrame, cols: Sequence[str], **templates: str) -> DataFrame:
-    """Apply the same aggregates to many columns in one scan, giving a row per column.
+def aggregate_columns(df: DataFrame | GroupedData, cols: Sequence[str], **templates: str) -> DataFrame:
+    """Apply the same aggregates to many columns in one scan, giving a row per column (and group).
 
     In each SQL template ``{0}`` stands for the column. The result starts with ``column_name, ordinal``.
     """
+
     def fields(col: str) -> str:
         return ", ".join(f"{template.format(quoted(col))} AS {name}" for name, template in templates.items())
 
@@ -73,20 +74,6 @@ def summary_by_class(df: DataFrame, label: str, cols: Sequence[str] | None = Non
     return Distribution(df, numeric_columns(df) if cols is None else cols, by=label).summary
 
 
-def approx_quartiles(df: DataFrame, cols: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Exact counts and extremes with sketched quartiles, from one scan and no shuffle of values."""
-    shares = ", ".join(f"{p}D" for p in QUARTILES.values())
-    sketch = f"percentile_approx(CAST({{0}} AS DOUBLE), array({shares}), {round(1 / rank_error)})"
-    return aggregate_columns(
-        df,
-        cols,
-        n_values="count({0})",
-        min_value="CAST(min({0}) AS DOUBLE)",
-        **{name: f"{sketch}[{place}]" for place, name in enumerate(QUARTILES)},
-        max_value="CAST(max({0}) AS DOUBLE)",
-    ).drop("ordinal")
-
-
 def null_profile(df: DataFrame, only_nulls: bool = False, max_null_fraction: float = 0.1) -> DataFrame:
     """``n_nulls``, ``percent_present`` and ``is_sparse`` per column, with a ``rank`` from the emptiest."""
     limit = Fraction(str(max_null_fraction))
@@ -155,15 +142,3 @@ def cardinality_profile(df: DataFrame, order_by: str, list_below: int = 6) -> Da
         "coalesce(n, 0) AS n_distinct",
         f"IF(coalesce(n, 0) < {list_below}, coalesce(few, array()), NULL) AS values",
     )
-
-
-def approx_cardinality(df: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """``has_nulls`` and a HyperLogLog estimate of ``n_distinct`` per column, null counting as a value.
-
-    The default precision has a standard error of 0.8%.
-    """
-    sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {precision_bits})"
-    has_nulls = "count({0}) < count(*)"
-    return aggregate_columns(
-        df, df.columns, has_nulls=has_nulls, n_distinct=f"hll_sketch_estimate({sketch}) + IF({has_nulls}, 1, 0)"
-    ).drop("ordinal")

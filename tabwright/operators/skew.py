@@ -65,7 +65,8 @@ def sample_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> KeySample:
     slices = min(shuffle_partitions(df.sparkSession), MAX_SLICES)
     size = slices * SAMPLES_PER_SLICE
     row_in_task = f"monotonically_increasing_id() % {2**33}"
-    weighted = df.select(key_struct(keys).alias("key"), F.expr(f"greatest(1, {row_in_task} / {_UNTHINNED_ROWS}) AS weight"))
+    weight = F.expr(f"greatest(1, {row_in_task} / {_UNTHINNED_ROWS}) AS weight")
+    weighted = df.select(key_struct(keys).alias("key"), weight)
     key_type = weighted.schema["key"].dataType.toNullable()
     chosen = ", ".join(f"min_by(key.{name}, wait) AS {name}" for name in key_type.names)
     strata = (
@@ -79,7 +80,7 @@ def sample_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> KeySample:
         .collect()
     )
     return KeySample(
-        keys=[(tuple(map(json.loads(key).get, key_type.names)), weight) for key, weight in strata],
-        slice_rows=max(MIN_SLICE_ROWS, sum(weight for _, weight in strata) / slices),
+        keys=[(tuple(map(json.loads(key).get, key_type.names)), rows) for key, rows in strata],
+        slice_rows=max(MIN_SLICE_ROWS, sum(rows for _, rows in strata) / slices),
         key_type=key_type,
     )

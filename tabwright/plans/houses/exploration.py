@@ -15,7 +15,9 @@ from tabwright.sources.storage import OutputFolder
 from tabwright.sources.tables import HOUSES, load_table
 
 # The price and the attributes that correlate most with it.
-GRID_COLUMNS = ("sale_price", "overall_qual", "gr_liv_area", "garage_cars", "garage_area", "total_bsmt_sf", "first_flr_sf")
+GRID_COLUMNS = (
+    "sale_price", "overall_qual", "gr_liv_area", "garage_cars", "garage_area", "total_bsmt_sf", "first_flr_sf",
+)
 
 
 def house_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

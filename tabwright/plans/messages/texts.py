@@ -48,7 +48,8 @@ def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = load_table(spark, data_dir, "messages").select(
         "row_id", tokenize("text").alias("tokens"), normalize_text("text").alias("normalised_text")
     )
-    filtered = without_listed_words(prepared, "tokens", load_table(spark, data_dir, "stop_words"), "row_id", "kept_tokens")
+    stop_words = load_table(spark, data_dir, "stop_words")
+    filtered = without_listed_words(prepared, "tokens", stop_words, "row_id", "kept_tokens")
     return filtered.select("row_id", "tokens", "kept_tokens", "normalised_text")
 
 

@@ -27,10 +27,13 @@ from tabwright.sources.tables import SEARCH_LOG, load_table, without
 
 SAMPLE_ROWS = 5000
 SAMPLE_COLUMNS = (
-    "position", "price_usd", "prop_review_score", "prop_starrating", "prop_location_score2", "click_bool", "booking_bool",
+    "position", "price_usd", "prop_review_score", "prop_starrating", "prop_location_score2", "click_bool",
+    "booking_bool",
 )
 PREVIEW_ROWS = 100_000
-EXPORTED_FEATURES = ("price_usd", "prop_review_score", "prop_location_score1", "prop_location_score2", "prop_starrating")
+EXPORTED_FEATURES = (
+    "price_usd", "prop_review_score", "prop_location_score1", "prop_location_score2", "prop_starrating",
+)
 IMPORTED_FEATURE_COUNT = 12
 
 

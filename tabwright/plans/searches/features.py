@@ -111,8 +111,9 @@ def search_fitted_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: impute_median(log, distance),
         lambda: min_max_scale(log.withColumnRenamed(distance, "distance_scaled"), "distance_scaled"),
     )
-    rows = load_new_searches(spark, data_dir).select("row_id", "prop_location_score2", "srch_query_affinity_score", distance)
-    return prepare(rows, fills).withColumn("distance_scaled", F.col(distance)).transform(rescale)
+    filled = prepare(load_new_searches(spark, data_dir), fills)
+    scaled = filled.withColumn("distance_scaled", F.col(distance)).transform(rescale)
+    return scaled.select("row_id", "prop_location_score2", "srch_query_affinity_score", distance, "distance_scaled")
 
 
 def review_score_hot_deck(spark: SparkSession, data_dir: str) -> DataFrame:

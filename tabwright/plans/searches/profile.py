@@ -12,8 +12,6 @@ from tabwright.operators.correlation import corr_blocks, corr_matrix, corr_with
 from tabwright.operators.distribution import Distribution
 from tabwright.operators.joins import left_join
 from tabwright.operators.profiles import (
-    approx_cardinality,
-    approx_quartiles,
     columns_equal,
     drop_sparse_columns,
     group_null_profile,
@@ -22,6 +20,7 @@ from tabwright.operators.profiles import (
     summary_statistics,
 )
 from tabwright.operators.scaling import min_max_scale
+from tabwright.operators.sketches import approx_cardinality, approx_quartiles
 from tabwright.operators.windows import entity_rate_features, group_mean_features
 from tabwright.plans.searches.common import NUMERIC_COLUMNS, booked_searches, bookings, hotel_rates, load_log, priced
 from tabwright.plans.searches.features import SPARSE_COLUMNS, search_dense_table

@@ -42,9 +42,9 @@ def _choose_and_test(
     split = split_rows(forms, "row_id", TEST_SHARE)
     folded = assign_folds(split.where("split = 'train'"), FOLDS, "row_id", stratify)
     result = cross_validate(checkpoint(union_all([folded, split.where("split = 'test'")])), learner, FOLDS, metric)
-    chosen = best_fold_model(result, measure).select("row_id", learner.label, "split", "fold", "best_fold", "prediction")
+    chosen = best_fold_model(result, measure)
     stored = out.tables(
-        predictions=lambda: chosen,
+        predictions=lambda: chosen.select("row_id", learner.label, "split", "fold", "best_fold", "prediction"),
         fold_scores=lambda: result.scores,
         split_scores=lambda: metric(chosen, learner.label, "prediction", ["split"]),
     )
@@ -99,7 +99,8 @@ def survey_knn_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stress classes the exact ten-neighbour vote confuses under five-fold cross-validation."""
     folded = checkpoint(assign_folds(_complete_forms(spark, data_dir, FEATURES), FOLDS, "row_id", "stress_class"))
     held_out = VOTE.predict_by_fold(folded, FOLDS).withColumn("prediction", F.get("predictions", "fold"))
-    return confusion_matrix(held_out, "stress_class", "prediction", STRESS_CLASSES).withColumnRenamed("n_rows", "n_forms")
+    confusion = confusion_matrix(held_out, "stress_class", "prediction", STRESS_CLASSES)
+    return confusion.withColumnRenamed("n_rows", "n_forms")
 
 
 def survey_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,12 @@ def dense_features(n_features: int) -> Column:
 
 def read_svmlight(spark: SparkSession, path: str, n_features: int) -> DataFrame:
     """Parse ranking text files, with ``line_no`` counting each group's lines from 1 in file order."""
-    place = {"_file": "_metadata.file_path", "_split": "_metadata.file_block_start", "_row": "monotonically_increasing_id()"}
-    lines = spark.read.text(path).selectExpr("value AS line", *[f"{sql} AS {name}" for name, sql in place.items()])
+    lines = spark.read.text(path).selectExpr(
+        "value AS line",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _row",
+    )
+    place = lines.columns[1:]
     parsed = checkpoint(parse_ranking_lines(lines, n_features, signed_qid=True))
-    return with_rank(parsed, list(place), "qid", "line_no").drop(*place)
+    return with_rank(parsed, place, "qid", "line_no").drop(*place)

@@ -42,6 +42,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_as_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that the planner knows the true size and can prune columns."""
+    spark = df.sparkSession
+    shared_folder(spark)
+    path = posixpath.join(spark.sparkContext.getCheckpointDir(), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -25,8 +25,8 @@ def stream_spam_filter(
 ) -> DataFrame:
     """Classify every arriving message once, with a model that is trained and stored on the first run."""
     out = OutputFolder(spark, out_dir, "stream_spam_filter")
-    stored = out.once("model", lambda path: save_naive_bayes(train_filter(load_table(spark, data_dir, "messages")), path))
-    model = load_naive_bayes(spark, stored)
+    known = load_table(spark, data_dir, "messages")
+    model = load_naive_bayes(spark, out.once("model", lambda path: save_naive_bayes(train_filter(known), path)))
     predictions = BatchLog(spark, out.path("predictions"), "row_id bigint, prediction string, score double")
     messages = stream_table(spark, data_dir, "messages", files_per_batch).select("row_id", "text")
     return catch_up(messages, predictions, out.path("progress"), lambda rows: nb_predict(model, rows, "text", "row_id"))

@@ -35,7 +35,7 @@ def _hostile(name: str, table: pa.Table, random: np.random.Generator) -> pa.Tabl
 
 
 def write_hostile_copy(source: str, folder: Path) -> str:
-    """Shuffled tables in three files each, with large ids, extra nulls, and keys or copies that hold a third of the rows."""
+    """Shuffled tables in three files each, with large ids, extra nulls, and a third of the rows on one key."""
     random = np.random.default_rng(7)
     for name in SCHEMAS:
         table = _hostile(name, pq.read_table(table_path(source, name)), random)

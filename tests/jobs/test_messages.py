@@ -27,7 +27,8 @@ def labelled(data_dir):
 def metrics_row(variant, outcomes):
     counts = Counter(outcomes)
     tp, tn, fp, fn = (counts[pair] for pair in [("ham", "ham"), ("spam", "spam"), ("spam", "ham"), ("ham", "spam")])
-    return variant, tp, tn, fp, fn, (tp + tn) / counts.total(), tp / (tp + fn), tp / (tp + fp), 2 * tp / (2 * tp + fp + fn)
+    ratios = (tp + tn) / counts.total(), tp / (tp + fn), tp / (tp + fp), 2 * tp / (2 * tp + fp + fn)
+    return variant, tp, tn, fp, fn, *ratios
 
 
 def test_ingest_reads_what_a_csv_reader_reads(spark, data_dir, tmp_path):

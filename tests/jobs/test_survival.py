@@ -30,7 +30,8 @@ def test_forest_follows_clear_majorities_and_exports_them(spark, data_dir, tmp_p
     assert len(clear) > 0
     assert list(predicted[clear.index]) == list((clear["share"] > 0.5).astype(int))
     assert test.assign(predicted=predicted).groupby(FEATURES)["predicted"].nunique().max() == 1
-    assert csv_lines(tmp_path / "predictions_csv") == ({"PassengerId,Survived"}, [f"{i},{s}" for i, s in predicted.items()])
+    lines = [f"{passenger},{survived}" for passenger, survived in predicted.items()]
+    assert csv_lines(tmp_path / "predictions_csv") == ({"PassengerId,Survived"}, lines)
     [report] = spark.read.parquet(str(tmp_path / "training_accuracy")).collect()
     attainable = ((beside_matches(train, train)["share"] > 0.5) == train["survived"]).mean()
     assert report.n_rows == len(train)

@@ -7,8 +7,9 @@ from tests.support import assert_same_rows
 
 
 def test_regression_metrics_have_no_r2_for_a_constant_label(spark):
-    df = small_table(spark, [("a", 1, 2), ("a", 5, 3), ("b", 0.1, 0.1), ("b", 0.1, 1.1)], "g string, y double, p double")
-    assert_same_rows(metrics.regression_metrics(df, "y", "p", "g"), [("a", 2, 2.5, 1.5, 0.375), ("b", 2, 0.5, 0.5, None)])
+    table = [("a", 1, 2), ("a", 5, 3), ("b", 0.1, 0.1), ("b", 0.1, 1.1)]
+    scores = metrics.regression_metrics(small_table(spark, table, "g string, y double, p double"), "y", "p", "g")
+    assert_same_rows(scores, [("a", 2, 2.5, 1.5, 0.375), ("b", 2, 0.5, 0.5, None)])
 
 
 def test_classification_metrics(spark):
@@ -16,8 +17,8 @@ def test_classification_metrics(spark):
     assert_same_rows(metrics.accuracy(df, "y", "p"), [(8, 5 / 8, 62.5)])
     assert_same_rows(metrics.binary_metrics(df, "y", "p", positive=1), [(3, 2, 1, 2, 5 / 8, 3 / 5, 3 / 4, 2 / 3)])
     assert_same_rows(metrics.binary_metrics(df, "y", "p", positive=2), [(0, 8, 0, 0, 1, None, None, None)])
-    counts = {(0, 0): (2, 2 / 3), (0, 1): (1, 1 / 3), (0, 2): (0, 0), (1, 0): (2, 0.4), (1, 1): (3, 0.6), (1, 2): (0, 0)}
-    expected = [(y, p, *counts.get((y, p), (0, None))) for y in range(3) for p in range(3)]
+    cells = [[(2, 2 / 3), (1, 1 / 3), (0, 0)], [(2, 0.4), (3, 0.6), (0, 0)], [(0, None)] * 3]
+    expected = [(y, p, *cells[y][p]) for y in range(3) for p in range(3)]
     assert_same_rows(metrics.confusion_matrix(df, "y", "p", [0, 1, 2]), expected)
 
 

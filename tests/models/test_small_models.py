@@ -41,7 +41,8 @@ def test_logistic_weights_stand_for_repeated_rows_even_if_classes_separate(spark
     df = small_table(spark, counted.tolist(), "a int, b int, y int, n int")
     odds = logistic_regression(["a", "b"], "y", c, weight="n").fit(df).log_odds
     repeated = counted.repeat(counted[:, 3], axis=0)
-    assert_allclose([odds.intercept, *odds.slopes.values()], logistic_fit(repeated[:, :2], repeated[:, 2], c), atol=1e-9)
+    expected = logistic_fit(repeated[:, :2], repeated[:, 2], c)
+    assert_allclose([odds.intercept, *odds.slopes.values()], expected, atol=1e-9)
 
 
 def test_logistic_with_one_outcome_has_no_probability(spark):
@@ -76,7 +77,8 @@ def test_bayes_smooths_only_the_counts_it_is_given(corpus):
 
 def test_bayes_ignores_unknown_tokens_and_breaks_ties_by_label(spark, corpus, tmp_path):
     counts = naive_bayes.nb_token_counts(corpus, "text", "label")
-    naive_bayes.save_naive_bayes(naive_bayes.nb_model(counts, naive_bayes.nb_log_priors(corpus, "label")), str(tmp_path / "m"))
+    model = naive_bayes.nb_model(counts, naive_bayes.nb_log_priors(corpus, "label"))
+    naive_bayes.save_naive_bayes(model, str(tmp_path / "m"))
     texts = small_table(spark, [(1, "a c z"), (2, None), (3, "c c")], "id int, text string")
     scored = naive_bayes.nb_predict(naive_bayes.load_naive_bayes(spark, str(tmp_path / "m")), texts, "text", "id")
     expected = [(1, 1 / 10, 1 / 12, "ham"), (2, 1 / 2, 1 / 2, "ham"), (3, 1 / 18, 1 / 8, "spam")]

@@ -33,6 +33,12 @@ def test_a_small_side_is_joined_without_salt(spark, skewed, capsys):
     assert "_salt" not in plan
 
 
+def test_a_small_aggregate_of_a_large_input_is_measured_and_broadcast(spark, skewed, capsys):
+    left_join(skewed, spark.range(5_000_000).selectExpr("id % 5 AS k").groupBy("k").count(), "k").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_aligning_keeps_the_rows_of_the_first_table(spark):
-    first, second = small_table(spark, [(1, 1), (2, 2)], "k int, a int"), small_table(spark, [(2, 5), (3, 6)], "k int, b int")
+    first = small_table(spark, [(1, 1), (2, 2)], "k int, a int")
+    second = small_table(spark, [(2, 5), (3, 6)], "k int, b int")
     assert_same_rows(align_columns(first, [second], "k"), [(1, 1, None), (2, 2, 5)])

@@ -22,10 +22,12 @@ def test_sliced_windows_equal_one_sequential_pass(spark, as_if_large, cells, gro
     table = [(number, *cell) for number, cell in enumerate(cells)]
     expected = []
     for row in table:
-        members = sorted((r for r in table if not grouped or r[1] == row[1]), key=lambda r: (r[2] is not None, r[2], r[0]))
+        members = [other for other in table if not grouped or other[1] == row[1]]
+        members.sort(key=lambda other: (other[2] is not None, other[2], other[0]))
         rank = members.index(row) + 1
         so_far, whole = ([r[3] for r in part if r[3] is not None] for part in (members[:rank], members))
-        expected.append((*row, rank, sum(so_far) if so_far else None, sum(whole) if whole else None, [None, *so_far][-1]))
+        sums = [sum(values) if values else None for values in (so_far, whole)]
+        expected.append((*row, rank, *sums, so_far[-1] if so_far else None))
     df = small_table(spark, table, "id int, g string, key double, v int")
     outputs = {"rank": "rank", "sums": {"sum": "v"}, "totals": {"total": "v"}, "latest": {"latest": "v"}}
     assert_same_rows(running(df, ["key", "id"], ["g"] if grouped else [], **outputs), expected)
@@ -60,7 +62,8 @@ def test_sorting_and_top_k_put_nulls_last(spark):
 
 
 def test_argsort_is_not_a_rank(spark, as_if_large):
-    df = small_table(spark, [(1, 7, 30.0), (2, 7, 10.0), (5, 7, 20.0), (3, None, None), (4, None, 1.0)], "id int, g int, v double")
+    table = [(1, 7, 30.0), (2, 7, 10.0), (5, 7, 20.0), (3, None, None), (4, None, 1.0)]
+    df = small_table(spark, table, "id int, g int, v double")
     assert_same_rows(group_argsort(df, "g", "v", "id", "order"), [(1, 1), (2, 2), (5, 0), (3, 1), (4, 0)])
 
 

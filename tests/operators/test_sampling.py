@@ -39,4 +39,5 @@ def test_folds_are_consecutive_with_the_larger_first(spark, as_if_large):
     sizes = {"a": 23, "b": 4, "c": 30}
     df = small_table(spark, [(label, 7 * n) for label, size in sizes.items() for n in range(size)], "y string, id int")
     folds = local(assign_folds(df, 10, "id", stratify="y"), "y", "id")["fold"]
-    assert {label: list(folds[label]) for label in sizes} == {y: list(consecutive_folds(n, 10)) for y, n in sizes.items()}
+    for label, size in sizes.items():
+        assert list(folds[label]) == list(consecutive_folds(size, 10))

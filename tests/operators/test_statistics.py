@@ -72,7 +72,8 @@ def exact_correlation(pairs):
     def spread(left, right):
         return len(left) * sum(a * b for a, b in zip(left, right)) - sum(left) * sum(right)
 
-    return float(spread(xs, ys)) / math.sqrt(spread(xs, xs) * spread(ys, ys)) if spread(xs, xs) * spread(ys, ys) else None
+    scale = math.sqrt(spread(xs, xs) * spread(ys, ys))
+    return float(spread(xs, ys)) / scale if scale else None
 
 
 def test_correlations_keep_their_precision_on_awkward_subsets(spark):
@@ -103,7 +104,8 @@ def test_a_given_bandwidth_is_used(spark):
 def test_sparse_means_more_than_the_limit(spark):
     df = spark.range(10).selectExpr("id", "nullif(id, 0) AS tenth", "IF(id < 2, NULL, id) AS fifth")
     assert profiles.drop_sparse_columns(df, 0.1).columns == ["id", "tenth"]
-    assert_same_rows(profiles.null_profile(df, only_nulls=True), [("fifth", 2, 80, True, 1), ("tenth", 1, 90, False, 2)])
+    with_gaps = [("fifth", 2, 80, True, 1), ("tenth", 1, 90, False, 2)]
+    assert_same_rows(profiles.null_profile(df, only_nulls=True), with_gaps)
 
 
 def test_nulls_equal_nulls(odd):

@@ -49,7 +49,7 @@ def test_line_statuses_apply_in_order(spark):
 def test_whole_files_with_quotes_line_breaks_and_long_texts(spark):
     long_text = 'word; "quoted"\n' * 50_000
     files = {
-        "plain": '﻿\r\na;b\r\n\r\nx;"one\r\n\n""two"";"\r\n5" disk;\\\n"";\nlone\rreturn\n;;extra',
+        "plain": '\ufeff\r\na;b\r\n\r\nx;"one\r\n\n""two"";"\r\n5" disk;\\\n"";\nlone\rreturn\n;;extra',
         "header": "a;b\n",
         "empty": "",
         "long": 'a;b\nx;"' + long_text.replace('"', '""') + '"',
@@ -84,8 +84,8 @@ def test_ranking_lines_are_checked_strictly(spark):
 
 
 def test_ranking_text_keeps_its_order_when_files_are_read_in_pieces(spark, tmp_path):
-    df = spark.range(900).selectExpr("id", "id % 3 - 1 AS q", "1 AS y", "id / 7 AS a", "double(NULL) AS b").repartition(4)
-    write_svmlight(df, str(tmp_path / "out"), "y", "q", ["a", "b"], "id")
+    df = spark.range(900).selectExpr("id", "id % 3 - 1 AS q", "1 AS y", "id / 7 AS a", "double(NULL) AS b")
+    write_svmlight(df.repartition(4), str(tmp_path / "out"), "y", "q", ["a", "b"], "id")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
         found = read_svmlight(spark, str(tmp_path / "out"), 2).select("qid", "line_no", dense_features(2))

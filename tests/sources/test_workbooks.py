@@ -18,10 +18,11 @@ def workbook(rows: str, strings: str = "") -> bytes:
     def sheet(body):
         return f'<worksheet {SHEET_ML}><sheetData><row r="1"><c r="A1"><v>9</v></c></row>{body}</sheetData></worksheet>'
 
-    links = {"r1": ("worksheet", "other.xml"), "r2": ("worksheet", "/xl/forms.xml"), "r3": ("sharedStrings", "text.xml")}
+    links = {"a": ("worksheet", "other.xml"), "b": ("worksheet", "/xl/forms.xml"), "c": ("sharedStrings", "text.xml")}
     listed = "".join(f'<Relationship Id="{i}" Type="{LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in links.items())
+    order = '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets>'
     parts = {
-        "workbook.xml": f'<workbook {SHEET_ML} xmlns:r="{LINKS}"><sheets><sheet r:id="r2"/><sheet r:id="r1"/></sheets></workbook>',
+        "workbook.xml": f'<workbook {SHEET_ML} xmlns:r="{LINKS}">{order}</workbook>',
         "_rels/workbook.xml.rels": f"<Relationships>{listed}</Relationships>",
         "other.xml": sheet('<row r="2"><c r="A2"><v>404</v></c></row>'),
         "forms.xml": sheet(rows),
@@ -41,7 +42,12 @@ def test_cells_keep_their_place_and_damaged_files_are_marked(spark, tmp_path):
         '<row><c/><c t="inlineStr"><is><t> a &amp; b_x000D_ </t></is></c><c><v>0</v></c></row>',
         "<si><r><t>Ca</t></r><r><t>fé</t></r><rPh><t>hint</t></rPh></si><si><t/></si>",
     )
-    damaged = {"cut": forms[:200], "text": b"no workbook", "xml": workbook("<row>"), "link": workbook('<row><c t="s"><v>7</v></c></row>')}
+    damaged = {
+        "cut": forms[:200],
+        "text": b"no workbook",
+        "xml": workbook("<row>"),
+        "link": workbook('<row><c t="s"><v>7</v></c></row>'),
+    }
     for name, content in {"forms": forms, "blank": workbook(""), **damaged}.items():
         (tmp_path / f"{name}.xlsx").write_bytes(content)
     expected = [("forms.xlsx", 2, "ok", "Café", None, "1"), ("forms.xlsx", 5, "ok", None, " a & b\r ", "0")]
