@@ -9,13 +9,15 @@ from tabwright.catalog import jobs, purpose, stores_outputs
 from tabwright.session import build_session
 from tabwright.sources.storage import publish
 
+DEFAULT_JOB = "search_top_five_by_booking_rate"
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabwright", description="Tabular analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the jobs and what they do")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", help="a name from 'list'")
+    run.add_argument("job", nargs="?", default=DEFAULT_JOB, help="a name from 'list' (default %(default)s)")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--out", help="folder for the job's own outputs; give the same one again to resume")
     run.add_argument("--save", help="new folder to store the result in as Parquet, instead of showing it")

@@ -56,7 +56,7 @@ def pair_grid(
     ``measures``, which can colour or size a chart. Bins span each column's range in ``ranges_from``,
     by default ``df``.
     """
-    ranges = column_statistics(df if ranges_from is None else ranges_from, cols, low="min({0})", high="max({0})")
+    ranges = column_statistics(df if ranges_from is None else ranges_from, cols, low="min(value)", high="max(value)")
     places = {
         f"_bin{number}": equal_width_bin(
             as_column(name).cast("double"),

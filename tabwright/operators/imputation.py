@@ -46,17 +46,17 @@ class Fill:
 def impute_mean(train: DataFrame, cols: Names) -> Fill:
     """Learn to fill with the column mean."""
     # Rounding must not push the mean of a constant column off that constant.
-    means = column_statistics(train, as_list(cols), mean="least(greatest(avg({0}), min({0})), max({0}))")
+    means = column_statistics(train, as_list(cols), mean="least(greatest(avg(value), min(value)), max(value))")
     return Fill({name: row.mean for name, row in means.items()})
 
 
 def impute_median(train: DataFrame, cols: Names, rounded: bool = False, q: float = 0.5) -> Fill:
     """Learn to fill with the exact median, or quantile ``q``; ``rounded`` takes it to a whole number, half-even."""
     if q == 0:
-        found = column_statistics(train, as_list(cols), fill="CAST(min({0}) AS DOUBLE)").values()
+        found = column_statistics(train, as_list(cols), fill="min(value)")
     else:
-        found = Distribution(train, cols).quantiles({"fill": q}).collect()
-    fills = {row.column_name: row.fill for row in found if row.fill is not None}
+        found = {row.column_name: row for row in Distribution(train, cols).quantiles({"fill": q}).collect()}
+    fills = {name: row.fill for name, row in found.items() if row.fill is not None}
     return Fill({name: round(fill, 0) if rounded else fill for name, fill in fills.items()})
 
 

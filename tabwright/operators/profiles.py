@@ -32,9 +32,15 @@ def aggregate_columns(df: DataFrame | GroupedData, cols: Sequence[str], **templa
     return rows.select(F.element_at(literal(list(cols), "array<string>"), F.col("ordinal")).alias("column_name"), "*")
 
 
-def column_statistics(df: DataFrame, cols: Sequence[str], **templates: str) -> dict[str, Row]:
-    """``aggregate_columns`` as a local lookup by column name, for fitting."""
-    return {row.column_name: row for row in aggregate_columns(df, cols, **templates).collect()} if cols else {}
+def column_statistics(df: DataFrame, cols: Sequence[str], as_type: str = "double", **aggregates: str) -> dict[str, Row]:
+    """SQL aggregates of ``value`` for each column, by column name, for fitting. On an empty table all are null.
+
+    The columns are stacked first: one small aggregate compiles and runs faster than hundreds side by side.
+    """
+    values = ", ".join(f"CAST({quoted(name)} AS {as_type})" for name in cols)
+    per_column = df.selectExpr(f"posexplode(array({values})) AS (place, value)").groupBy("place")
+    found = per_column.agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]).collect()
+    return dict.fromkeys(cols, Row(**dict.fromkeys(aggregates))) | {cols[row.place]: row for row in found}
 
 
 def _catalogue(df: DataFrame, cols: Sequence[str]) -> DataFrame:

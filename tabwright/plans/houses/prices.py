@@ -12,10 +12,10 @@ from tabwright.models.linear import LinearLearner, LinearModel, lasso, linear_re
 from tabwright.models.metrics import regression_metrics
 from tabwright.models.selection import grid_search
 from tabwright.operators.joins import align_columns
-from tabwright.operators.reshape import drop_null_rows, stack_columns
+from tabwright.operators.reshape import drop_null_rows, stack_columns, union_all
 from tabwright.operators.sampling import assign_folds, split_rows
 from tabwright.runtime import small_table
-from tabwright.sources.storage import OutputFolder
+from tabwright.sources.storage import OutputFolder, checkpoint
 from tabwright.sources.tables import load_table
 
 FEATURES = ("overall_qual", "gr_liv_area", "garage_area")
@@ -101,4 +101,23 @@ def house_lasso_grid_search(spark: SparkSession, data_dir: str, out_dir: str | N
     return _choose_penalty(OutputFolder(spark, out_dir, "house_lasso_grid_search"), data_dir, "lasso", lasso)
 
 
-JOBS = (house_linear_fits, house_lasso_fit, house_price_models, house_ridge_grid_search, house_lasso_grid_search)
+def house_tuned_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune ridge and lasso on the training sales only, and compare the winners with least squares on the rest."""
+    sales = split_rows(_complete_sales(spark, data_dir), "house_id", TEST_SHARE)
+    folded = checkpoint(assign_folds(sales.where("split = 'train'"), FOLDS, "house_id"))
+    models, penalties = {}, {}
+    for name, learner, grid in (("linear", ridge, [0]), ("ridge", ridge, ALPHA_GRID), ("lasso", lasso, ALPHA_GRID)):
+        scores, models[name] = grid_search(folded, partial(learner, FEATURES, TARGET), grid, FOLDS)
+        penalties[name] = scores.where("is_best").selectExpr("alpha", "mean_mse AS cross_validated_mse")
+    errors = _errors(sales.where("split = 'test'"), models)
+    return align_columns(union_all(penalties, source="model"), [errors], "model")
+
+
+JOBS = (
+    house_linear_fits,
+    house_lasso_fit,
+    house_price_models,
+    house_ridge_grid_search,
+    house_lasso_grid_search,
+    house_tuned_model_errors,
+)

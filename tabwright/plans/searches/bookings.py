@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tabwright.operators.aggregates import (
     value_counts,
 )
 from tabwright.operators.correlation import corr_matrix
+from tabwright.operators.distribution import Distribution
 from tabwright.operators.joins import align_columns
 from tabwright.operators.ordering import with_rank
 from tabwright.operators.profiles import summary_by_class, summary_statistics
@@ -79,6 +82,13 @@ def monthly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings_by_month(load_log(spark, data_dir))
 
 
+def monthly_booking_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much bookings vary between months: quartiles, with whiskers at the weakest and strongest month."""
+    months = monthly_bookings(spark, data_dir).where("month != 'unknown'")
+    box = Distribution(months, "n_bookings").box_stats(whis=math.inf)
+    return box.drop("column_name", "n_outliers").withColumnRenamed("n_values", "n_months")
+
+
 def most_booked_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all hotels by their number of bookings."""
     counts = group_sum(priced(load_log(spark, data_dir)), "prop_id", "booking_bool", "booking_count")
@@ -139,6 +149,7 @@ JOBS = (
     position_bias,
     bookings_per_search_audit,
     monthly_bookings,
+    monthly_booking_spread,
     most_booked_hotels,
     expensive_bookings,
     search_booking_report,

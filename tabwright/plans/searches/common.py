@@ -56,7 +56,8 @@ def hotel_rates(log: DataFrame) -> DataFrame:
     return entity_rates(log, "prop_id", "booking_bool", "booking")
 
 
-def rank_by_booking_rate(rows: DataFrame, rates: DataFrame, ties: list[str], k: int | None = None) -> DataFrame:
-    """Add each hotel's past ``booking_rate`` and ``rank`` the rows of each search by it; unknown hotels come last."""
-    rated = left_join(rows, rates.select("prop_id", "booking_rate"), "prop_id", row_key=["srch_id", *ties])
-    return rank_in_group(checkpoint(rated) if k is None else rated, "srch_id", "booking_rate", ties, k=k)
+def rank_by_booking_rate(rows: DataFrame, rates: DataFrame, k: int | None = None) -> DataFrame:
+    """The different hotels of each search with their past ``booking_rate`` and a ``rank`` by it, unknown ones last."""
+    offered = rows.select("srch_id", "prop_id").distinct()
+    rated = left_join(offered, rates.select("prop_id", "booking_rate"), "prop_id", keys_like=rows)
+    return rank_in_group(checkpoint(rated) if k is None else rated, "srch_id", "booking_rate", "prop_id", k=k)

@@ -16,6 +16,7 @@ from tabwright.operators.reshape import drop_null_rows, union_all
 from tabwright.operators.sampling import assign_folds, split_rows
 from tabwright.plans.survey.answers import load_forms
 from tabwright.plans.survey.features import FEATURES, ORDERED_FEATURES, STRESS_CLASSES, encode_forms
+from tabwright.runtime import concurrently
 from tabwright.sources.storage import OutputFolder, checkpoint
 
 FOLDS = 5
@@ -75,6 +76,28 @@ def survey_stress_forest(spark: SparkSession, data_dir: str, out_dir: str | None
     return _classify(out, _complete_forms(spark, data_dir, FEATURES), FOREST)
 
 
+def survey_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run all three stress models on one encoding of the forms, and compare their training and test scores."""
+    root = OutputFolder(spark, out_dir, "survey_model_comparison")
+    encoded = checkpoint(encode_forms(load_forms(spark, data_dir))[0])
+
+    def scores(name: str, learner: Learner, metric: Metric, measure: str, stratify: Sequence[str] = ()) -> DataFrame:
+        out, forms = OutputFolder(spark, root.path(name), name), drop_null_rows(encoded, [*learner.features, "stress"])
+        chosen = _choose_and_test(out, forms, learner, metric, measure, stratify)
+        return metric(chosen, learner.label, "prediction", ["split"]).selectExpr(
+            f"'{name}' AS model", "split", "n_rows", f"'{measure}' AS measure", f"{measure} AS score"
+        )
+
+    return union_all(
+        concurrently(
+            spark,
+            lambda: scores("lasso", LASSO, regression_metrics, "r2"),
+            lambda: scores("neighbours", VOTE, accuracy, "accuracy", ["stress_class"]),
+            lambda: scores("forest", FOREST, accuracy, "accuracy", ["stress_class"]),
+        )
+    )
+
+
 def survey_lasso_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the stress lasso over all forms, and mark the fold whose model fits them best."""
     forms = _complete_forms(spark, data_dir, ORDERED_FEATURES)
@@ -113,6 +136,7 @@ JOBS = (
     survey_stress_lasso,
     survey_stress_knn,
     survey_stress_forest,
+    survey_model_comparison,
     survey_lasso_cross_validation,
     survey_knn_confusion,
     survey_neighbours_approx,

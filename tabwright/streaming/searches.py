@@ -51,7 +51,7 @@ def stream_search_ranking(
         arrived = checkpoint(rows.distinct())
         id_range = F.col("srch_id").between(*arrived.agg(F.min("srch_id"), F.max("srch_id")).first())
         earlier = semi_join(ranking.read(id_range).select(*pair), arrived, "srch_id")
-        return rank_by_booking_rate(earlier.unionByName(arrived).distinct(), rates, ["prop_id"])
+        return rank_by_booking_rate(earlier.unionByName(arrived), rates)
 
     offers = stream_table(spark, data_dir, "search_test", files_per_batch).select(*pair)
     return catch_up(offers, ranking, out.path("progress"), rank_touched_searches)

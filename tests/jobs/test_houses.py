@@ -101,3 +101,18 @@ def test_price_distribution_stores_unit_area_charts(spark, data_dir, tmp_path):
     for scale in ("raw", "log"):
         assert bars.loc[scale].eval("density * (upper_edge - lower_edge)").sum() == pytest.approx(1)
         assert np.trapezoid(curves.loc[scale, "density"], curves.loc[scale, "x"]) == pytest.approx(1, abs=0.005)
+
+
+def test_tuning_sees_only_the_training_sales(spark, data_dir, sales):
+    test = (local(prices.house_price_models(spark, data_dir), "house_id")["split"] == "test").to_numpy()
+    (x, y), (test_x, test_y) = ((sales[0][rows], sales[1][rows]) for rows in (~test, test))
+    folds = consecutive_folds(len(y), 5)
+    result = local(prices.house_tuned_model_errors(spark, data_dir), "model")
+    alpha = result["alpha"]
+    chosen = {"linear": {}, "ridge": {"l2": alpha["ridge"], "normalize": True}, "lasso": {"l1": alpha["lasso"]}}
+    for name, penalty in chosen.items():
+        fits = [linear_fit(x[folds != fold], y[folds != fold], **penalty) for fold in range(5)]
+        validated = np.mean([np.mean((y - linear_predict(fit, x))[folds == f] ** 2) for f, fit in enumerate(fits)])
+        tested = np.mean((test_y - linear_predict(linear_fit(x, y, **penalty), test_x)) ** 2)
+        assert_allclose(result.loc[name, ["cross_validated_mse", "mse"]], [validated, tested], rtol=1e-8)
+    assert result["cross_validated_mse"].max() <= result.loc["linear", "cross_validated_mse"] + 1e-12

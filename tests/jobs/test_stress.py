@@ -84,9 +84,20 @@ def test_neighbour_confusion(spark, data_dir):
     assert_allclose(result["share"], (counts / counts.sum(axis=1, keepdims=True)).ravel())
 
 
-def test_forest_beats_the_commonest_class_on_held_out_forms(spark, medium_dir):
-    ids, _, y = complete_forms(medium_dir, FEATURES, "stress_class")
-    result = local(stress.survey_stress_forest(spark, medium_dir), "row_id")
+def test_comparison_reports_the_scores_of_the_single_jobs(spark, small_dir):
+    result = local(stress.survey_model_comparison(spark, small_dir), "model", "split")["score"]
+    for split, rows in local(stress.survey_stress_lasso(spark, small_dir)).groupby("split"):
+        assert result["lasso", split] == pytest.approx(r2(rows["stress"].to_numpy(), rows["prediction"]))
+    for model, job in (("neighbours", stress.survey_stress_knn), ("forest", stress.survey_stress_forest)):
+        for split, rows in local(job(spark, small_dir)).groupby("split"):
+            assert result[model, split] == pytest.approx(rows.eval("stress_class == prediction").mean())
+
+
+@pytest.mark.parametrize("scale", ["medium_dir", "large_dir"])
+def test_forest_beats_the_commonest_class_on_held_out_forms(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    ids, _, y = complete_forms(folder, FEATURES, "stress_class")
+    result = local(stress.survey_stress_forest(spark, folder), "row_id")
     test = np.isnan(checked_folds(result, ids, y))
     assert np.mean((result["prediction"] == y)[test]) > np.bincount(y[test]).max() / test.sum() + 0.07
 
