@@ -6,7 +6,7 @@ contribute is added from a table with one row per slice.
 
 Sort keys are names or expressions, ascending with nulls first; see ``descending`` for the reverse.
 They should identify a row within its group. The input is read up to three times, so checkpoint it
-first if it is costly to compute.
+first if it is costly to compute or could come out differently each time.
 """
 
 from __future__ import annotations
