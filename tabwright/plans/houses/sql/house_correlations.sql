@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT * REPLACE (v - min(v) OVER (PARTITION BY name) AS v) -- shifted, so that large ids keep their precision
+    SELECT * REPLACE (v - median(v) OVER (PARTITION BY name) AS v) -- centred, so large ids keep their precision
     FROM (SELECT house_id, COLUMNS(* EXCLUDE (house_id))::DOUBLE FROM houses)
     UNPIVOT INCLUDE NULLS (v FOR name IN (COLUMNS(* EXCLUDE (house_id))))
 )

@@ -5,7 +5,7 @@ WITH booked AS (
     WINDOW hotel AS (PARTITION BY prop_id)
     QUALIFY max(booking_bool) OVER (PARTITION BY srch_id) = 1
 ), cells AS (
-    SELECT * REPLACE (v - min(v) OVER (PARTITION BY column_name) AS v) -- shifted, so that large ids keep their precision
+    SELECT * REPLACE (v - median(v) OVER (PARTITION BY column_name) AS v) -- centred, so large ids keep their precision
     FROM (SELECT prop_location_score2::DOUBLE AS target, COLUMNS(* EXCLUDE (row_id, date_time))::DOUBLE FROM booked)
     UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (target))))
 ), found AS (

@@ -7,7 +7,7 @@ WITH dense AS (
            CASE click_bool + booking_bool WHEN 2 THEN 1 WHEN 1 THEN -1 ELSE 0 END AS outcome
     FROM search_log
 ), cells AS (
-    SELECT * REPLACE (v - min(v) OVER (PARTITION BY column_name) AS v) -- shifted, so that large ids keep their precision
+    SELECT * REPLACE (v - median(v) OVER (PARTITION BY column_name) AS v) -- centred, so large ids keep their precision
     FROM (SELECT outcome::DOUBLE AS target, COLUMNS(* EXCLUDE (row_id, date_time))::DOUBLE FROM dense)
     UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (target))))
 ), found AS (

@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT *, value - min(value) OVER (PARTITION BY column_name) AS shifted -- large ids keep their precision
+    SELECT *, value - median(value) OVER (PARTITION BY column_name) AS shifted -- large ids keep their precision
     FROM (SELECT booking_bool AS class, COLUMNS(* EXCLUDE (row_id, date_time))::DOUBLE FROM search_log)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (class))))
 )
