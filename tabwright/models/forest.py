@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.expressions import as_column, quoted
-from tabwright.models.trees.blocks import Block, Blocks, pack_blocks
+from tabwright.models.trees.blocks import Block, pack_blocks
 from tabwright.models.trees.growth import grow_trees
 from tabwright.models.trees.splits import GrowthRule
 from tabwright.models.trees.tree import Tree, TreeEnsemble
@@ -98,10 +98,9 @@ class ForestLearner:
         n_cells, n_trees = cells.count(), len(uses_fold) * self.trees
         if 2 * min(n_cells, 2 ** (self.depth or 64)) * n_trees > MAX_FOREST_NODES:
             raise TooLargeError(f"{n_trees} trees on {n_cells} different rows may not fit in memory; limit the depth")
-        packed = pack_blocks(
+        blocks = pack_blocks(
             cells, n_cells, self.features, ["_cell", *count_columns], F.col("_cell"), ["_cell"], self.max_bins
-        )
-        blocks = Blocks(checkpoint(packed.frame), packed.partitions, packed.edges)
+        ).checkpointed()
         per_forest, bootstrap, seed = self.trees, self.bootstrap, self.seed
 
         def class_counts(block: Block, tree: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Buffer, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -21,6 +21,7 @@ from tabwright.functions.expressions import double_array, double_columns
 from tabwright.models.trees.tree import LEAF, Tree
 from tabwright.operators.sampling import seeded_hash
 from tabwright.runtime import to_matrix
+from tabwright.sources.storage import checkpoint
 
 BLOCK_ROWS = 32_768
 BLOCKS_PER_PARTITION = 64
@@ -67,6 +68,10 @@ class Blocks:
         """The largest number of bins of any feature."""
         return max(map(len, self.edges)) + 1
 
+    def checkpointed(self) -> Blocks:
+        """The same blocks, computed once for the passes that follow."""
+        return replace(self, frame=checkpoint(self.frame))
+
     def in_feature_units(self, tree: Tree) -> Tree:
         """A tree that splits on bin numbers, as one that splits on the features' own values."""
         first_edge = np.cumsum([0, *map(len, self.edges)])
