@@ -1,4 +1,4 @@
-"""Command line: ``python -m tabwright list`` and ``python -m tabwright run JOB --data FOLDER``."""
+"""Command line: ``python -m tabwright list``, ``import TABLE FILES --data FOLDER`` and ``run JOB --data FOLDER``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from tabwright.catalog import jobs, purpose, stores_outputs
 from tabwright.session import build_session
+from tabwright.sources.importing import IMPORTABLE_TABLES, import_table
 from tabwright.sources.storage import publish
 
 DEFAULT_JOB = "search_top_five_by_booking_rate"
@@ -16,25 +17,27 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabwright", description="Tabular analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the jobs and what they do")
+
+    load = commands.add_parser("import", help="make an input table from CSV files or workbooks")
+    load.add_argument("table", choices=IMPORTABLE_TABLES)
+    load.add_argument("source", help="a file, or a folder of files")
+
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", nargs="?", default=DEFAULT_JOB, help="a name from 'list' (default %(default)s)")
-    run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--out", help="folder for the job's own outputs; give the same one again to resume")
     run.add_argument("--save", help="new folder to store the result in as Parquet, instead of showing it")
     run.add_argument("--show", type=int, default=20, help="number of result rows to show (default 20)")
-    run.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+
+    for command in (load, run):
+        command.add_argument("--data", required=True, help="folder with the input tables")
+        command.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser, known = _parser(), jobs()
-    arguments = parser.parse_args(argv)
-    if arguments.command == "list":
-        for name, job in known.items():
-            print(f"{name:36} {purpose(job)}")
-        return
-    job = known.get(arguments.job) or parser.error(f"unknown job {arguments.job!r}; see 'tabwright list'")
+def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    job = jobs().get(arguments.job)
+    if job is None:
+        parser.error(f"unknown job {arguments.job!r}; see 'tabwright list'")
     if arguments.out and not stores_outputs(job):
         parser.error(f"{arguments.job} has no outputs of its own; use --save to store its result")
     spark = build_session(arguments.master)
@@ -45,5 +48,19 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show, truncate=40)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command line."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "list":
+        for name, job in jobs().items():
+            print(f"{name:36} {purpose(job)}")
+    elif arguments.command == "import":
+        table = import_table(build_session(arguments.master), arguments.table, arguments.source, arguments.data)
+        print(f"{arguments.table}: {table.count()} rows")
+    else:
+        _run(parser, arguments)
+
+
 if __name__ == "__main__":
     main()

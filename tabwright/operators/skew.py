@@ -17,10 +17,12 @@ from pyspark.sql.types import ArrayType, StructType
 from tabwright.functions.expressions import ColumnOrName, as_column, literal
 from tabwright.runtime import shuffle_partitions
 
-# A group is divided once it exceeds both this many rows and an even share of the shuffle.
+# A group is divided once it exceeds a slice. Slices are smaller than a task's even share of the shuffle,
+# because hashing does not deal them out evenly, but never smaller than MIN_SLICE_ROWS.
 MIN_SLICE_ROWS = 50_000
-MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 16
+SLICES_PER_TASK = 3
+MAX_SLICES = 32_768
+SAMPLES_PER_SLICE = 8
 
 # Row i of a task enters the sample with chance _UNTHINNED_ROWS / i, and then stands for that many more rows.
 _UNTHINNED_ROWS = 4096
@@ -62,7 +64,7 @@ class KeySample:
 
 def sample_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> KeySample:
     """Sample the keys in one pass that needs no row count: one weighted draw from each of many random strata."""
-    slices = min(shuffle_partitions(df.sparkSession), MAX_SLICES)
+    slices = min(SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
     size = slices * SAMPLES_PER_SLICE
     row_in_task = f"monotonically_increasing_id() % {2**33}"
     weight = F.expr(f"greatest(1, {row_in_task} / {_UNTHINNED_ROWS}) AS weight")

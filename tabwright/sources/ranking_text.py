@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.expressions import as_column, quoted
 from tabwright.functions.numbers import DECIMAL_PATTERN
-from tabwright.operators.ordering import with_rank
-from tabwright.sources.storage import checkpoint, publish
+from tabwright.sources.file_order import number_in_file_order, with_file_place
+from tabwright.sources.storage import publish
 
 
 def write_svmlight(df: DataFrame, path: str, label: str, qid: str, features: Sequence[str], order_by: str) -> None:
@@ -66,12 +66,5 @@ def dense_features(n_features: int) -> Column:
 
 def read_svmlight(spark: SparkSession, path: str, n_features: int) -> DataFrame:
     """Parse ranking text files, with ``line_no`` counting each group's lines from 1 in file order."""
-    lines = spark.read.text(path).selectExpr(
-        "value AS line",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _row",
-    )
-    place = lines.columns[1:]
-    parsed = checkpoint(parse_ranking_lines(lines, n_features, signed_qid=True))
-    return with_rank(parsed, place, "qid", "line_no").drop(*place)
+    lines = with_file_place(spark.read.text(path)).withColumnRenamed("value", "line")
+    return number_in_file_order(parse_ranking_lines(lines, n_features, signed_qid=True), "line_no", by="qid")
