@@ -34,9 +34,9 @@ def double_sql(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
-def double_columns(cols: Iterable[str]) -> list[Column]:
-    """The named columns as doubles, under plain positional names."""
-    return [F.expr(f"CAST({quoted(name)} AS DOUBLE) AS _x{place}") for place, name in enumerate(cols)]
+def number_columns(cols: Iterable[str], data_type: str = "double") -> list[Column]:
+    """The named columns in one numeric type, under plain positional names."""
+    return [F.expr(f"CAST({quoted(name)} AS {data_type}) AS _x{place}") for place, name in enumerate(cols)]
 
 
 def double_array(cols: Iterable[str]) -> Column:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.expressions import double_columns
+from tabwright.functions.expressions import number_columns
 from tabwright.operators.moments import Scatter, scatter_matrices
 from tabwright.runtime import list_array, small_table, to_matrix
 
@@ -60,4 +60,4 @@ def pca_project(model: PrincipalComponents, components: int | None = None) -> Co
     def project(*columns: pa.Array) -> pa.Array:
         return list_array(np.nan_to_num(to_matrix(columns).T - means) @ weights)
 
-    return F.arrow_udf(project, "array<double>")(*double_columns(model.features))
+    return F.arrow_udf(project, "array<double>")(*number_columns(model.features))

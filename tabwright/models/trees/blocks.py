@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.expressions import double_array, double_columns
-from tabwright.models.trees.tree import LEAF, Tree
+from tabwright.models.trees.tree import LEAF, Tree, tree_inputs
 from tabwright.operators.sampling import seeded_hash
 from tabwright.runtime import to_matrix
 from tabwright.sources.storage import checkpoint
@@ -83,7 +82,7 @@ def _bin_edges(sample: DataFrame, features: Sequence[str], max_edges: int) -> li
     """Every different value of a feature that has few, and evenly spaced quantiles of the others."""
     picks = f"transform(sequence(0, {max_edges - 1}), i -> sorted[CAST(i * size(sorted) DIV {max_edges} AS INT)])"
     found = (
-        sample.select(F.posexplode(double_array(features)).alias("place", "value"))
+        sample.select(F.posexplode(F.array(*tree_inputs(features))).alias("place", "value"))
         .where("NOT isnan(value)")
         .groupBy("place")
         .agg(F.expr("sort_array(collect_list(value)) AS sorted"))
@@ -122,6 +121,6 @@ def pack_blocks(
         return pa.table({"payload": [dump(block | {name: rows[name].to_numpy() for name in extras})]})
 
     number = F.pmod(together, F.lit(n_blocks)).cast("int")
-    numbered = df.select(*double_columns(features), *extras, number.alias("_block"))
+    numbered = df.select(*tree_inputs(features), *extras, number.alias("_block"))
     packed = numbered.repartitionById(partitions, "_block").groupBy("_block").applyInArrow(pack, "payload binary")
     return Blocks(packed, partitions, edges)

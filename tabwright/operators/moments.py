@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.expressions import double_columns, quoted
+from tabwright.functions.expressions import number_columns, quoted
 from tabwright.runtime import to_matrix
 
 _PARTIAL_SCHEMA = (
@@ -98,7 +98,7 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str], part: str | None = None
     Returns ``part, a, b, n, mean_a, mean_b`` and the centred sums ``squares_a, squares_b, products``.
     ``part`` may name a non-null integer column with a few values, such as a fold. Pairs without rows are absent.
     """
-    numbers = df.select(F.expr(f"CAST({quoted(part) if part else 0} AS BIGINT) AS part"), *double_columns(cols))
+    numbers = df.select(F.expr(f"CAST({quoted(part) if part else 0} AS BIGINT) AS part"), *number_columns(cols))
     pooled = "OVER (PARTITION BY part, a, b)"
     partials = (
         numbers.mapInArrow(_partial_moments, _PARTIAL_SCHEMA)

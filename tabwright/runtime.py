@@ -35,7 +35,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
 
 
 def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Arrow columns of doubles as the rows of a matrix, with NaN for null."""
+    """Floating-point Arrow columns as the rows of a matrix, with NaN for null."""
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
