@@ -27,6 +27,7 @@ from tabwright.sources.storage import OutputFolder, checkpoint
 from tabwright.sources.tables import load_table
 
 POSITIVE_LABEL = "ham"
+VARIANTS = ("raw", "stop_words", "normalised")
 
 
 def train_filter(messages: DataFrame) -> NaiveBayes:
@@ -48,12 +49,13 @@ def _predict_variants(train: DataFrame, stop_words: DataFrame, messages: DataFra
     def predictions(counts: DataFrame, text: Column) -> DataFrame:
         return nb_predict(nb_model(counts, priors), messages, text, key, ["label"]).select(*key, "label", "prediction")
 
-    variants = {
-        "raw": lambda: predictions(raw_counts, raw),
-        "stop_words": lambda: predictions(nb_without_words(raw_counts, stop_words), raw),
-        "normalised": lambda: predictions(normalised_counts, normalised),
-    }
-    return union_all(dict(zip(variants, concurrently(spark, *variants.values()))), source="variant")
+    predicted = concurrently(
+        spark,
+        lambda: predictions(raw_counts, raw),
+        lambda: predictions(nb_without_words(raw_counts, stop_words), raw),
+        lambda: predictions(normalised_counts, normalised),
+    )
+    return union_all(dict(zip(VARIANTS, predicted, strict=True)), source="variant")
 
 
 def _variant_metrics(predicted: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def spam_filter_evaluation(spark: SparkSession, data_dir: str, out_dir: str | No
         messages = split_labelled(load_table(spark, data_dir, "messages"))
         train, test = messages.where("split = 'train'"), messages.where("split = 'test'")
         tested = _predict_variants(train, load_table(spark, data_dir, "stop_words"), test, ["row_id"])
-        learned = train.selectExpr("explode(array('raw', 'stop_words', 'normalised')) AS variant", "row_id", "label")
+        learned = train.select(F.explode(F.lit(list(VARIANTS))).alias("variant"), "row_id", "label")
         both = union_all({"train": learned, "test": tested}, source="split")
         return both.select("variant", "row_id", "label", "split", "prediction")
 

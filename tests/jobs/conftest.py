@@ -1,4 +1,4 @@
-"""Every plan that a job runs in these tests is checked for operators that do not scale."""
+"""The plans that jobs run during these tests are checked for operators that do not scale."""
 
 import re
 

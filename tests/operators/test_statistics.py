@@ -9,6 +9,7 @@ from tabwright.operators import distribution, profiles
 from tabwright.operators.charts import histogram, trend_line
 from tabwright.operators.correlation import corr_matrix
 from tabwright.operators.distribution import Distribution
+from tabwright.operators.sketches import approx_cardinality, approx_quartiles
 from tabwright.runtime import small_table
 from tests.support import assert_same_rows, local, rows
 
@@ -101,6 +102,14 @@ def test_a_given_bandwidth_is_used(spark):
     assert curve.loc[1, "density"] == pytest.approx(math.exp(-0.5) / (2 * math.sqrt(2 * math.pi)))
 
 
+def test_merged_sketches_stay_within_their_error_when_they_have_to_compress(spark):
+    size = 2_000_000
+    df = spark.range(size, numPartitions=16).selectExpr("id AS sorted", f"id * 7919 % {size} AS mixed")
+    quartiles = local(approx_quartiles(df, df.columns))[["q1", "median", "q3"]]
+    assert_allclose(quartiles / size, [[0.25, 0.5, 0.75]] * 2, atol=0.001)
+    assert_allclose(local(approx_cardinality(df))["n_distinct"], size, rtol=0.05)
+
+
 def test_sparse_means_more_than_the_limit(spark):
     df = spark.range(10).selectExpr("id", "nullif(id, 0) AS tenth", "IF(id < 2, NULL, id) AS fifth")
     assert profiles.drop_sparse_columns(df, 0.1).columns == ["id", "tenth"]
