@@ -59,6 +59,12 @@ def _slice(df: DataFrame, by: list[str], keys: list[Column]) -> tuple[DataFrame,
     return rows.drop("_key", "_start"), list(map(range, [0, *ends], ends))
 
 
+def with_slice(df: DataFrame, order_by: SortKeys, by: Names, name: str = "slice") -> DataFrame:
+    """Cut the hot ``by`` groups into ranges of the sort keys, numbered upwards. Other groups get null."""
+    rows, _ = _slice(df, as_list(by), [as_column(key) for key in as_list(order_by)])
+    return rows.withColumnRenamed(_SLICE, name)
+
+
 def _add(left, right):
     return right if left is None else left if right is None else left + right
 

@@ -1,7 +1,8 @@
 """Durable storage: checkpoints, and outputs that appear completely or not at all.
 
 An output is written under a hidden name and then renamed, so a stopped job never leaves half of one
-behind. Nothing here deletes or overwrites. All paths go through Hadoop's file system layer.
+behind. Nothing is overwritten, and the only thing ever deleted is a ``Workspace``'s own scratch folder.
+All paths go through Hadoop's file system layer.
 """
 
 from __future__ import annotations
@@ -42,13 +43,45 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_as_table(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that the planner knows the true size and can prune columns."""
-    spark = df.sparkSession
+def _new_scratch_path(spark: SparkSession, kind: str) -> str:
     shared_folder(spark)
-    path = posixpath.join(spark.sparkContext.getCheckpointDir(), f"table-{uuid.uuid4().hex}")
+    return posixpath.join(spark.sparkContext.getCheckpointDir(), f"{kind}-{uuid.uuid4().hex}")
+
+
+def _through_parquet(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_as_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that the planner knows the true size and can prune columns."""
+    return _through_parquet(df, _new_scratch_path(df.sparkSession, "table"))
+
+
+class Workspace:
+    """Intermediate tables of one computation, in a new folder that is removed when the ``with`` block ends.
+
+    A result that is to outlive the block has to be stored elsewhere, for example by ``checkpoint_as_table``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = _new_scratch_path(spark, "work")
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, folder = _locate(self._spark, self._folder)
+        file_system.delete(folder, True)
+
+    def new_path(self) -> str:
+        """An unused location inside the workspace."""
+        return posixpath.join(self._folder, uuid.uuid4().hex)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into a table that survives the loss of any executor."""
+        return _through_parquet(df, self.new_path())
 
 
 def _locate(spark: SparkSession, path: str):
