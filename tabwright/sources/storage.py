@@ -93,6 +93,12 @@ def _staging_beside(location) -> str:
     return posixpath.join(location.getParent().toString(), f".staging-{uuid.uuid4().hex}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, so that it means the same in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
