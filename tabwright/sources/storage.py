@@ -8,8 +8,10 @@ All paths go through Hadoop's file system layer.
 from __future__ import annotations
 
 import posixpath
+import re
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable
 from contextlib import closing
 from functools import partial
@@ -19,6 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.runtime import concurrently
 
 COMMIT_MARKER = "_SUCCESS"
+OUTPUT_SETTING = "spark.tabwright.output.dir"
+
+
+def _is_single_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tabwright-")
     if context.getCheckpointDir() is None:
@@ -37,6 +44,25 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where outputs go that were given no folder: ``spark.tabwright.output.dir``, or else into the warehouse.
+
+    Spark's default warehouse lies in the working directory of one machine and does not count. Without either
+    setting, a local session gets a temporary folder and a cluster has to make do with the shared one.
+    """
+    if not spark.conf.get(OUTPUT_SETTING, None):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.fullmatch(r"file:.*/spark-warehouse/?", warehouse):
+            root = posixpath.join(warehouse, "tabwright-outputs")
+        elif _is_single_process(spark):
+            root = tempfile.mkdtemp(prefix="tabwright-outputs-")
+        else:
+            root = posixpath.join(shared_folder(spark), "outputs")
+            warnings.warn(f"outputs in {root} may expire with the checkpoints; set {OUTPUT_SETTING}", stacklevel=2)
+        spark.conf.set(OUTPUT_SETTING, root)
+    return spark.conf.get(OUTPUT_SETTING)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
@@ -138,18 +164,23 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise OSError(f"could not publish {staging} as {path}")
 
 
-def write_text_once(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small text file appear at ``path`` without running a job. An existing file is left as it is."""
+def write_bytes_once(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file appear at ``path`` without running a job. An existing file is left as it is."""
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         return
     staging = _locate(spark, _staging_beside(target))[1]
     with closing(file_system.create(staging, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     if not file_system.rename(staging, target):
         raise OSError(f"could not publish {path}")
 
 
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """``write_bytes_once`` for a text."""
+    write_bytes_once(spark, path, text.encode())
+
+
 def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
     """Read the Parquet table at ``path``, building and storing it first unless that was done before."""
     if is_committed(spark, path):
@@ -163,12 +194,12 @@ class OutputFolder:
     """Where one run of a job keeps its outputs.
 
     Running the job again with the same ``path`` resumes it: finished outputs are reused and missing
-    ones are written. Without a path the run gets a new folder under the shared folder.
+    ones are written. Without a path the run gets a new folder under the ``output_root``.
     """
 
     def __init__(self, spark: SparkSession, path: str | None, job: str) -> None:
         self.spark = spark
-        self.root = path or posixpath.join(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
+        self.root = path or posixpath.join(output_root(spark), f"{job}-{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:
         """The location of the output called ``name``."""
