@@ -20,7 +20,7 @@ from tabwright.functions.text import tokenize
 from tabwright.operators.aggregates import group_count
 from tabwright.operators.joins import anti_join, left_join
 from tabwright.runtime import collect_bounded, small_table
-from tabwright.sources.storage import checkpoint, is_committed, publish
+from tabwright.sources.storage import checkpoint_as_table, is_committed, publish
 
 MAX_LABELS = 100
 
@@ -86,7 +86,8 @@ def nb_model(counts: DataFrame, log_priors: dict[str, float], smoothing: float =
         F.coalesce(F.max(F.when(F.col("label") == label, F.col("log_likelihood"))), unseen) for label in log_priors
     ]
     likelihoods = F.array(*per_label).cast("array<double>").alias("log_likelihoods")
-    return NaiveBayes(log_priors, checkpoint(nb_log_likelihoods(counts, smoothing).groupBy("token").agg(likelihoods)))
+    vocabulary = nb_log_likelihoods(counts, smoothing).groupBy("token").agg(likelihoods)
+    return NaiveBayes(log_priors, checkpoint_as_table(vocabulary))
 
 
 def nb_predict(model: NaiveBayes, df: DataFrame, text: ColumnOrName, key: Names, keep: Sequence[str] = ()) -> DataFrame:

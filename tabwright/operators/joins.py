@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.expressions import Names, as_list, quoted
-from tabwright.operators.skew import key_struct, sample_keys
+from tabwright.operators.skew import KeySample, count_hot_keys, key_struct, sample_keys
 from tabwright.sources.storage import checkpoint_as_table
 
 _SALT = "_salt"
@@ -19,24 +19,29 @@ def _planned_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _only_scans(plan) -> bool:
+    if plan.nodeName() in ("Project", "Filter"):
+        return _only_scans(plan.child())
+    return plan.nodeName() in ("LogicalRelation", "LocalRelation")
+
+
 def _balanced_join(
-    df: DataFrame, right: DataFrame, on: Names, how: str, row_key: Names | None, keys_like: DataFrame | None = None
+    df: DataFrame, right: DataFrame, on: list[str], how: str, row_key: Names | None, find_hot: Callable[[], KeySample]
 ) -> DataFrame:
     """Leave a small right side for Spark to broadcast; otherwise salt the hot keys of the left side.
 
-    The planner takes an aggregate to be as large as its input, so a right side that looks too large is
-    stored and measured before the left side is made to shuffle. Only hot keys are salted, so only their
-    right-hand rows are copied.
+    The planner takes an aggregate to be as large as its input, so a computed right side that looks too large
+    is stored and measured before the left side is made to shuffle. A stored table is used where it lies. Only
+    hot keys are salted, so only their right-hand rows are copied.
     """
-    on = as_list(on)
     broadcast_limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = _planned_bytes(right)
-    if 0 <= broadcast_limit < size:
+    if 0 <= broadcast_limit < size and not _only_scans(right._jdf.queryExecution().optimizedPlan()):
         right = checkpoint_as_table(right)
         size = _planned_bytes(right)
     if size <= broadcast_limit:
         return df.join(right, on, how)
-    sample = sample_keys(df if keys_like is None else keys_like, on)
+    sample = find_hot()
     hot = sample.hot_groups(len(on))
     if not hot:
         return df.join(right, on, how)
@@ -50,28 +55,41 @@ def _balanced_join(
 
 
 def left_join(
-    df: DataFrame, right: DataFrame, on: Names, row_key: Names | None = None, keys_like: DataFrame | None = None
+    df: DataFrame,
+    right: DataFrame,
+    on: Names,
+    row_key: Names | None = None,
+    keys_like: DataFrame | None = None,
+    left_rows: str | None = None,
 ) -> DataFrame:
     """Attach the columns of ``right`` to every row of ``df``. Null keys match nothing.
 
     ``row_key`` names columns that tell the rows of one key apart; by default all columns are used.
-    ``keys_like`` is a cheaper table with the same keys as ``df``, in which to look for hot ones.
+    ``keys_like`` is a cheaper table with the same keys as ``df``, in which to look for hot ones. No search is
+    needed if ``left_rows`` names a column of ``right`` that counts the rows of ``df`` for each of their keys.
     """
-    added = [name for name in right.columns if name not in as_list(on)]
-    joined = _balanced_join(df, right, on, "left", row_key, keys_like)
-    return joined.selectExpr(*map(quoted, df.columns + added))
+    on = as_list(on)
+    if left_rows:
+        find_hot = partial(count_hot_keys, right, on, left_rows)
+    else:
+        find_hot = partial(sample_keys, df if keys_like is None else keys_like, on)
+    added = [name for name in right.columns if name not in on]
+    return _balanced_join(df, right, on, "left", row_key, find_hot).selectExpr(*map(quoted, df.columns + added))
+
+
+def _filtering_join(df: DataFrame, keys: DataFrame, on: list[str], how: str, row_key: Names | None) -> DataFrame:
+    joined = _balanced_join(df, keys.select(*on).distinct(), on, how, row_key, partial(sample_keys, df, on))
+    return joined.selectExpr(*map(quoted, df.columns))
 
 
 def semi_join(df: DataFrame, keys: DataFrame, on: Names, row_key: Names | None = None) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``keys``."""
-    distinct = keys.select(*as_list(on)).distinct()
-    return _balanced_join(df, distinct, on, "left_semi", row_key).selectExpr(*map(quoted, df.columns))
+    return _filtering_join(df, keys, as_list(on), "left_semi", row_key)
 
 
 def anti_join(df: DataFrame, keys: DataFrame, on: Names, row_key: Names | None = None) -> DataFrame:
     """The rows of ``df`` whose key does not occur in ``keys``."""
-    distinct = keys.select(*as_list(on)).distinct()
-    return _balanced_join(df, distinct, on, "left_anti", row_key).selectExpr(*map(quoted, df.columns))
+    return _filtering_join(df, keys, as_list(on), "left_anti", row_key)
 
 
 def align_columns(df: DataFrame, others: Sequence[DataFrame], key: Names) -> DataFrame:

@@ -62,9 +62,24 @@ class KeySample:
         return literal([dict(zip(self.key_type.names, key)) for key in keys], ArrayType(self.key_type))
 
 
+def _slice_count(df: DataFrame) -> int:
+    return min(SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
+
+
+def count_hot_keys(counts: DataFrame, keys: Sequence[ColumnOrName], count: str) -> KeySample:
+    """The keys that exceed a slice, once for each slice they fill, from a table that has each key's row count."""
+    rows, keyed = as_column(count), counts.select(key_struct(keys).alias("key"), count)
+    slice_rows = max(MIN_SLICE_ROWS, (keyed.agg(F.sum(rows)).first()[0] or 0) // _slice_count(counts) + 1)
+    hot = keyed.where(rows > slice_rows).select(F.to_json("key"), F.ceil(rows / slice_rows)).collect()
+    key_type = keyed.schema["key"].dataType.toNullable()
+    found = [(tuple(map(json.loads(key).get, key_type.names)), filled) for key, filled in hot]
+    slices = [(key, slice_rows) for key, filled in found for _ in range(filled)]
+    return KeySample(slices, slice_rows, key_type)
+
+
 def sample_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> KeySample:
     """Sample the keys in one pass that needs no row count: one weighted draw from each of many random strata."""
-    slices = min(SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
+    slices = _slice_count(df)
     size = slices * SAMPLES_PER_SLICE
     row_in_task = f"monotonically_increasing_id() % {2**33}"
     weight = F.expr(f"greatest(1, {row_in_task} / {_UNTHINNED_ROWS}) AS weight")

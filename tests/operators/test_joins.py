@@ -24,6 +24,7 @@ def test_hot_and_null_keys_are_spread_over_tasks(as_if_large, skewed):
     counts = skewed.groupBy("k").count()
     assert largest_task_share(lambda: skewed.join(counts, "k", "left"), "count") > 0.33
     assert largest_task_share(lambda: left_join(skewed, counts, "k", row_key="id"), "count") < 0.1
+    assert largest_task_share(lambda: left_join(skewed, counts, "k", "id", left_rows="count"), "count") < 0.1
 
 
 def test_a_small_side_is_joined_without_salt(spark, skewed, capsys):
