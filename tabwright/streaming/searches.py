@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.joins import semi_join
 from tabwright.plans.searches.bookings import bookings_by_month
 from tabwright.plans.searches.common import hotel_rates, load_log, priced, rank_by_booking_rate
 from tabwright.sources.storage import OutputFolder, checkpoint
 from tabwright.sources.tables import stream_table
-from tabwright.streaming.sinks import FILES_PER_BATCH, KeyedTable, catch_up
+from tabwright.streaming.sinks import BUCKET, FILES_PER_BATCH, KeyedTable, catch_up
 
 RANKING_SCHEMA = "srch_id bigint, prop_id bigint, booking_rate double, rank int"
+SEARCH_BUCKETS = 32
 
 
 def stream_hotel_booking_rates(
@@ -44,13 +44,15 @@ def stream_search_ranking(
     """Rank the hotels of incoming searches by past booking rate, and rank a search anew when more of it arrives."""
     out, pair = OutputFolder(spark, out_dir, "stream_search_ranking"), ["srch_id", "prop_id"]
     rates = out.table("hotel_rates", lambda: hotel_rates(priced(load_log(spark, data_dir))))
-    ranking = KeyedTable(spark, out.path("ranking"), RANKING_SCHEMA, pair)
+    bucket = F.pmod(F.xxhash64("srch_id"), SEARCH_BUCKETS)
+    ranking = KeyedTable(spark, out.path("ranking"), RANKING_SCHEMA, pair, bucket)
 
     def rank_touched_searches(rows: DataFrame) -> DataFrame:
         # A search only ever gains hotels, so rewriting all of its rows leaves no outdated rank behind.
         arrived = checkpoint(rows.distinct())
-        id_range = F.col("srch_id").between(*arrived.agg(F.min("srch_id"), F.max("srch_id")).first())
-        earlier = semi_join(ranking.read(id_range).select(*pair), arrived, "srch_id")
+        buckets, *id_range = arrived.agg(F.collect_set(bucket), F.min("srch_id"), F.max("srch_id")).first()
+        stored = ranking.read(F.col(BUCKET).isin(buckets) & F.col("srch_id").between(*id_range))
+        earlier = stored.select(*pair).join(checkpoint(arrived.select("srch_id").distinct()), "srch_id", "left_semi")
         return rank_by_booking_rate(earlier.unionByName(arrived), rates)
 
     offers = stream_table(spark, data_dir, "search_test", files_per_batch).select(*pair)

@@ -22,12 +22,14 @@ FILES_PER_BATCH = 1000
 # Changes are merged into a snapshot once there are this many and they outweigh the previous snapshot.
 MIN_CHANGES_TO_COMPACT = 16
 
+BUCKET = "bucket"
+
 
 class BatchLog:
-    """An append-only table with one ``batch=N`` folder per micro-batch."""
+    """An append-only table with one ``batch=N`` folder per micro-batch, divided by the integer ``bucket`` if given."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, bucket: Column | None = None) -> None:
+        self.spark, self.path, self.bucket = spark, path, bucket
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _folder(self, batch: int) -> str:
@@ -47,11 +49,18 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store one batch."""
-        publish(self.spark, self._folder(batch), rows.select(*self.schema.names).write.parquet)
+        rows = rows.select(*self.schema.names)
+        if self.bucket is None:
+            writer = rows.write
+        else:
+            writer = rows.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        publish(self.spark, self._folder(batch), writer.parquet)
 
     def scan(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of these batches, with their ``batch`` number."""
+        """The rows of these batches, with their ``batch`` number and any ``bucket``."""
         numbered = StructType([*self.schema]).add("batch", "long")
+        if self.bucket is not None:
+            numbered.add(BUCKET, "long")
         if not batches:
             return small_table(self.spark, [], numbered)
         return self.spark.read.schema(numbered).option("basePath", self.path).parquet(*map(self._folder, batches))
@@ -66,13 +75,21 @@ class KeyedTable:
 
     A batch costs only its own rows: it is appended to ``changes``, and readers take each key's latest
     version. Snapshots keep that merge short. Files older than the last snapshot are left for a retention
-    policy to remove.
+    policy to remove. ``bucket`` is an integer expression of the keys that must stay the same for the life of the
+    table; a reader that asks for some buckets opens no files of the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        bucket: Column | None = None,
+    ) -> None:
         self.keys = keys
-        self.changes = BatchLog(spark, posixpath.join(path, "changes"), schema)
-        self.snapshots = BatchLog(spark, posixpath.join(path, "snapshots"), schema)
+        self.changes = BatchLog(spark, posixpath.join(path, "changes"), schema, bucket)
+        self.snapshots = BatchLog(spark, posixpath.join(path, "snapshots"), schema, bucket)
 
     def _live(self) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.batches()[-1:]
@@ -90,7 +107,7 @@ class KeyedTable:
             self.snapshots.write(self.read(), batch)
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows, optionally only those whose keys meet ``where``."""
+        """The current rows, optionally only those whose keys and bucket meet ``where``."""
         snapshot, changes = self._live()
         versions = union_all([self.snapshots.scan(snapshot), self.changes.scan(changes)])
         if where is not None:

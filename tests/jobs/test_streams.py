@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabwright.operators import joins
 from tabwright.plans import sql_for
 from tabwright.runtime import small_table
 from tabwright.streaming import messages, searches, sinks
@@ -67,6 +68,29 @@ def test_stops_before_and_after_a_write_lose_and_repeat_nothing(spark, hostile_d
     assert_same_rows(job(spark, hostile_dir, str(tmp_path), files_per_batch=1), expected)
 
 
+@pytest.mark.parametrize("job", [messages.stream_spam_filter, searches.stream_search_ranking])
+def test_a_stored_side_too_large_to_broadcast_is_not_copied(spark, hostile_dir, as_if_large, monkeypatch, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.delattr(joins, "checkpoint_as_table")
+    assert_same_rows(job(spark, hostile_dir, files_per_batch=1), connect(hostile_dir).execute(sql_for(job)).fetchall())
+
+
+def test_a_late_search_reads_only_its_own_bucket(spark, hostile_dir, tmp_path):
+    data, out = shutil.copytree(hostile_dir, tmp_path / "data"), tmp_path / "out"
+    searches.stream_search_ranking(spark, str(data), str(out))
+    own, *others = sorted(out.glob("ranking/changes/batch=0/bucket=*"))
+    stored = spark.read.parquet(str(own))
+    search = stored.first().srch_id
+    for file in (file for bucket in others for file in bucket.glob("*.parquet")):
+        file.write_text("spoiled by the test, so that opening it would fail")
+    late = spark.sql(f"SELECT {search}L AS srch_id, -1L AS prop_id")
+    late.write.mode("append").parquet(str(data / "search_test.parquet"))
+    searches.stream_search_ranking(spark, str(data), str(out))
+    assert others
+    revised = spark.read.parquet(str(out / "ranking/changes/batch=1"))
+    assert revised.count() == stored.where(f"srch_id = {search}").count() + 1
+
+
 def test_snapshots_keep_reads_short(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MIN_CHANGES_TO_COMPACT", 4)
     table = sinks.KeyedTable(spark, str(tmp_path), "k int, v int", ["k"])
