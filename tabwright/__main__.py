@@ -5,9 +5,9 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from tabwright.catalog import jobs, purpose, stores_outputs
+from tabwright.catalog import jobs, purpose, takes
 from tabwright.session import build_session
-from tabwright.sources.importing import IMPORTABLE_TABLES, import_table
+from tabwright.sources.importing import CSV_TABLES, IMPORTABLE_TABLES, import_table, rejected_path
 from tabwright.sources.storage import publish
 
 DEFAULT_JOB = "search_top_five_by_booking_rate"
@@ -25,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", nargs="?", default=DEFAULT_JOB, help="a name from 'list' (default %(default)s)")
     run.add_argument("--out", help="folder for the job's own outputs; give the same one again to resume")
+    run.add_argument("--ranker", help="for ranker_score_only: the --out folder of the run that trained the ranker")
     run.add_argument("--save", help="new folder to store the result in as Parquet, instead of showing it")
     run.add_argument("--show", type=int, default=20, help="number of result rows to show (default 20)")
 
@@ -38,16 +39,28 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
     job = jobs().get(arguments.job)
     if job is None:
         parser.error(f"unknown job {arguments.job!r}; see 'tabwright list'")
-    if arguments.out and not stores_outputs(job):
+    if arguments.out and not takes(job, "out_dir"):
         parser.error(f"{arguments.job} has no outputs of its own; use --save to store its result")
+    if arguments.ranker and not takes(job, "ranker_dir"):
+        parser.error(f"{arguments.job} uses no stored ranker")
+    folders = {"out_dir": arguments.out, "ranker_dir": arguments.ranker}
     spark = build_session(arguments.master)
-    result = job(spark, arguments.data, **({"out_dir": arguments.out} if arguments.out else {}))
+    result = job(spark, arguments.data, **{name: folder for name, folder in folders.items() if folder})
     if arguments.save:
         publish(spark, arguments.save, result.write.parquet)
     else:
         result.show(arguments.show, truncate=40)
 
 
+def _import(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    print(f"{arguments.table}: {import_table(spark, arguments.table, arguments.source, arguments.data).count()} rows")
+    if arguments.table in CSV_TABLES:
+        quarantine = rejected_path(arguments.data, arguments.table)
+        for status, count in sorted(spark.read.parquet(quarantine).groupBy("status").count().collect()):
+            print(f"rejected as {status}: {count} records, kept in {quarantine}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
     parser = _parser()
@@ -56,8 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:36} {purpose(job)}")
     elif arguments.command == "import":
-        table = import_table(build_session(arguments.master), arguments.table, arguments.source, arguments.data)
-        print(f"{arguments.table}: {table.count()} rows")
+        _import(arguments)
     else:
         _run(parser, arguments)
 

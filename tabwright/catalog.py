@@ -26,6 +26,6 @@ def purpose(job: Callable[..., DataFrame]) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def stores_outputs(job: Callable[..., DataFrame]) -> bool:
-    """Whether a job writes outputs of its own, and so takes ``out_dir``."""
-    return "out_dir" in inspect.signature(job).parameters
+def takes(job: Callable[..., DataFrame], parameter: str) -> bool:
+    """Whether a job has that parameter. Those that write outputs of their own take ``out_dir``."""
+    return parameter in inspect.signature(job).parameters

@@ -10,7 +10,8 @@ from tabwright.operators.correlation import corr_matrix
 from tabwright.operators.distribution import QUARTILES, analyze_target
 from tabwright.operators.joins import align_columns
 from tabwright.operators.profiles import describe
-from tabwright.sources.delimited import read_csv, write_csv
+from tabwright.sources.csv_files import read_csv
+from tabwright.sources.delimited import write_csv
 from tabwright.sources.storage import OutputFolder
 from tabwright.sources.tables import HOUSES, load_table
 

@@ -9,7 +9,7 @@ from tabwright.functions.expressions import Names
 from tabwright.operators.ordering import with_rank
 from tabwright.sources.storage import checkpoint
 
-_PLACE = {
+FILE_PLACE = {
     "_file": "_metadata.file_path",
     "_split": "_metadata.file_block_start",
     "_row": "monotonically_increasing_id()",
@@ -18,9 +18,9 @@ _PLACE = {
 
 def with_file_place(scan: DataFrame) -> DataFrame:
     """Add hidden columns that say where each row of a file scan was read."""
-    return scan.withColumns({name: F.expr(sql) for name, sql in _PLACE.items()})
+    return scan.withColumns({name: F.expr(sql) for name, sql in FILE_PLACE.items()})
 
 
 def number_in_file_order(placed: DataFrame, name: str, by: Names = ()) -> DataFrame:
     """Replace the columns of ``with_file_place`` by a number from 1, in order of file name and place in the file."""
-    return with_rank(checkpoint(placed), list(_PLACE), by, name).drop(*_PLACE)
+    return with_rank(checkpoint(placed), list(FILE_PLACE), by, name).drop(*FILE_PLACE)

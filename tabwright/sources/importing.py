@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.ordering import with_rank
-from tabwright.operators.reshape import cast_columns, nan_to_null, project
-from tabwright.sources.delimited import read_csv_text
-from tabwright.sources.file_order import number_in_file_order, with_file_place
-from tabwright.sources.storage import checkpoint, publish
-from tabwright.sources.tables import SCHEMAS, SURVEY_QUESTIONS, load_table, table_path
+from tabwright.sources.csv_files import CsvFiles, accepted, rejected
+from tabwright.sources.file_order import number_in_file_order
+from tabwright.sources.storage import Workspace, checkpoint, materialize, publish
+from tabwright.sources.tables import SCHEMAS, SURVEY_QUESTIONS, load_table, table_path, without
 from tabwright.sources.workbooks import read_workbooks
 
 CSV_TABLES = ("search_log", "search_test", "passengers", "passengers_test", "houses", "messages", "stop_words")
 IMPORTABLE_TABLES = (*CSV_TABLES, "survey_answers")
 
+# The keys and labels that the jobs rely on being there.
+REQUIRED_COLUMNS = (
+    "row_id", "srch_id", "prop_id", "position", "click_bool", "booking_bool", "passenger_id", "survived", "house_id",
+    "word",
+)
+
 # Captions that differ from their column's name by more than case and underscores.
 CAPTION_ALIASES = {"id": "houseid", "1stflrsf": "firstflrsf"}
 
@@ -24,18 +31,19 @@ def _plain(caption: str) -> str:
     return CAPTION_ALIASES.get(letters, letters)
 
 
-def _from_csv(spark: SparkSession, table: str, source: str) -> DataFrame:
+def rejected_path(data_dir: str, table: str) -> str:
+    """Where the import of ``table`` keeps the CSV records that it did not accept."""
+    return posixpath.join(data_dir, f"{table}.rejected")
+
+
+def _from_csv(spark: SparkSession, table: str, source: str, data_dir: str, work: Workspace) -> DataFrame:
     schema, is_messages = SCHEMAS[table], table == "messages"
-    text = read_csv_text(spark, source, sep=";" if is_messages else ",", multi_line=is_messages)
-    if "row_id" in schema.names and "row_id" not in text.columns:
-        text = number_in_file_order(with_file_place(text), "row_id")
-    captions = {_plain(caption): caption for caption in text.columns}
-    missing = [name for name in schema.names if _plain(name) not in captions]
-    if missing:
-        raise ValueError(f"{source} lacks these columns of {table}: {', '.join(missing)}")
-    names = {captions[_plain(name)]: name for name in schema.names}
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    return nan_to_null(cast_columns(project(text, list(names), rename=names), types))
+    files = CsvFiles(spark, source, sep=";" if is_messages else ",", multi_line=is_messages, normalise=_plain)
+    is_unnumbered = "row_id" in schema.names and _plain("row_id") not in map(_plain, files.captions)
+    given = without(schema, "row_id") if is_unnumbered else schema
+    records = work.store(files.typed(given, required=[name for name in given.names if name in REQUIRED_COLUMNS]))
+    materialize(spark, lambda: rejected(records), rejected_path(data_dir, table))
+    return accepted(number_in_file_order(records, "row_id") if is_unnumbered else records, schema)
 
 
 def _from_workbooks(spark: SparkSession, source: str) -> DataFrame:
@@ -49,11 +57,14 @@ def _from_workbooks(spark: SparkSession, source: str) -> DataFrame:
 def import_table(spark: SparkSession, table: str, source: str, data_dir: str) -> DataFrame:
     """Store the files at ``source`` as input table ``table``: workbooks for the survey, otherwise CSV.
 
-    Captions match columns whatever their case and underscores, and other columns are left out. A value that
-    does not fit its type becomes null. Without a ``row_id`` in the files, rows are numbered in file order.
+    Each file's captions match columns whatever their order, case and underscores, and other columns are left out.
+    Without a ``row_id`` in the files, records are numbered in file order. A CSV record with the wrong number of
+    fields, an unreadable value or a missing key or label goes to ``rejected_path`` with its file, text and status.
     """
     if table not in IMPORTABLE_TABLES:
         raise ValueError(f"cannot import {table}; choose from {', '.join(IMPORTABLE_TABLES)}")
-    rows = _from_csv(spark, table, source) if table in CSV_TABLES else _from_workbooks(spark, source)
-    publish(spark, table_path(data_dir, table), rows.write.parquet)
+    with Workspace(spark) as work:
+        is_csv = table in CSV_TABLES
+        rows = _from_csv(spark, table, source, data_dir, work) if is_csv else _from_workbooks(spark, source)
+        publish(spark, table_path(data_dir, table), rows.write.parquet)
     return load_table(spark, data_dir, table)

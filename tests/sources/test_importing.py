@@ -4,7 +4,7 @@ import pytest
 
 from tabwright.__main__ import main
 from tabwright.sources.delimited import write_csv
-from tabwright.sources.importing import import_table
+from tabwright.sources.importing import import_table, rejected_path
 from tabwright.sources.tables import load_table
 from tests.sources.test_workbooks import workbook
 from tests.support import assert_same_rows, rows
@@ -33,6 +33,15 @@ def test_captions_match_loosely_and_missing_ones_are_named(spark, tmp_path):
         import_table(spark, "passengers", str(source), str(tmp_path))
 
 
+def test_spoiled_records_are_quarantined_and_reported(spark, tmp_path, capsys):
+    (tmp_path / "words.csv").write_text("rank,Word\n1,the\n2,\n3,of,9\n")
+    main(["import", "stop_words", str(tmp_path / "words.csv"), "--data", str(tmp_path)])
+    assert rows(load_table(spark, str(tmp_path), "stop_words")) == [("the",)]
+    quarantine = spark.read.parquet(rejected_path(str(tmp_path), "stop_words"))
+    assert_same_rows(quarantine.drop("file_name"), [("2,", "missing_key"), ("3,of,9", "field_count")])
+    assert "rejected as missing_key: 1 records" in capsys.readouterr().out
+
+
 def test_messages_may_span_lines(spark, tmp_path):
     (tmp_path / "inbox.csv").write_text('label;text;note\nham;"see you;\nsoon";\nspam;win now;x\n')
     imported = import_table(spark, "messages", str(tmp_path / "inbox.csv"), str(tmp_path))

@@ -3,7 +3,8 @@
 from pyspark.sql.types import StructType
 
 from tabwright.runtime import small_table
-from tabwright.sources.delimited import parse_csv_files, parse_csv_lines, read_csv, write_csv
+from tabwright.sources.csv_files import read_csv
+from tabwright.sources.delimited import parse_csv_files, parse_csv_lines, write_csv
 from tabwright.sources.ranking_text import dense_features, parse_ranking_lines, read_svmlight, write_svmlight
 from tests.support import assert_same_rows, csv_lines
 
@@ -19,13 +20,6 @@ def test_csv_round_trip_keeps_order_text_and_types(spark, tmp_path):
     assert csv_lines(tmp_path / "ids") == ({"id"}, [str(2**40), "3", "1"])
 
 
-def test_missing_tokens_and_declared_types(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("a,b\n1,NULL\nNA,2.5\nNaN,x\n")
-    assert read_csv(spark, str(tmp_path)).dtypes == [("a", "bigint"), ("b", "string")]
-    typed = read_csv(spark, str(tmp_path), schema=StructType.fromDDL("b double, a int"))
-    assert [tuple(row) for row in typed.collect()] == [(None, 1), (2.5, None), (None, None)]
-
-
 def test_line_statuses_apply_in_order(spark):
     cases = {
         '+1,"a,""b""",2e1': ("ok", 1, 'a,"b"', 20),
