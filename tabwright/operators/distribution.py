@@ -54,6 +54,13 @@ class Distribution:
         names = F.get(literal(cols, "array<string>"), "_place").alias("column_name")
         self.frequencies = checkpoint(counted.select(*by, names, "value", "n"))
 
+    def pooled(self) -> Distribution:
+        """The distribution over all groups together, from their frequencies rather than from another scan."""
+        whole = object.__new__(Distribution)
+        whole.keys = ["column_name"]
+        whole.frequencies = checkpoint(self.frequencies.groupBy("column_name", "value").agg(F.expr("sum(n) AS n")))
+        return whole
+
     @cached_property
     def cumulative(self) -> DataFrame:
         """The frequencies with the number of values ``below`` each, and the column's ``n_values`` and ``mean``."""

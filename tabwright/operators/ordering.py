@@ -28,14 +28,14 @@ _SLICE = "_slice"
 
 
 def _search_slices(keyed: DataFrame, starts: Column, count: int) -> DataFrame:
-    """Add the position of the last of ``starts`` at or before each row's ``_key``, or -1.
+    """Add the position of the last of ``starts`` at or before each row's ``_slice_key``, or -1.
 
     Each step of the binary search is its own projection, which Spark compiles; a lambda would be interpreted.
     """
     rows = keyed.withColumn(_SLICE, F.lit(-1))
     for bit in reversed(range(count.bit_length())):
         further = F.expr(f"{_SLICE} + {1 << bit}")
-        reached = F.get(starts, further) <= F.col("_key")
+        reached = F.get(starts, further) <= F.col("_slice_key")
         rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
     return rows
 
@@ -51,12 +51,13 @@ def _slice(df: DataFrame, by: list[str], keys: list[Column]) -> tuple[DataFrame,
         return df.withColumn(_SLICE, F.lit(None).cast("int")), []
     ends = list(accumulate(map(len, hot))) or [1]
     starts = F.sort_array(sample.constant(list(chain.from_iterable(hot)) or [()]))
-    rows = _search_slices(df.withColumn("_key", key_struct([*by, *keys])), starts, ends[-1])
+    rows = _search_slices(df.withColumn("_slice_key", key_struct([*by, *keys])), starts, ends[-1])
     if by:
-        same_group = " AND ".join(f"_start.{name} <=> _key.{name}" for name in sample.key_type.names[: len(by)])
-        rows = rows.withColumn("_start", F.get(starts, _SLICE))
+        group_fields = sample.key_type.names[: len(by)]
+        same_group = " AND ".join(f"_slice_start.{name} <=> _slice_key.{name}" for name in group_fields)
+        rows = rows.withColumn("_slice_start", F.get(starts, _SLICE))
         rows = rows.withColumn(_SLICE, F.expr(f"IF({same_group}, {_SLICE}, NULL)"))
-    return rows.drop("_key", "_start"), list(map(range, [0, *ends], ends))
+    return rows.drop("_slice_key", "_slice_start"), list(map(range, [0, *ends], ends))
 
 
 def with_slice(df: DataFrame, order_by: SortKeys, by: Names, name: str = "slice") -> DataFrame:
@@ -170,7 +171,14 @@ def sort_rows(df: DataFrame, by: SortKeys, desc: bool = False) -> DataFrame:
 
 
 def slice_rows(df: DataFrame, order_by: SortKeys, stop: int, start: int = 0, name: str = "row_no") -> DataFrame:
-    """The rows at positions ``start`` to ``stop - 1``, with their position in column ``name``."""
+    """The rows at positions ``start`` to ``stop - 1``, with their position in column ``name``.
+
+    The first sort key is ranked alone to find where the slice ends, so the other columns are read and sorted
+    only up to there.
+    """
+    first = as_column(as_list(order_by)[0])
+    closing = with_rank(df.select(first.alias("key")), "key", limit=stop).agg(F.max("key")).first()[0]
+    df = df.where(first.isNull() | (first <= F.lit(closing)))
     numbered = with_rank(df, order_by, name=name, limit=stop).withColumn(name, as_column(name) - 1)
     return numbered.where(as_column(name) >= start)
 

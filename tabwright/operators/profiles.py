@@ -63,16 +63,21 @@ def schema_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Type, counts, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
+def describe(df: DataFrame, cols: Sequence[str] | None = None, known: Distribution | None = None) -> DataFrame:
+    """Type, counts, mean, sample deviation, extremes and exact quartiles of the numeric columns.
+
+    Pass their distribution as ``known`` if it is at hand, and the table is not read.
+    """
     cols = numeric_columns(df) if cols is None else cols
-    described = align_columns(_catalogue(df, cols), [Distribution(df, cols).summary], "column_name")
+    described = align_columns(_catalogue(df, cols), [(known or Distribution(df, cols)).summary], "column_name")
     return described.fillna(0, ["n_values", "n_nulls"])
 
 
-def summary_statistics(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def summary_statistics(
+    df: DataFrame, cols: Sequence[str] | None = None, known: Distribution | None = None
+) -> DataFrame:
     """``describe`` with a ``rank`` that puts the most complete columns first."""
-    return with_rank(describe(df, cols), [*descending("n_values"), "ordinal"], data_type="int").drop("ordinal")
+    return with_rank(describe(df, cols, known), [*descending("n_values"), "ordinal"], data_type="int").drop("ordinal")
 
 
 def summary_by_class(df: DataFrame, label: str, cols: Sequence[str] | None = None) -> DataFrame:

@@ -13,33 +13,71 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.dates import date_parts
 from tabwright.functions.expressions import ColumnOrName, Names, as_column, as_list, descending
-from tabwright.operators.aggregates import entity_rates, group_count, group_mean
+from tabwright.operators.aggregates import entity_rates, group_count
 from tabwright.operators.joins import left_join
 from tabwright.operators.ordering import SortKeys, running, with_rank
-from tabwright.sources.storage import checkpoint
+from tabwright.operators.skew import key_struct, sample_keys
+from tabwright.sources.storage import checkpoint, checkpoint_as_table
 
 
 def group_mean_features(
-    df: DataFrame, keys: Mapping[str, str], cols: Sequence[str], row_key: Names | None = None
+    df: DataFrame,
+    keys: Mapping[str, str],
+    cols: Sequence[str],
+    row_key: Names | None = None,
+    values_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach the means of ``cols`` for several groupings. ``keys`` maps a name prefix to its key column."""
+    """Attach the means of ``cols`` for several groupings. ``keys`` maps a name prefix to its key column.
+
+    One scan gives the means of all groupings, and the row counts that show which keys are hot. If ``df`` has
+    only the keys, ``values_in`` is the table of the same rows that has ``cols`` too.
+    """
+    key_columns, values = list(dict.fromkeys(keys.values())), df if values_in is None else values_in
+    grouped = values.groupingSets([[as_column(key)] for key in key_columns], *map(as_column, key_columns))
+    means = [F.avg(as_column(col)).alias(f"_mean{place}") for place, col in enumerate(cols)]
+    table = checkpoint_as_table(grouped.agg(F.grouping_id().alias("_set"), F.count("*").alias("_rows"), *means))
     result = df
     for prefix, key in keys.items():
-        result = left_join(result, group_mean(df, key, cols, prefix), key, row_key, keys_like=df)
+        grouping = sum(1 << bit for bit, other in enumerate(reversed(key_columns)) if other != key)
+        named = [F.col(f"_mean{place}").alias(prefix + col) for place, col in enumerate(cols)]
+        own = table.where(F.col("_set") == grouping).select(as_column(key), "_rows", *named)
+        result = left_join(result, own, key, row_key, left_rows="_rows").drop("_rows")
     return result
 
 
-def group_argsort(df: DataFrame, group: str, col: str, order_by: str, name: str) -> DataFrame:
-    """For the i-th row of each group, the position (from 0) of the group's i-th smallest ``col``.
+def _argsort_in_arrays(df: DataFrame, group: str, col: str, order_by: str, name: str) -> DataFrame:
+    members = F.sort_array(F.collect_list(F.struct(as_column(order_by).alias("_first"), "*")))
+    groups = df.groupBy(as_column(group)).agg(members.alias("_rows"))
+    keyed = F.transform("_rows", lambda row, place: F.struct(row[col].isNull(), row[col], place.alias("_place")))
+    paired = groups.select("_rows", F.sort_array(keyed)["_place"].alias("_sources"))
+    rows = paired.select(F.inline(F.arrays_zip("_rows", "_sources")))
+    return rows.select("_rows.*", F.col("_sources").cast("long").alias(name)).drop("_first")
 
-    Positions follow the unique column ``order_by``, which also breaks ties; nulls sort last. Values
-    30, 10, 20 give 1, 2, 0. Returns ``order_by`` and ``name``.
-    """
-    placed = checkpoint(with_rank(df.select(group, order_by, col), order_by, group, "_place"))
+
+def _argsort_in_slices(df: DataFrame, group: str, col: str, order_by: str, name: str) -> DataFrame:
+    placed = checkpoint(with_rank(df, order_by, group, "_place"))
     ranked = with_rank(placed, [as_column(col).isNull(), col, order_by], group, "_rank")
     sources = ranked.select(as_column(group).alias("_group"), "_rank", (F.col("_place") - 1).alias(name))
     same_slot = as_column(group).eqNullSafe(F.col("_group")) & (F.col("_place") == F.col("_rank"))
-    return placed.join(sources, same_slot).select(order_by, name)
+    return placed.join(sources, same_slot).drop("_place", "_group", "_rank")
+
+
+def group_argsort(df: DataFrame, group: str, col: str, order_by: str, name: str, keep: Names = ()) -> DataFrame:
+    """For the i-th row of each group, the position (from 0) of the group's i-th smallest ``col``.
+
+    Positions follow the unique column ``order_by``, which also breaks ties; nulls sort last. Values
+    30, 10, 20 give 1, 2, 0. Returns ``order_by``, the columns in ``keep`` and ``name``. A group that fits a slice
+    is sorted as an array, in one shuffle; only hot groups are ranked twice and joined.
+    """
+    rows = df.select(*map(as_column, dict.fromkeys([order_by, group, col, *as_list(keep)])))
+    sample = sample_keys(rows, [group])
+    if hot := sample.hot_groups(1):
+        is_hot = F.array_contains(sample.constant([starts[0] for starts in hot]), key_struct([group]))
+        result = _argsort_in_arrays(rows.where(~is_hot), group, col, order_by, name)
+        result = result.unionByName(_argsort_in_slices(rows.where(is_hot), group, col, order_by, name))
+    else:
+        result = _argsort_in_arrays(rows, group, col, order_by, name)
+    return result.select(*map(as_column, [order_by, *as_list(keep), name]))
 
 
 def rank_in_group(

@@ -3,37 +3,30 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.dates import parse_timestamp
 from tabwright.functions.expressions import descending
-from tabwright.operators.aggregates import (
-    crosstab,
-    group_count,
-    group_sum,
-    monthly_totals,
-    positives_per_group,
-    value_counts,
-)
+from tabwright.operators.aggregates import crosstab, group_sum, monthly_totals, positives_per_group, value_counts
 from tabwright.operators.correlation import corr_matrix
 from tabwright.operators.distribution import Distribution
-from tabwright.operators.joins import align_columns
+from tabwright.operators.joins import left_join
 from tabwright.operators.ordering import with_rank
-from tabwright.operators.profiles import summary_by_class, summary_statistics
-from tabwright.operators.reshape import derive_columns, project, stack_columns, union_all
+from tabwright.operators.profiles import summary_statistics
+from tabwright.operators.reshape import derive_columns, project, stack_columns
 from tabwright.plans.searches.common import (
     NUMERIC_COLUMNS,
     PRICE_CUTOFF,
     ROW_KEYS,
-    booked_searches,
     bookings,
     hotel_rates,
     load_log,
     priced,
 )
-from tabwright.runtime import small_table
+from tabwright.runtime import concurrently
 from tabwright.sources.storage import OutputFolder, checkpoint
 
 
@@ -101,45 +94,72 @@ def expensive_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rank(lost.select(*ROW_KEYS, "price_usd"), ["price_usd", "row_id"])
 
 
-def _headline_figures(spark: SparkSession, stages: dict[str, DataFrame]) -> DataFrame:
-    rows = union_all(stages, source="stage")
-    per_search = rows.groupBy("stage", "srch_id").agg(
-        F.count("*").alias("shown"), F.sum("click_bool").alias("clicked"), F.sum("booking_bool").alias("booked")
-    )
-    totals = per_search.groupBy("stage").agg(
-        F.sum("shown").alias("n_rows"),
-        F.count("*").alias("n_searches"),
-        F.sum("clicked").alias("n_clicks"),
-        F.sum("booked").alias("n_bookings"),
-        F.max("booked").alias("max_bookings_per_search"),
-    )
-    hotels = group_count(rows.select("stage", "prop_id").distinct(), "stage", name="n_hotels")
-    counts = ["n_rows", "n_searches", "n_hotels", "n_clicks", "n_bookings"]
-    every_stage = small_table(spark, [(stage,) for stage in stages], "stage string")
-    return (
-        align_columns(every_stage, [totals, hotels], "stage")
-        .fillna(0, counts)
-        .selectExpr("stage", *counts, "try_divide(n_bookings, n_rows) AS booking_rate", "max_bookings_per_search")
-    )
+def _search_totals(log: DataFrame) -> DataFrame:
+    """Per search: its rows, clicks and bookings among ``all`` rows and among the ``priced`` ones."""
+    counted = {"rows": "1", "clicks": "click_bool", "bookings": "booking_bool"}
+    sums = [
+        F.expr(f"sum(IF({condition}, {value}, 0)) AS {stage}_{name}")
+        for stage, condition in (("all", "true"), ("priced", "is_priced"))
+        for name, value in counted.items()
+    ]
+    return log.groupBy("srch_id").agg(*sums).withColumn("is_booked", F.col("priced_bookings") > 0)
+
+
+def _headline_figures(searches: DataFrame, rows: DataFrame) -> DataFrame:
+    """The figures of the three stages. Each stage lies within the one before, so a hotel has a furthest one."""
+    stages = {
+        "all": ("all", "true"),
+        "priced": ("priced", "priced_rows > 0"),
+        "booked_searches": ("priced", "is_booked"),
+    }
+    furthest = F.expr("max(CASE WHEN is_priced AND is_booked THEN 2 WHEN is_priced THEN 1 ELSE 0 END) AS furthest")
+    hotels = rows.groupBy("prop_id").agg(furthest).groupBy("furthest").count().collect()
+    figures = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            F.expr(f"coalesce(sum({part}_rows) FILTER (WHERE {condition}), 0) AS n_rows"),
+            F.expr(f"count_if({condition}) AS n_searches"),
+            F.lit(sum(count for reached, count in hotels if reached >= place)).cast("long").alias("n_hotels"),
+            F.expr(f"coalesce(sum({part}_clicks) FILTER (WHERE {condition}), 0) AS n_clicks"),
+            F.expr(f"coalesce(sum({part}_bookings), 0) AS n_bookings"),
+            F.expr(f"try_divide(sum({part}_bookings), sum({part}_rows) FILTER (WHERE {condition})) AS booking_rate"),
+            F.expr(f"max({part}_bookings) FILTER (WHERE {condition}) AS max_bookings_per_search"),
+        )
+        for place, (stage, (part, condition)) in enumerate(stages.items())
+    ]
+    return searches.agg(F.array(*figures).alias("stages")).select(F.inline("stages"))
 
 
 def search_booking_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the booking profile of the log, and return its headline figures at each stage of filtering.
 
-    The stored tables hold column summaries, correlations, hotel popularity and position bias.
+    The stored tables hold column summaries, correlations, hotel popularity, position bias and totals per search.
     """
-    log = load_log(spark, data_dir)
-    stages = {"all": log, "priced": priced(log), "booked_searches": booked_searches(priced(log))}
-    stored = OutputFolder(spark, out_dir, "search_booking_report").tables(
-        summary=lambda: summary_statistics(log, NUMERIC_COLUMNS),
-        summary_by_booking=lambda: summary_by_class(log, "booking_bool", NUMERIC_COLUMNS),
-        correlations=lambda: corr_matrix(log, NUMERIC_COLUMNS),
-        hotel_rates=lambda: hotel_rates(stages["priced"]),
-        positions=lambda: _bookings_by_position(stages["priced"]),
-        booked_search_correlations=lambda: corr_matrix(stages["booked_searches"], NUMERIC_COLUMNS),
-        headline=lambda: _headline_figures(spark, stages),
-    )
-    return stored["headline"]
+    out = OutputFolder(spark, out_dir, "search_booking_report")
+    log = load_log(spark, data_dir).withColumn("is_priced", F.col("price_usd") < PRICE_CUTOFF)
+
+    def write_summaries() -> None:
+        by_booking = cache(lambda: Distribution(log, NUMERIC_COLUMNS, by="booking_bool"))
+        out.table("summary_by_booking", lambda: by_booking().summary)
+        out.table("summary", lambda: summary_statistics(log, NUMERIC_COLUMNS, known=by_booking().pooled()))
+
+    def write_search_tables() -> DataFrame:
+        searches = out.table("searches", lambda: _search_totals(log))
+        flags = searches.select("srch_id", "is_booked", "all_rows")
+        rows = left_join(log, flags, "srch_id", "row_id", left_rows="all_rows")
+        return out.tables(
+            booked_search_correlations=lambda: corr_matrix(rows.where("is_priced AND is_booked"), NUMERIC_COLUMNS),
+            headline=lambda: _headline_figures(searches, rows),
+        )["headline"]
+
+    def write_row_tables() -> None:
+        out.tables(
+            correlations=lambda: corr_matrix(log, NUMERIC_COLUMNS),
+            hotel_rates=lambda: hotel_rates(priced(log)),
+            positions=lambda: _bookings_by_position(priced(log)),
+        )
+
+    return concurrently(spark, write_search_tables, write_summaries, write_row_tables)[0]
 
 
 JOBS = (

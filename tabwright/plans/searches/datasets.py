@@ -22,7 +22,7 @@ from tabwright.runtime import spread
 from tabwright.sources.delimited import parse_csv_lines
 from tabwright.sources.ingest import ingest
 from tabwright.sources.ranking_text import dense_features, parse_ranking_lines, read_svmlight, write_svmlight
-from tabwright.sources.storage import OutputFolder
+from tabwright.sources.storage import OutputFolder, publish
 from tabwright.sources.tables import SEARCH_LOG, load_table, without
 
 SAMPLE_ROWS = 5000
@@ -89,12 +89,18 @@ def search_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booked_search_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Divide the searches that led to a booking, whole, into stored training and validation tables."""
-    rows = split_booked_searches(load_log(spark, data_dir))
-    train, validation = OutputFolder(spark, out_dir, "booked_search_split").tables(
-        train=lambda: rows.where("split = 'train'"), validation=lambda: rows.where("split = 'validation'")
-    ).values()
-    return train.unionByName(validation).select(*ROW_KEYS, "booking_bool", "split")
+    """Divide the searches that led to a booking, whole, into stored training and validation tables.
+
+    One pass writes both, as ``rows/split=train`` and ``rows/split=validation``.
+    """
+    log = load_log(spark, data_dir)
+
+    def write(path: str) -> None:
+        publish(spark, path, split_booked_searches(log).write.partitionBy("split").parquet)
+
+    path = OutputFolder(spark, out_dir, "booked_search_split").once("rows", write)
+    stored = spark.read.schema(f"{SEARCH_LOG.toDDL()}, split string").parquet(path)
+    return stored.select(*ROW_KEYS, "booking_bool", "split")
 
 
 def search_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Model inputs made from search rows. Whatever is learned, is learned from the log and applied unchanged."""
+"""Model inputs made from search rows."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from tabwright.functions.coding import label_by_rules
 from tabwright.functions.dates import parse_timestamp
 from tabwright.functions.numbers import clip_log10
 from tabwright.models.scorer import Step
+from tabwright.operators.distribution import Distribution
 from tabwright.operators.encoding import one_hot
-from tabwright.operators.imputation import fill_constant, impute_hot_deck, impute_mean, impute_median
+from tabwright.operators.imputation import Fill, fill_constant, impute_hot_deck, impute_mean, impute_median
 from tabwright.operators.joins import align_columns
 from tabwright.operators.reshape import assemble_features, derive_columns, prepare, project, union_all
-from tabwright.operators.scaling import min_max_scale, standard_scale
+from tabwright.operators.scaling import Rescale, min_max_scale, standard_scale
 from tabwright.operators.windows import entity_rate_features, group_argsort, group_mean_features, monthly_count_feature
 from tabwright.plans.searches.common import NUMERIC_COLUMNS, ROW_KEYS, load_log, load_new_searches, priced
 from tabwright.runtime import concurrently
@@ -46,37 +48,38 @@ MEASURED_COLUMNS = ("price_usd", "prop_location_score1", "prop_location_score2")
 RATING_COLUMNS = ("prop_starrating", "prop_review_score")
 
 
-def fit_click_features(log: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn the cleaning from the log, and return the function that gives a table its ``CLICK_FEATURES``.
-
-    Group means and the price order always come from the table itself, after gaps were filled.
-    """
-    steps = concurrently(
-        log.sparkSession,
-        lambda: impute_hot_deck(log, "prop_review_score", "row_id"),
-        lambda: impute_mean(log, "prop_location_score2"),
-        lambda: impute_median(log, "orig_destination_distance"),
-        lambda: min_max_scale(log, "orig_destination_distance"),
+def _cleaning_steps(table: DataFrame) -> list[Callable[[DataFrame], DataFrame]]:
+    """Draw missing review scores, fill the location score by its mean, and fill and rescale the distance."""
+    location, distance = "prop_location_score2", "orig_destination_distance"
+    draw, summary = concurrently(
+        table.sparkSession,
+        lambda: impute_hot_deck(table, "prop_review_score", "row_id"),
+        lambda: Distribution(table, [location, distance]).summary.where("n_values > 0").collect(),
     )
+    fill = Fill({row.column_name: row.mean if row.column_name == location else row.median for row in summary})
+    ranges = [row for row in summary if row.column_name == distance]
+    rescale = [Rescale({distance: row.min_value}, {distance: row.max_value - row.min_value}) for row in ranges]
+    return [draw, fill, *rescale]
 
-    def add_features(table: DataFrame) -> DataFrame:
-        clean = fill_constant(prepare(table.drop("date_time"), steps)).withColumn("price_usd", clip_log10("price_usd"))
-        clean = derive_columns(clean, {"price_diff_from_recent": ("price_usd", "prop_log_historical_price")})
-        # The group features are assembled on their keys alone, so the wide rows are shuffled only once.
-        narrow = clean.select("row_id", *MEAN_GROUPS.values(), *AVERAGED_COLUMNS)
-        order = group_argsort(narrow, "srch_id", "price_usd", "row_id", "price_order")
-        means = group_mean_features(narrow, MEAN_GROUPS, AVERAGED_COLUMNS, "row_id").select("row_id", *GROUP_MEANS)
-        return align_columns(clean, [order, means], "row_id")
 
-    return add_features
+def click_features(table: DataFrame) -> DataFrame:
+    """Give past or new searches their ``CLICK_FEATURES``, from nothing but the table's own rows.
+
+    Group means and the price order are taken after gaps were filled.
+    """
+    clean = fill_constant(prepare(table.drop("date_time"), _cleaning_steps(table)))
+    clean = clean.withColumn("price_usd", clip_log10("price_usd"))
+    clean = derive_columns(clean, {"price_diff_from_recent": ("price_usd", "prop_log_historical_price")})
+    # The group features are assembled on their keys alone, so the wide rows are shuffled only once.
+    keys = group_argsort(clean, "srch_id", "price_usd", "row_id", "price_order", keep=MEAN_GROUPS.values())
+    grouped = group_mean_features(keys, MEAN_GROUPS, AVERAGED_COLUMNS, "row_id", values_in=clean)
+    return align_columns(clean, [grouped.select("row_id", "price_order", *GROUP_MEANS)], "row_id")
 
 
 def store_click_features(out: OutputFolder, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The feature table of each of ``tables``, fitted on 'search_log'. Stored ones are reused without refitting."""
-    names = {source: f"{source}_features" for source in tables}
-    add_features = None if all(map(out.has, names.values())) else fit_click_features(tables["search_log"])
-    stored = out.tables(**{names[source]: lambda table=table: add_features(table) for source, table in tables.items()})
-    return {source: stored[name] for source, name in names.items()}
+    """The feature table of each of ``tables``, built side by side. Stored ones are reused."""
+    stored = out.tables(**{f"{source}_features": partial(click_features, rows) for source, rows in tables.items()})
+    return dict(zip(tables, stored.values()))
 
 
 def search_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
