@@ -1,4 +1,4 @@
-"""Exact nearest neighbours by Euclidean distance, without comparing all pairs.
+"""Nearest neighbours by Euclidean distance, without comparing all pairs.
 
 Known rows are shuffled into the cells of a spatial partition. A query first visits its own cell, which
 gives it a radius that surely holds its neighbours, and then only the cells within that radius. Copies
@@ -27,19 +27,24 @@ from tabwright.runtime import from_list_array, list_array, shuffle_partitions
 from tabwright.sources.storage import checkpoint
 
 CELL_ROWS = 1024
-MAX_DEPTH = 16
+# A search that visits a fixed number of cells finds more for the same work if they are small.
+PROBED_CELL_ROWS = 256
 SAMPLES_PER_CELL = 16
+LEVELS_PER_PASS = 10
 
 # A cell with more known rows than this is divided into blocks, and a query visits all of them.
 BLOCK_ROWS = 8192
 
+# A query's candidates are gathered from at most this many blocks before they are cut down again.
+GATHER_FAN_IN = 256
+
 _QUERIES_AT_ONCE = 256
 
 # A generous bound on the relative rounding error of a squared distance computed through dot products.
 _ROUNDING = 1e-12
 
 _VISITS = "block bigint, vector array<double>, lane bigint, radius double"
-_FOUND = "vector array<double>, found array<struct<distance:double,id:bigint,label:bigint,fold:bigint>>"
+_FOUND = "block bigint, vector array<double>, found array<struct<distance:double,id:bigint,label:bigint,fold:bigint>>"
 
 
 def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.RecordBatch]]:
@@ -76,7 +81,7 @@ class _Search:
 
     k: int
     n_models: int
-    reach: float
+    probes: int | None
     partition: SpacePartition
     blocks_per_cell: np.ndarray
     lanes: int
@@ -96,7 +101,7 @@ class _Search:
             with np.errstate(over="ignore", invalid="ignore"):
                 bounds = _squared_distance_bound(points, from_list_array(known["vector"]), 1)
                 radii = np.max([self._kth(bounds[:, folds != model]) for model in range(self.n_models)], axis=0)
-                query, cell = self.partition.cells_near(points, radii * self.reach**2)
+                query, cell = self.partition.cells_near(points, radii, self.probes)
             sizes = self.blocks_per_cell[cell]
             part = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             query, cell = np.repeat(query, sizes), np.repeat(cell, sizes)
@@ -126,26 +131,53 @@ class _Search:
             answered, starts = np.unique(query, return_index=True)
             entries = pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
             found = pa.ListArray.from_arrays(np.append(starts, len(query)).astype(np.int32), entries)
-            yield pa.record_batch({"vector": list_array(points[answered]), "found": found})
-
+            yield queries.select(["block", "vector"]).take(answered).append_column("found", found)
 
-def _partition_space(known: DataFrame, n_known: int) -> tuple[SpacePartition, np.ndarray]:
-    """Cells from a sample of at most ``SAMPLES_PER_CELL * 2 ** MAX_DEPTH`` rows, and the blocks each one needs."""
-    depth = min(MAX_DEPTH, max(1, math.ceil(math.log2(n_known / CELL_ROWS))))
-    size = SAMPLES_PER_CELL * 2**depth
-    sample = known.where(f"xxhash64(id, 1) % {max(1, n_known // (2 * size))} = 0").orderBy(F.xxhash64("id")).limit(size)
-    partition = SpacePartition.fit(from_list_array(sample.select("vector").toArrow()["vector"]), depth)
 
+def _cell(partition: SpacePartition) -> Column:
     def cell_of(vector: pa.Array) -> pa.Array:
         return pa.array(partition.cell_of(from_list_array(vector)))
 
+    return F.arrow_udf(cell_of, "bigint")("vector") if partition.depth else F.lit(0).cast("bigint")
+
+
+def _subdivide(partition: SpacePartition, depth: int, known: DataFrame, n_known: int) -> SpacePartition:
+    """Cut every cell ``depth`` times more, each in a task, from a sample that is just large enough for that."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        part = SpacePartition.fit(from_list_array(sample["vector"]), depth)
+        return pa.table({"cell": sample["cell"][:1], "axes": [part.axes], "cuts": [part.cuts]})
+
+    every = max(1, n_known // (SAMPLES_PER_CELL * 2 ** (partition.depth + depth)))
+    sample = known.where(f"xxhash64(id, 1) % {every} = 0").select(_cell(partition).alias("cell"), "vector")
+    fitted = sample.groupBy("cell").applyInArrow(fit, "cell bigint, axes array<bigint>, cuts array<double>").toArrow()
+    cells, axes, cuts = (column.to_numpy() for column in fitted.columns)
+    return partition.subdivided(depth, {cell: SpacePartition(depth, *own) for cell, *own in zip(cells, axes, cuts)})
+
+
+def _partition_space(known: DataFrame, n_known: int, cell_rows: int) -> tuple[SpacePartition, np.ndarray]:
+    """Cells of about ``cell_rows`` known rows, however many that makes, and the blocks that each one needs."""
+    depth = max(1, math.ceil(math.log2(n_known / cell_rows)))
+    partition = SpacePartition(0, np.zeros(0, int), np.zeros(0))
+    while partition.depth < depth:
+        partition = _subdivide(partition, min(LEVELS_PER_PASS, depth - partition.depth), known, n_known)
+    cells, rows = (column.to_numpy() for column in known.groupBy(_cell(partition)).count().toArrow().columns)
     blocks_per_cell = np.zeros(2**depth, int)
-    for cell, rows in known.groupBy(F.arrow_udf(cell_of, "bigint")("vector")).count().collect():
-        blocks_per_cell[cell] = math.ceil(rows / BLOCK_ROWS)
+    blocks_per_cell[cells] = -(-rows // BLOCK_ROWS)
     return partition, blocks_per_cell
 
 
-def _search(queries: DataFrame, known: DataFrame, k: int, n_models: int, reach: float = 1.0) -> DataFrame:
+def _gather(per_block: DataFrame, n_blocks: int, k: int, n_models: int) -> DataFrame:
+    """Merge each query's candidates. An outlier may have visited all blocks, so many are merged in stages."""
+    merged = F.expr("sort_array(flatten(collect_list(found))) AS found")
+    per_fold = f"transform(sequence(0, {n_models}), fold -> slice(filter(found, row -> row.fold = fold), 1, {k}))"
+    while n_blocks > GATHER_FAN_IN:
+        stage = per_block.groupBy(F.expr(f"block DIV {GATHER_FAN_IN} AS block"), "vector").agg(merged)
+        per_block, n_blocks = stage.withColumn("found", F.flatten(F.expr(per_fold))), -(-n_blocks // GATHER_FAN_IN)
+    return per_block.groupBy("vector").agg(merged)
+
+
+def _search(queries: DataFrame, known: DataFrame, k: int, n_models: int, probes: int | None = None) -> DataFrame:
     """For each different query ``vector``, sorted candidates (``found``) that include every model's nearest ``k``.
 
     ``known`` has ``vector, id, label, fold``, with folds from 0 to ``n_models``.
@@ -156,21 +188,22 @@ def _search(queries: DataFrame, known: DataFrame, k: int, n_models: int, reach:
     if n_known == 0:
         return queries.sparkSession.createDataFrame([], _FOUND)
     lanes = max(1, queries.count() // (4 * n_known))
-    search = _Search(k, n_models, reach, *_partition_space(known, n_known), lanes)
+    cells = _partition_space(known, n_known, PROBED_CELL_ROWS if probes else CELL_ROWS)
+    search = _Search(k, n_models, probes, *cells, lanes)
     home_block = F.arrow_udf(search.home_block, "bigint")
     placed = known.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
     placed = placed.withColumn("block", home_block("vector", F.xxhash64("id"), "lane"))
     at_home = queries.withColumn("lane", F.expr(f"pmod(xxhash64(vector, 1), {lanes})"))
     at_home = at_home.withColumn("block", home_block("vector", F.xxhash64("vector"), "lane"))
-    partitions = min(int(search.blocks_per_cell.sum()) * lanes, shuffle_partitions(known.sparkSession))
+    n_blocks = int(search.blocks_per_cell.sum()) * lanes
+    partitions = min(n_blocks, shuffle_partitions(known.sparkSession))
 
     def beside_known_rows(visits: DataFrame) -> DataFrame:
         together = placed.unionByName(visits, allowMissingColumns=True).repartition(partitions, "block")
         return together.sortWithinPartitions("block", F.isnull("id"))
 
     visits = beside_known_rows(at_home).mapInArrow(search.plan_visits, _VISITS)
-    per_block = beside_known_rows(visits).mapInArrow(search.find, _FOUND)
-    return per_block.groupBy("vector").agg(F.expr("sort_array(flatten(collect_list(found))) AS found"))
+    return _gather(beside_known_rows(visits).mapInArrow(search.find, _FOUND), n_blocks, k, n_models)
 
 
 def _known_rows(df: DataFrame, features: Sequence[str], key: str, label: Column, fold: Column) -> DataFrame:
@@ -190,14 +223,17 @@ def _attach(df: DataFrame, features: Sequence[str], key: str, per_vector: DataFr
     return left_join(keyed, per_vector.withColumnRenamed("vector", "_vector"), "_vector", key).drop("_vector")
 
 
-def nearest_neighbours(df: DataFrame, features: Sequence[str], key: str, k: int = 10, reach: float = 1.0) -> DataFrame:
+def nearest_neighbours(
+    df: DataFrame, features: Sequence[str], key: str, k: int = 10, probes: int | None = None
+) -> DataFrame:
     """The ``k`` nearest other complete rows of each one, as ``key, rank, neighbour_id, distance``.
 
-    Ties go to the lower integer key. A ``reach`` below 1 skips the cells near the rim of the search radius,
-    trading a few true neighbours for less shuffling. The distances stay exact.
+    Ties go to the lower integer key. The search is exact unless ``probes`` limits each row to that many of the
+    nearest cells, which misses a few true neighbours but keeps the work per row the same at any size. The
+    distances stay exact.
     """
     known = _known_rows(df, features, key, label=F.lit(0), fold=F.lit(1))
-    found = _search(_query_vectors(df, features), known, k + 1, 1, reach)
+    found = _search(_query_vectors(df, features), known, k + 1, 1, probes)
     rows = _attach(df.select(key, *features), features, key, found.withColumn("found", F.slice("found", 1, k + 1)))
     others = F.slice(F.filter("found", lambda other: other.id != as_column(key)), 1, k)
     return rows.select(key, F.posexplode(others).alias("place", "other")).selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +41,18 @@ class SpacePartition:
             cuts.append(cut)
         return SpacePartition(depth, np.array(axes, int), np.array(cuts))
 
+    def subdivided(self, depth: int, parts: Mapping[int, SpacePartition]) -> SpacePartition:
+        """The partition with ``depth`` more levels, taken from the partitions of its cells. Other cells stay whole."""
+        axes, cuts = np.zeros((2**self.depth, 2**depth - 1), int), np.full((2**self.depth, 2**depth - 1), np.inf)
+        for cell, part in parts.items():
+            axes[cell], cuts[cell] = part.axes, part.cuts
+        levels = [slice(2**level - 1, 2 ** (level + 1) - 1) for level in range(depth)]
+        return SpacePartition(
+            self.depth + depth,
+            np.concatenate([self.axes, *(axes[:, level].ravel() for level in levels)]),
+            np.concatenate([self.cuts, *(cuts[:, level].ravel() for level in levels)]),
+        )
+
     def cell_of(self, points: np.ndarray) -> np.ndarray:
         """The cell in which each point lies."""
         node = np.zeros(len(points), int)
@@ -47,8 +60,10 @@ class SpacePartition:
             node = 2 * node + 1 + (points[np.arange(len(points)), self.axes[node]] > self.cuts[node])
         return node - len(self.cuts)
 
-    def cells_near(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ``(point, cell)`` for which some of the cell is within the point's radius."""
+    def cells_near(
+        self, points: np.ndarray, squared_radii: np.ndarray, probes: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All ``(point, cell)`` for which some of the cell is within the point's radius, or its nearest ``probes``."""
         point, node, gaps = np.arange(len(points)), np.zeros(len(points), int), np.zeros(points.shape)
         for _ in range(self.depth):
             beyond = points[point, self.axes[node]] - self.cuts[node]
@@ -57,4 +72,8 @@ class SpacePartition:
             reached = far_gaps.sum(axis=1) <= squared_radii[point]
             node = np.append(2 * node + 1 + (beyond > 0), (2 * node + 2 - (beyond > 0))[reached])
             point, gaps = np.append(point, point[reached]), np.vstack([gaps, far_gaps[reached]])
+            if probes:
+                order = np.lexsort((gaps.sum(axis=1), point))
+                nearest = order[np.arange(len(order)) - np.searchsorted(point[order], point[order]) < probes]
+                point, node, gaps = point[nearest], node[nearest], gaps[nearest]
         return point, node - len(self.cuts)

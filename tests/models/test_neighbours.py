@@ -17,6 +17,8 @@ def points(monkeypatch):
     """A coarse grid full of ties, a third of it copies of one point, and far outliers; in many small cells."""
     monkeypatch.setattr(neighbours, "CELL_ROWS", 24)
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(neighbours, "LEVELS_PER_PASS", 3)
+    monkeypatch.setattr(neighbours, "GATHER_FAN_IN", 5)
     random = np.random.default_rng(0)
     x = random.integers(0, [30, 8, 2], size=(600, 3)).astype(float)
     x[::3] = x[0]
@@ -62,3 +64,22 @@ def test_a_small_radius_reaches_few_cells():
     assert set(np.bincount(partition.cell_of(x))) == {16}
     visitors, _ = partition.cells_near(x, np.full(len(x), 0.02**2))
     assert len(visitors) < 3 * len(x)
+
+
+def test_cells_fitted_in_two_steps_equal_those_fitted_at_once():
+    x = np.random.default_rng(0).random((1024, 3))
+    top = SpacePartition.fit(x, depth=2)
+    both = top.subdivided(3, {cell: SpacePartition.fit(x[top.cell_of(x) == cell], 3) for cell in range(4)})
+    assert np.array_equal(both.cell_of(x), SpacePartition.fit(x, depth=5).cell_of(x))
+
+
+@pytest.mark.parametrize("depth", [6, 12])
+def test_a_fixed_number_of_probes_keeps_its_recall_up_to_a_million_rows(depth):
+    x = np.random.default_rng(0).exponential(0.75 ** np.arange(15), size=(neighbours.PROBED_CELL_ROWS << depth, 15))
+    partition = SpacePartition.fit(x[: neighbours.SAMPLES_PER_CELL << depth], depth)
+    queries, lengths = x[-40:], (x**2).sum(axis=1)
+    visitors, cells = partition.cells_near(queries, np.full(len(queries), np.inf), probes=16)
+    assert set(np.bincount(visitors)) == {16}
+    closest = [np.argpartition(lengths - 2 * (x @ query), 10)[:11] for query in queries]
+    found = [np.isin(partition.cell_of(x[own]), cells[visitors == place]) for place, own in enumerate(closest)]
+    assert np.mean(found) > 0.92
