@@ -18,7 +18,9 @@ from tabwright.operators.moments import Scatter, scatter_matrices
 from tabwright.operators.reshape import drop_null_rows
 
 _MAX_SWEEPS = 50_000
+# Sweeps aim at the first relative change. Once they run out, the second is still a minimum for any purpose.
 _TOLERANCE = 1e-14
+_ACCEPTED_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,11 @@ def _coordinate_descent(gram: np.ndarray, target: np.ndarray, penalties: np.ndar
         for j in range(len(weights)):
             pull = target[j] - gram[j] @ weights + weights[j]
             weights[j] = pull - min(max(pull, -penalties[j]), penalties[j])
-        if np.abs(weights - before).max() <= _TOLERANCE * np.abs(target).max():
+        change = np.abs(weights - before).max()
+        if change <= _TOLERANCE * np.abs(target).max():
             break
+    if change > _ACCEPTED_TOLERANCE * np.abs(target).max():
+        raise ArithmeticError("the lasso did not converge; remove nearly collinear features or raise the penalty")
     return weights
 
 

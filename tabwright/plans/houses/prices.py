@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.functions.numbers import log1p
 from tabwright.models.linear import LinearLearner, LinearModel, lasso, linear_regression, prediction_or_null, ridge
@@ -15,6 +16,7 @@ from tabwright.operators.joins import align_columns
 from tabwright.operators.reshape import drop_null_rows, stack_columns, union_all
 from tabwright.operators.sampling import assign_folds, split_rows
 from tabwright.runtime import small_table
+from tabwright.sources.delimited import write_csv
 from tabwright.sources.storage import OutputFolder, checkpoint
 from tabwright.sources.tables import load_table
 
@@ -84,6 +86,20 @@ def house_price_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sales.select("house_id", TARGET, "split", *predictions)
 
 
+def house_price_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate the price of each house that has none by the ridge model of all sales, and export the estimates.
+
+    The estimate is null if a feature is missing or there is no sale to learn from.
+    """
+    model = LEARNERS["ridge"].fit(_complete_sales(spark, data_dir))
+    unpriced = load_table(spark, data_dir, "houses").where("sale_price IS NULL")
+    estimates = unpriced.select("house_id", prediction_or_null(model).alias(TARGET))
+    estimates = estimates.withColumn("estimated_price", F.expm1(TARGET))
+    export = partial(write_csv, estimates, cols=["house_id", "estimated_price"], order_by="house_id")
+    OutputFolder(spark, out_dir, "house_price_prediction").once("estimates_csv", export)
+    return estimates
+
+
 def _choose_penalty(out: OutputFolder, data_dir: str, name: str, learner: Callable[..., LinearLearner]) -> DataFrame:
     folded = assign_folds(_complete_sales(out.spark, data_dir), FOLDS, "house_id")
     scores, winner = grid_search(folded, partial(learner, FEATURES, TARGET), ALPHA_GRID, FOLDS)
@@ -117,6 +133,7 @@ JOBS = (
     house_linear_fits,
     house_lasso_fit,
     house_price_models,
+    house_price_prediction,
     house_ridge_grid_search,
     house_lasso_grid_search,
     house_tuned_model_errors,

@@ -7,7 +7,7 @@ from numpy.testing import assert_allclose
 
 from tabwright.plans.houses import exploration, prices
 from tests.brute_force import consecutive_folds, linear_fit, linear_predict
-from tests.support import frame, local
+from tests.support import csv_lines, frame, local
 
 FEATURES = ["overall_qual", "gr_liv_area", "garage_area"]
 COEFFICIENTS = ["intercept", *(f"slope_{name}" for name in FEATURES)]
@@ -36,6 +36,18 @@ def test_fits_reach_the_optimum_of_their_objectives(spark, data_dir, sales):
         assert_allclose(fits.loc[name, ["n_rows", "mse", "mae", "r2"]], scores, rtol=1e-9)
 
 
+def test_houses_without_a_price_get_the_ridge_estimate(spark, data_dir, sales, tmp_path):
+    unpriced = frame(data_dir, "houses").query("sale_price.isna()")
+    result = local(prices.house_price_prediction(spark, data_dir, str(tmp_path)), "house_id")
+    expected = linear_predict(linear_fit(*sales, **PENALTIES["ridge"]), unpriced[FEATURES].to_numpy(float))
+    assert list(result.index) == list(unpriced.index) != []
+    assert_allclose(result, np.column_stack([expected, np.exp(expected) - 1]), rtol=1e-8)
+    headers, lines = csv_lines(tmp_path / "estimates_csv")
+    assert headers == {"house_id,estimated_price"}
+    exported = [[float(field or "nan") for field in line.split(",")] for line in lines]
+    assert_allclose(exported, result["estimated_price"].reset_index(), rtol=0)
+
+
 def test_held_out_models_learn_from_the_training_rows_only(spark, data_dir, sales, tmp_path):
     x, y = sales
     result = local(prices.house_price_models(spark, data_dir, str(tmp_path)), "house_id")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from tabwright.models import naive_bayes
+from tabwright.models import linear, naive_bayes
 from tabwright.models.linear import lasso, linear_regression, ridge
 from tabwright.models.logistic import logistic_regression
 from tabwright.models.pca import fit_pca, pca_project, pca_variance
@@ -35,6 +35,13 @@ def test_collinear_features_still_fit_and_incomplete_rows_are_skipped(spark):
     assert [value for (value,) in rows(df.select(model.prediction()))] == pytest.approx([5, 8, 11, None, 14])
 
 
+def test_a_lasso_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_SWEEPS", 3)
+    df = small_table(spark, [(1, 2, 1), (2, 4, 5), (3, 7, 4), (4, 8, 9)], "a int, b int, y int")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        lasso(["a", "b"], "y", 1e-6).fit(df)
+
+
 @pytest.mark.parametrize("c", [0.1, 5.0])
 def test_logistic_weights_stand_for_repeated_rows_even_if_classes_separate(spark, c):
     counted = np.array([[0, 1, 0, 4], [1, 0, 0, 1], [3, 1, 1, 2], [4, 0, 1, 3]])
