@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.expressions import as_column, quoted
+from tabwright.models.trees.binning import fit_binning
 from tabwright.models.trees.blocks import Block, pack_blocks
-from tabwright.models.trees.growth import grow_trees
+from tabwright.models.trees.growth import grow_trees, refine_trees
 from tabwright.models.trees.splits import GrowthRule
 from tabwright.models.trees.tree import Tree, TreeEnsemble
 from tabwright.operators.reshape import drop_null_rows
@@ -58,6 +59,9 @@ class ForestLearner:
 
     Without ``depth`` the trees are unpruned. ``max_features`` candidates are drawn per split, by default
     the root of their number. ``weight`` names a column that says how many rows each row stands for.
+
+    Thresholds lie between the at most ``max_bins`` bins of a feature, which are cut from all rows. A mixed leaf
+    whose rows share their bins is binned afresh, so an unpruned tree separates any two different rows.
     """
 
     features: Sequence[str]
@@ -98,8 +102,9 @@ class ForestLearner:
         n_cells, n_trees = cells.count(), len(uses_fold) * self.trees
         if 2 * min(n_cells, 2 ** (self.depth or 64)) * n_trees > MAX_FOREST_NODES:
             raise TooLargeError(f"{n_trees} trees on {n_cells} different rows may not fit in memory; limit the depth")
+        binning, extras = fit_binning(cells, n_cells, self.features, self.max_bins), ["_cell", *count_columns]
         blocks = pack_blocks(
-            cells, n_cells, self.features, ["_cell", *count_columns], F.col("_cell"), ["_cell"], self.max_bins
+            cells, n_cells, self.features, binning, extras, F.col("_cell"), ["_cell"], binning.merges_values
         ).checkpointed()
         per_forest, bootstrap, seed = self.trees, self.bootstrap, self.seed
 
@@ -112,8 +117,9 @@ class ForestLearner:
             rows = np.flatnonzero(counts.any(axis=0))
             return rows, np.vstack([counts, counts.sum(axis=0)]).take(rows, axis=1)
 
-        grown = grow_trees(blocks, dict(enumerate(self._rules(n_trees))), class_counts, len(classes) + 1)
-        trees = [_class_shares(blocks.in_feature_units(tree)) for tree in grown.values()]
+        rules = dict(enumerate(self._rules(n_trees)))
+        grown = grow_trees(blocks, rules, class_counts, len(classes) + 1)
+        trees = list(map(_class_shares, refine_trees(blocks, grown, rules, class_counts).values()))
         return [
             Forest(classes, TreeEnsemble(self.features, trees[start : start + self.trees]))
             for start in range(0, n_trees, self.trees)

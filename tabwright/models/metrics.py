@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tabwright.functions.expressions import Names, as_column, as_list, quoted
 from tabwright.functions.numbers import round_to
 from tabwright.operators.ordering import SortKeys, running
+from tabwright.runtime import collect_bounded
+
+MAX_GRADES = 64
 
 
 def regression_metrics(df: DataFrame, label: str, pred: str, by: Names = ()) -> DataFrame:
@@ -72,29 +75,41 @@ def confusion_matrix(df: DataFrame, label: str, pred: str, classes: Sequence[Any
     return counted.select(*as_list(by), F.inline("cells").alias("true_class", "predicted_class", "n_rows", "share"))
 
 
+def _grades_above_zero(df: DataFrame, labels: Sequence[str]) -> list[int]:
+    found = df.select(F.explode(F.array(*[as_column(label).cast("int") for label in labels])).alias("grade"))
+    grades = collect_bounded(found.where("grade > 0").distinct(), MAX_GRADES, "grades")
+    return sorted(row.grade for row in grades) or [1]
+
+
 def ranking_metrics(df: DataFrame, group: Names, labels: Names, order_by: SortKeys, k: int | None = None) -> DataFrame:
-    """How well ``order_by`` puts the positives of each 0/1 label first in every group, from one ordered pass.
+    """How well ``order_by`` puts the rows with high labels first in every group, from one ordered pass.
 
-    Returns ``label_column, n_rows, n_positives, ndcg, average_precision``, counting only the first ``k``
-    ranks if given. A group without positives scores 1.
+    A label is a whole grade with gain ``2 ** grade - 1``, and a row is positive if its grade is above 0. Returns
+    ``label_column, n_rows, n_positives, ndcg, average_precision``, counting only the first ``k`` ranks if given.
+    A group without positives scores 1.
     """
     group, labels = as_list(group), as_list(labels)
-    hits = {f"_hits{place}": F.expr(f"IF({quoted(label)} = 1, 1, 0)") for place, label in enumerate(labels)}
-    ranked = running(df, order_by, group, rank="_rank", sums=hits)
-    measures = []
-    for label, so_far in zip(labels, hits):
-        positive = f"{quoted(label)} = 1"
-        # In the ideal order, the positive that is met as the i-th has rank i.
-        shown, ideal = (positive if k is None else f"{positive} AND {rank} <= {k}" for rank in ("_rank", so_far))
-        ndcg = f"sum(IF({shown}, 1 / log2(_rank + 1), 0)), sum(IF({ideal}, 1 / log2({so_far} + 1), 0))"
-        precision = f"sum(IF({shown}, {so_far} / _rank, 0)), count_if({ideal})"
+    grades, sums, totals, measures = _grades_above_zero(df, labels), {}, {}, []
+    for place, label in enumerate(labels):
+        grade = f"CAST({quoted(label)} AS INT)"
+        met = {value: f"_met{place}_{value}" for value in grades}
+        better = {value: f"_better{place}_{value}" for value in grades[:-1]}
+        sums |= {name: F.expr(f"IF({grade} = {value}, 1, 0)") for value, name in met.items()}
+        totals |= {name: F.expr(f"IF({grade} > {value}, 1, 0)") for value, name in better.items()}
+        # In the ideal order, the i-th row met of a grade comes i places after all rows of better grades.
+        cases = " ".join(f"WHEN {value} THEN {name} + {better.get(value, 0)}" for value, name in met.items())
+        ideal_rank, gain = f"CASE {grade} {cases} END", f"(pow(2, {grade}) - 1)"
+        shown, ideal = (f"{grade} > 0" + (f" AND {rank} <= {k}" if k else "") for rank in ("_rank", ideal_rank))
+        ndcg = f"sum(IF({shown}, {gain} / log2(_rank + 1), 0)), sum(IF({ideal}, {gain} / log2({ideal_rank} + 1), 0))"
+        precision = f"sum(IF({shown}, ({' + '.join(met.values())}) / _rank, 0)), count_if({ideal})"
         measures.append(
             F.struct(
                 F.lit(label).alias("label_column"),
                 F.expr("count(*) AS n_rows"),
-                F.expr(f"count_if({positive}) AS n_positives"),
+                F.expr(f"count_if({grade} > 0) AS n_positives"),
                 F.expr(f"least(coalesce(try_divide({ndcg}), 1), 1) AS ndcg"),
                 F.expr(f"coalesce(try_divide({precision}), 1) AS average_precision"),
             )
         )
+    ranked = running(df, order_by, group, rank="_rank", sums=sums, totals=totals)
     return ranked.groupBy(*group).agg(F.array(*measures).alias("measures")).select(*group, F.inline("measures"))

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.models.trees.tree import LEAF, Tree, tree_inputs
-from tabwright.operators.sampling import seeded_hash
+from tabwright.models.trees.binning import Binning
+from tabwright.models.trees.tree import tree_inputs
 from tabwright.runtime import to_matrix
 from tabwright.sources.storage import checkpoint
 
@@ -29,9 +29,6 @@ BLOCKS_PER_PARTITION = 64
 SMALL_BLOCK_ROWS = 4096
 MAX_SMALL_BLOCKS = 8
 
-# Bin edges are quantiles of about this many rows, as in MLlib. The trees themselves see every row.
-EDGE_SAMPLE_ROWS = 30_000
-
 Block = dict[str, Any]
 
 
@@ -52,7 +49,7 @@ def payloads(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Any]:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A DataFrame with one block per ``payload``, and the upper ``edges`` of each feature's bins.
+    """A DataFrame with one block per ``payload``.
 
     A block has its ``number``, a ``bins`` matrix with one row per feature, and the extra columns it was
     packed with. Bin 0 holds the missing values.
@@ -60,67 +57,41 @@ class Blocks:
 
     frame: DataFrame
     partitions: int
-    edges: Sequence[np.ndarray]
-
-    @property
-    def width(self) -> int:
-        """The largest number of bins of any feature."""
-        return max(map(len, self.edges)) + 1
+    binning: Binning
 
     def checkpointed(self) -> Blocks:
         """The same blocks, computed once for the passes that follow."""
         return replace(self, frame=checkpoint(self.frame))
 
-    def in_feature_units(self, tree: Tree) -> Tree:
-        """A tree that splits on bin numbers, as one that splits on the features' own values."""
-        first_edge = np.cumsum([0, *map(len, self.edges)])
-        place = np.where(tree.feature == LEAF, 0, first_edge[tree.feature] + tree.threshold.astype(int))
-        return tree._replace(threshold=np.concatenate(self.edges)[place])
-
-
-def _bin_edges(sample: DataFrame, features: Sequence[str], max_edges: int) -> list[np.ndarray]:
-    """Every different value of a feature that has few, and evenly spaced quantiles of the others."""
-    picks = f"transform(sequence(0, {max_edges - 1}), i -> sorted[CAST(i * size(sorted) DIV {max_edges} AS INT)])"
-    found = (
-        sample.select(F.posexplode(F.array(*tree_inputs(features))).alias("place", "value"))
-        .where("NOT isnan(value)")
-        .groupBy("place")
-        .agg(F.expr("sort_array(collect_list(value)) AS sorted"))
-        .selectExpr("place", f"array_distinct(IF(size(array_distinct(sorted)) <= {max_edges}, sorted, {picks}))")
-    )
-    edges = dict(found.collect())
-    return [np.unique([-np.inf, *edges.get(place, ())]) for place in range(len(features))]
-
 
 def pack_blocks(
     df: DataFrame,
     n_rows: int,
     features: Sequence[str],
+    binning: Binning,
     extras: Sequence[str],
     together: Column,
     order_by: Sequence[str],
-    max_bins: int,
+    keep_values: bool = False,
 ) -> Blocks:
     """Bin and pack ``df``, whose rows the ``order_by`` extras identify and order within a block.
 
     Rows with the same hash ``together`` share a block. The blocks depend only on the rows, not on how they
-    were partitioned, so seeded fits repeat exactly.
+    were partitioned, so seeded fits repeat exactly. ``keep_values`` adds the unbinned matrix as ``values``.
     """
-    every = math.ceil(max(n_rows, 1) / EDGE_SAMPLE_ROWS)
-    edges = _bin_edges(df.where(seeded_hash(order_by, 0) % every == 0), features, max_bins - 2)
     n_blocks = max(2, min(MAX_SMALL_BLOCKS, math.ceil(n_rows / SMALL_BLOCK_ROWS)), math.ceil(n_rows / BLOCK_ROWS))
     cores = df.sparkSession.sparkContext.defaultParallelism
     partitions = min(n_blocks, max(cores, math.ceil(n_blocks / BLOCKS_PER_PARTITION)))
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in order_by])
-        values = to_matrix(rows.columns[: len(edges)])
+        values = to_matrix(rows.columns[: len(features)])
         values[np.isnan(values)] = -np.inf
-        bins = np.array(list(map(np.searchsorted, edges, values)), np.min_scalar_type(max_bins - 1))
-        block = {"number": rows["_block"][0].as_py(), "bins": bins}
+        block = {"number": rows["_block"][0].as_py(), "bins": binning.bins(values)}
+        block |= {"values": values} if keep_values else {}
         return pa.table({"payload": [dump(block | {name: rows[name].to_numpy() for name in extras})]})
 
     number = F.pmod(together, F.lit(n_blocks)).cast("int")
     numbered = df.select(*tree_inputs(features), *extras, number.alias("_block"))
     packed = numbered.repartitionById(partitions, "_block").groupBy("_block").applyInArrow(pack, "payload binary")
-    return Blocks(packed, partitions, edges)
+    return Blocks(packed, partitions, binning)

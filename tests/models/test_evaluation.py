@@ -3,6 +3,7 @@ import math
 from tabwright.models import metrics
 from tabwright.models.selection import Uniform, early_stopping, random_search
 from tabwright.runtime import small_table
+from tests.brute_force import average_precision, ndcg
 from tests.support import assert_same_rows
 
 
@@ -29,6 +30,15 @@ def test_ranking_metrics_with_a_cut_off(spark):
     assert_same_rows(metrics.ranking_metrics(df, "g", "y", "place", k=2), expected)
 
 
+def test_ranking_metrics_of_graded_labels(spark):
+    orders = {"best": [5, 1, 0], "swapped": [1, 5, 0], "worst": [0, 0, 5], "long": [1, 0, 2, 5, 1, 5, 0]}
+    table = [(name, place, grade) for name, grades in orders.items() for place, grade in enumerate(grades)]
+    found = metrics.ranking_metrics(small_table(spark, table, "g string, place int, y int"), "g", "y", "place")
+    assert [round(ndcg(grades), 2) for grades in orders.values()][:3] == [1, 0.65, 0.5]
+    expected = [(name, ndcg(grades), average_precision(grades)) for name, grades in orders.items()]
+    assert_same_rows(found.select("g", "ndcg", "average_precision"), expected)
+
+
 def test_an_equal_metric_is_no_gain():
     assert early_stopping([0.1, 0.3, 0.3], patience=2) == (2, False)
     assert early_stopping([0.1, 0.3, 0.3, 0.2], patience=2) == (2, True)

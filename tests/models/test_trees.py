@@ -82,6 +82,27 @@ def test_unpruned_trees_split_without_gain_and_tell_missing_values_apart(spark):
     assert rows(df.select("a", "b", extra_trees(["a", "b"], "y", trees=3).fit(df).prediction())) == table
 
 
+def test_a_rare_value_among_many_rows_gets_its_own_threshold(spark):
+    df = spark.range(300_000).selectExpr("id AS noise", "IF(id % 100000 = 7, 1, id % 2 * 2) AS a", "int(a = 1) AS y")
+    model = random_forest(["a", "noise"], "y", trees=1, depth=2, max_features=2, bootstrap=False, max_bins=5).fit(df)
+    assert set(rows(df.where("id % 1000 < 9").select("y", model.probability(1)).distinct())) == {(0, 0), (1, 1)}
+
+
+@pytest.mark.parametrize("max_bins", [4, 256])
+def test_unpruned_trees_separate_any_two_different_values(spark, max_bins):
+    df = spark.range(1000).selectExpr("nullif(id, 500) AS a", "id % 2 AS y")
+    model = extra_trees(["a"], "y", trees=2, max_bins=max_bins).fit(df)
+    assert df.where(model.probability(1) != F.col("y")).isEmpty()
+
+
+def test_rows_stay_where_they_are_once_histograms_are_smaller(spark, monkeypatch):
+    monkeypatch.delattr(growth._Pass, "deal_rows")
+    df = spark.range(27_000).selectExpr("id % 30 AS a", "id DIV 30 % 30 AS b", "id DIV 900 AS c")
+    df = df.withColumn("y", F.expr("int(a + b > c * 2)"))
+    [tree] = random_forest(["a", "b", "c"], "y", trees=1, depth=2).fit(df).ensemble.trees
+    assert tree.depths().tolist() == [0, 1, 1, 2, 2, 2, 2]
+
+
 def test_one_class_gives_single_leaves(spark, examples):
     model = random_forest(FEATURES, "y", trees=2).fit(examples.where("y = 0"))
     assert set(rows(examples.select(model.prediction(), model.probability(0), model.probability(1)))) == {(0, 1, 0)}
