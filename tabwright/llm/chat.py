@@ -38,9 +38,11 @@ def unescape(text: ColumnOrName) -> Column:
 
 def _fold(events: DataFrame) -> DataFrame:
     """The final messages, partitioned by conversation and, within a hot one, by ``slice`` of its messages."""
-    log = events.select("conv_id", "message", "seq", "kind", "role", "text").where(F.col("kind").isin(*_RESETS, "delta"))
+    known = events.where(F.col("kind").isin(*_RESETS, "delta"))
+    log = known.select("conv_id", "message", "seq", "kind", "role", "text")
     log = with_slice(log, "message", by="conv_id").repartition("conv_id", "slice")
-    history = Window.partitionBy("conv_id", "slice", "message").orderBy("seq", F.col("kind") == "delta", "kind", "role", "text")
+    order = ["seq", F.col("kind") == "delta", "kind", "role", "text"]
+    history = Window.partitionBy("conv_id", "slice", "message").orderBy(*order)
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = log.withColumns({"step": F.row_number().over(history), "first_copy": F.rank().over(history)})
     last_reset = F.max(F.when(F.col("kind").isin(*_RESETS), F.col("step")).otherwise(0)).over(whole)

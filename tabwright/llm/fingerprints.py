@@ -183,7 +183,9 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
 
     @F.arrow_udf("double")
     def compare(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        sides = [np.array([base64.b64decode(text or "") for text in side.to_pylist()], object) for side in (ours, theirs)]
+        sides = [
+            np.array([base64.b64decode(text or "") for text in side.to_pylist()], object) for side in (ours, theirs)
+        ]
         given = sides[0].astype(bool) & sides[1].astype(bool)
         scores = np.zeros(len(given))
         scores[given] = _likeness(*[side[given].tolist() for side in sides])
@@ -214,7 +216,8 @@ def with_fingerprints(
     def digest(*columns: pa.Array) -> pa.Array:
         texts = pa.concat_arrays(columns).dictionary_encode()
         chains = _chains(texts.dictionary, ranks)
-        own, *others = ([chains[code] for code in codes] for codes in texts.indices.to_numpy().reshape(len(columns), -1))
+        by_column = texts.indices.to_numpy().reshape(len(columns), -1)
+        own, *others = ([chains[code] for code in codes] for codes in by_column)
         scores = [pa.array(_likeness(own, other)) for other in others]
         return pa.StructArray.from_arrays([*map(_as_text, [own, *others]), *scores], fields)
 

@@ -94,7 +94,7 @@ def close_blocks(boxes: DataFrame, dims: int, epsilon: float) -> DataFrame:
     last_block, span = boxes.agg(F.max("node")).first()[0] or 0, 1
     while span <= last_block:
         span *= FAN_OUT
-    gaps = [f"greatest(0, host_low[{dim}] - guest_high[{dim}], guest_low[{dim}] - host_high[{dim}])" for dim in range(dims)]
+    gaps = map("greatest(0, host_low[{0}] - guest_high[{0}], guest_low[{0}] - host_high[{0}])".format, range(dims))
     is_close = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= epsilon**2
     pairs = boxes.where("node = 0").selectExpr("scope", "node AS host", "node AS guest")
     while span := span // FAN_OUT:
@@ -190,7 +190,8 @@ def _grid_join(points: DataFrame, dims: int, threshold: float, block_rows: int,
     sequence = work.store(ranked)
     corners = sequence.selectExpr("scope", "guest AS node", "coordinates AS low", "coordinates AS high")
     pairs = work.store(close_blocks(work.store(_boxes(corners, 1, dims)), dims, epsilon))
-    seated = sequence.join(pairs, ["scope", "guest"]).repartition(shuffle_partitions(points.sparkSession), "scope", "host")
+    tasks = shuffle_partitions(points.sparkSession)
+    seated = sequence.join(pairs, ["scope", "guest"]).repartition(tasks, "scope", "host")
     ordered = seated.sortWithinPartitions("scope", "host", "rank")
     return work.store(ordered.mapInArrow(partial(_join_hosts, threshold), "id long, root long, links long"))
 
@@ -240,7 +241,9 @@ def embedding_classes(
         found = _grid_join(points.drop("content"), axes.shape[1], threshold, block_rows, work)
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         joined = points.join(links, "id", "left").join(connected_components(found.drop("links"), work), "id", "left")
-        answers = joined.selectExpr("content", "coalesce(links, 0) + copies - 1 AS links", "coalesce(component, id) AS root")
+        answers = joined.selectExpr(
+            "content", "coalesce(links, 0) + copies - 1 AS links", "coalesce(component, id) AS root"
+        )
         result = rows.select("id", "content", "usable").join(answers, "content", "left").select(
             F.col("id").alias(id_col),
             F.expr("IF(usable, links, 0) AS n_links"),

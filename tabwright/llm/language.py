@@ -32,6 +32,7 @@ MAX_MODEL_ROWS = 10_000_000
 # A feature that a language lacks counts as this many times rarer than the rarest one it can have.
 _ABSENCE_PENALTY = 10
 _WHOLE_WORD = 0
+_PART_CHARS = 64
 
 
 def _in_word(char: str) -> bool:
@@ -61,15 +62,11 @@ def _count_grams(words: DataFrame, longest_gram: int) -> DataFrame:
     """The n-grams of the counted words, which are padded with a space on both sides."""
     padded = words.selectExpr("lang", "n", "concat(' ', feature, ' ') AS word")
     # Finding a position in a string means walking to it, so a very long word is first cut into overlapping parts.
-    parts = padded.withColumn(
-        "word",
-        F.explode(
-            F.when(F.length("word") <= 64, F.array("word")).otherwise(
-                F.regexp_extract_all("word", F.lit(f"(?=(.{{1,{63 + longest_gram}}})).{{1,64}}"), 1)
-            )
-        ),
-    )
-    starts = parts.selectExpr("*", "length(word) AS size").withColumn("at", F.expr("explode(sequence(1, least(size, 64)))"))
+    overlapping = f"(?=(.{{1,{_PART_CHARS + longest_gram - 1}}})).{{1,{_PART_CHARS}}}"
+    cut = F.when(F.length("word") > _PART_CHARS, F.regexp_extract_all("word", F.lit(overlapping), 1))
+    parts = padded.withColumn("word", F.explode(cut.otherwise(F.array("word"))))
+    starts = parts.selectExpr("*", "length(word) AS size")
+    starts = starts.withColumn("at", F.expr(f"explode(sequence(1, least(size, {_PART_CHARS})))"))
     sized = starts.withColumn("gram", F.explode(F.array(*map(F.lit, range(1, longest_gram + 1)))))
     grams = sized.where("at + gram - 1 <= size").selectExpr("lang", "gram", "substring(word, at, gram) AS feature", "n")
     return grams.where("feature != ' '").groupBy("lang", "gram", "feature").agg(F.sum("n").alias("n"))

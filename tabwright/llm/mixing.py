@@ -55,7 +55,8 @@ class Mix:
 
     def schedule(self) -> DataFrame:
         """One row per serving: ``position`` from 0, the id, ``source``, ``size``, ``epoch`` and ``finish`` time."""
-        return self._served.select("position", F.col("id").alias(self.id_col), F.expr(_SOURCE), "size", "epoch", "finish")
+        doc_id = F.col("id").alias(self.id_col)
+        return self._served.select("position", doc_id, F.expr(_SOURCE), "size", "epoch", "finish")
 
     def usage(self) -> DataFrame:
         """One row per document: its id, ``size``, ``source_size``, ``target``, size ``taken``, and ``source``."""
@@ -63,7 +64,8 @@ class Mix:
         servings = unserved.union(self._served.select("id", "queue", "size", "size"))
         taken = servings.groupBy("id", "queue", "size").agg(F.sum("taken").alias("taken"))
         described = left_join(taken, self._sources, "queue", row_key="id", keys_like=self._documents)
-        return described.select(F.col("id").alias(self.id_col), "size", "source_size", "target", "taken", F.expr(_SOURCE))
+        doc_id = F.col("id").alias(self.id_col)
+        return described.select(doc_id, "size", "source_size", "target", "taken", F.expr(_SOURCE))
 
     def apply(self, docs: DataFrame, name: str = "position") -> DataFrame:
         """The rows of ``docs``, each as often as it is served, with its place in the mix in column ``name``."""

@@ -157,7 +157,8 @@ def _verify(seats: DataFrame, texts: DataFrame, settings: MinHashSettings, among
 def _place_candidates(originals: DataFrame, settings: MinHashSettings, work: Workspace) -> DataFrame:
     """Each text that shares a bucket: its ``buckets``, those it does not lead, their ``leaders`` and its ``block``."""
     width = settings.band_rows
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)]
+    starts = range(1, settings.registers + 1, width)
+    bands = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
     members = originals.select("id", "bytes", F.explode(F.array(*bands)).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     shared = work.store(buckets.where("size > 1").drop("size"))

@@ -47,7 +47,9 @@ _HEADER_FIELDS = {
     "stated_digest": "warc-payload-digest",
 }
 _RECORD_SCHEMA = pa.schema(
-    _PLACE_FIELDS | dict.fromkeys(_HEADER_FIELDS, _TEXT) | {"http_headers": pa.map_(_TEXT, _TEXT), "payload": pa.binary()}
+    _PLACE_FIELDS
+    | dict.fromkeys(_HEADER_FIELDS, _TEXT)
+    | {"http_headers": pa.map_(_TEXT, _TEXT), "payload": pa.binary()}
 )
 
 

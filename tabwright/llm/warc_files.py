@@ -44,7 +44,8 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 def parse_fields(header: bytes) -> dict[str, str]:
     """The ``Name: value`` lines that follow the first line of a WARC or HTTP header."""
     lines = re.sub(r"\r?\n[ \t]+", " ", header.decode(errors="replace")).split("\n")[1:]
-    return {name.lower(): value.strip(" \t\r") for name, colon, value in (line.partition(":") for line in lines) if colon}
+    fields = (line.partition(":") for line in lines)
+    return {name.lower(): value.strip(" \t\r") for name, colon, value in fields if colon}
 
 
 def _read_block(stream: BinaryIO, length: int) -> bytes:

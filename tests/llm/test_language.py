@@ -40,7 +40,8 @@ def model(spark):
 def test_the_model_holds_the_frequencies_of_all_features_above_the_cut(model):
     counts, totals = Counter(), Counter()
     for lang, text in TRAINING[:-1]:
-        found = [(size, gram) for word in words_of(text) for size in range(5) for gram in grams_of(word, size) if gram != " "]
+        found = [(size, gram) for word in words_of(text) for size in range(5) for gram in grams_of(word, size)]
+        found = [feature for feature in found if feature != (1, " ")]
         counts.update((lang, *feature) for feature in found)
         totals.update((lang, size) for size, _ in found)
     least = len(totals) / 20_000
@@ -60,12 +61,14 @@ def test_scores_match_word_by_word_backoff(spark, model):
                 return np.mean(known, axis=0)
         return np.zeros(len(LETTERS))
 
-    texts = [prose(seed, seed % 7 + 1, letters + "xy") for letters in LETTERS.values() for seed in range(20)] + ODD_TEXTS
+    texts = [prose(seed, seed % 7 + 1, letters + "xy") for letters in LETTERS.values() for seed in range(20)]
+    texts += ODD_TEXTS
     docs = small_table(spark, [(text, "clash") for text in texts], "text string, score string")
     for text, lang, score in rows(identify_language(docs, model).select("text", "lang_pred", "score")):
         if any(map(str.isalpha, text or "")):
             means = np.mean([word_score(word) for word in words_of(text)], axis=0)
-            assert (lang, score) == (list(LETTERS)[means.argmax()], pytest.approx(1 / np.exp(means - means.max()).sum()))
+            assert lang == list(LETTERS)[means.argmax()]
+            assert score == pytest.approx(1 / np.exp(means - means.max()).sum())
         else:
             assert (lang, score) == ("und", 0)
 
@@ -85,5 +88,6 @@ def test_only_recognised_texts_are_kept(spark, model):
 def test_held_out_accuracy_on_the_sample(spark, medium_dir):
     labels = {doc["doc_id"]: doc["lang"] for doc in records(medium_dir, "documents")}
     found = document_languages(spark, medium_dir).collect()
-    assert {row.doc_id: row.held_out for row in found} == {key: zlib.crc32(str(key).encode()) % 3 == 1 for key in labels}
+    held_out = {key: zlib.crc32(str(key).encode()) % 3 == 1 for key in labels}
+    assert {row.doc_id: row.held_out for row in found} == held_out
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in found if row.held_out]) >= 0.95

@@ -54,16 +54,18 @@ def test_the_schedule_is_that_of_a_fair_queue_served_one_by_one(spark):
 
 
 def test_named_weights_with_odd_rows_and_clashing_columns(spark):
-    table = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "x y"), (2, "a", None), (3, None, "x y z"), (4, "b", "x " * 9)]
+    repeated, unnamed, sourceless = (1, "a", "x y"), (None, "a", "x y"), (3, None, "x y z")
+    table = [repeated, repeated, unnamed, sourceless, (2, "a", None), (4, "b", "x " * 9)]
     schema = "doc_id long, source string, text string, queue int, position int"
     docs = small_table(spark, [(*row, 7, 8) for row in table], schema)
     mixed = plan_mix(docs, {"a": 2, None: 1}).apply(docs)
     assert mixed.columns == docs.columns
-    assert Counter(row[:4] for row in rows(mixed)) == {(1, "a", "x y", 7): 4, (None, "a", "x y", 7): 2, (3, None, "x y z", 7): 2}
+    assert Counter(row[:4] for row in rows(mixed)) == {(*repeated, 7): 4, (*unnamed, 7): 2, (*sourceless, 7): 2}
 
 
 def test_sample_documents_come_near_their_targets(spark, medium_dir):
-    docs = {doc["doc_id"]: (doc["source"], len(doc["text"].encode().split())) for doc in records(medium_dir, "documents")}
+    table = records(medium_dir, "documents")
+    docs = {doc["doc_id"]: (doc["source"], len(doc["text"].encode().split())) for doc in table}
     found, sizes, taken = source_mix(spark, medium_dir).collect(), Counter(), Counter()
     assert sorted((row.doc_id, (row.source, row.size)) for row in found) == sorted(docs.items())
     for row in found:
@@ -71,5 +73,6 @@ def test_sample_documents_come_near_their_targets(spark, medium_dir):
         taken[row.source] += row.taken
         assert row.taken in (0, row.size, 2 * row.size, 3 * row.size)
     targets = reshared_targets(sizes)
-    assert all((row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in found)
+    assert all(row.source_size == sizes[row.source] for row in found)
+    assert all(row.target == pytest.approx(targets[row.source]) for row in found)
     assert dict(taken) == pytest.approx(targets, abs=max(row.size for row in found))

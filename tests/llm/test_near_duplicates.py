@@ -94,4 +94,5 @@ def test_dropping_handles_repeats_missing_ids_and_clashing_columns(spark):
     docs = small_table(spark, [(*row, "a", "b", "c") for row in given_rows], schema)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(rows(kept)) == Counter((*row, "a", "b", "c") for row in [(2, text), (None, text), (4, other), (5, None)])
+    expected = [(2, text), (None, text), (4, other), (5, None)]
+    assert Counter(rows(kept)) == Counter((*row, "a", "b", "c") for row in expected)

@@ -14,7 +14,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, sc
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     languages = list(LETTERS) * 30
-    clean = [(key, prose(key, 120, LETTERS[lang]), lang, ["s", "t", None][key % 3]) for key, lang in enumerate(languages)]
+    sources = ["s", "t", None] * 20
+    clean = [(key, prose(key, 120, LETTERS[lang]), lang, sources[key]) for key, lang in enumerate(languages)]
     clean += [(60, prose(60, 120, LETTERS["aa"]), None, "s"), (None, prose(61, 120, LETTERS["aa"]), "aa", "s")]
     copies = [clean[0], (70, clean[1][1], "bb", "t"), (71, mutated(clean[2][1], 0, 1), "aa", "t")]
     rejected = [(80, None, "aa", "s"), (81, "", None, None), (82, "12 34", "bb", "t"), (83, "漢字 " * 300_000, None, "t")]
@@ -24,7 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
     stages = [pq.read_table(tmp_path / "run" / name) for name, _ in corpus_pipeline.STAGES]
     assert all(stage.column_names == list(corpus_pipeline.DOCUMENT_COLUMNS) for stage in stages[:-1])
-    identified, distinct, mixed = (Counter(tuple(row.values())[:4] for row in stage.to_pylist()) for stage in stages[:-1])
+    identified, distinct, mixed = (Counter(tuple(row.values())[:4] for row in kept.to_pylist()) for kept in stages[:-1])
     assert identified == Counter(clean + copies)
     assert distinct == Counter(clean)
     assert set(mixed) <= set(distinct)
@@ -34,4 +35,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in tokens) == Counter(doc_id for doc_id, *_ in mixed.elements())
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 120 for row in tokens)
 
-    assert sorted(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run")).inputFiles()) == sorted(result.inputFiles())
+    resumed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
+    assert sorted(resumed.inputFiles()) == sorted(result.inputFiles())

@@ -64,7 +64,8 @@ def test_groups_stay_whole_and_are_packed_by_best_fit(spark):
     draw = random.Random(0)
     table = [(key, "hot" if key % 3 == 0 else str(draw.randrange(400)), draw.randrange(1, 60)) for key in range(1500)]
     table += [(None, None, None), (7, None, -4), (7, None, -4)]
-    docs = small_table(spark, [(*row, "x", "y") for row in table], "doc_id long, key string, size long, shard string, row string")
+    schema = "doc_id long, key string, size long, shard string, row string"
+    docs = small_table(spark, [(*row, "x", "y") for row in table], schema)
     found = assign_shards(docs, "key", "size", capacity=2000).collect()
     assert Counter(row[:4] for row in found) == Counter((*row, "y") for row in table)
     sizes = Counter()
@@ -80,7 +81,8 @@ def test_sample_documents_fill_forty_even_shards(spark, medium_dir, tmp_path):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in records(medium_dir, "documents")}
     assignment = document_shards(spark, medium_dir)
     found, loads = assignment.collect(), Counter()
-    assert sorted(row[:3] for row in found) == sorted((key, len(text) + 16, zlib.crc32(text)) for key, text in texts.items())
+    expected = [(key, len(text) + 16, zlib.crc32(text)) for key, text in texts.items()]
+    assert sorted(row[:3] for row in found) == sorted(expected)
     for row in found:
         loads[row.shard] += row.size
     assert sorted(loads) == list(range(40))

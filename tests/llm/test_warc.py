@@ -16,7 +16,8 @@ from tests.support import rows
 
 
 def record(number, block):
-    header = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:{number}>\r\ncontent-length: {len(block)}\r\n\r\n"
+    fields = ["WARC-Type: resource", f"WARC-Record-ID:\r\n <urn:{number}>", f"content-length: {len(block)}"]
+    header = "\r\n".join(["WARC/1.0", *fields, "", ""])
     return header.encode() + block + b"\r\n\r\n"
 
 
@@ -74,7 +75,8 @@ def test_equal_large_payloads_are_stored_once(spark, tmp_path):
 
 def test_binary_payloads_repeated_rows_and_missing_ids_round_trip(spark, tmp_path):
     table = [(1, "http://a.test/é", b"\xff\x00\r\n" * 300)] * 2 + [(None, "http://b.test/", b"\xff\x00\r\n" * 300)]
-    pages = small_table(spark, [(*row, 0, 0) for row in table], "page_id long, url string, html binary, id int, content int")
+    schema = "page_id long, url string, html binary, id int, content int"
+    pages = small_table(spark, [(*row, 0, 0) for row in table], schema)
     write_warc(pages.coalesce(1), str(tmp_path / "streams"))
     assert [len(members(path.read_bytes())) for path in (tmp_path / "streams").glob("part-*")] == [1]
     normalise_warc(spark, str(tmp_path / "streams"), str(tmp_path / "indexed"))
