@@ -8,7 +8,10 @@ of the corpus, so its pairs are never listed. The texts are brought together ins
    of bounded size. A task verifies the residents of a block against each other and against the leaders of
    their buckets. That settles a family of near copies of any size while moving each text once.
 3. Where a bucket still spans several classes and blocks, the members outside its largest class visit its
-   other blocks. After that, every candidate pair has either been verified or is in one class already.
+   other blocks. A bucket that spans very many, as a widely shared passage makes one, first loses the members
+   that have too many shingles of their own to reach the threshold with anyone.
+
+After that, every candidate pair has been verified, ruled out by a bound, or is in one class already.
 """
 
 from __future__ import annotations
@@ -28,13 +31,15 @@ from pyspark.sql import functions as F
 from tabwright.functions.expressions import as_column
 from tabwright.llm.batches import limit_batch_bytes, readable_text, runs
 from tabwright.llm.components import connected_components
-from tabwright.llm.probminhash import Bag, Bags, shingle, signatures, similarity, similarity_ceilings
+from tabwright.llm.probminhash import Bag, Bags, band_keys, shingle, signatures, similarity, similarity_ceilings
 from tabwright.operators.ordering import running
-from tabwright.runtime import shuffle_partitions
+from tabwright.runtime import list_array, shuffle_partitions
 from tabwright.sources.storage import Workspace, checkpoint_as_table
 
 # What a document takes up in a block besides its text.
 _ROW_BYTES = 512
+# Beyond this many blocks, counting the shingles of a bucket's members is cheaper than their visits.
+CROWDED_BLOCKS = 16
 _ROUNDING = 1e-12
 
 
@@ -72,7 +77,7 @@ def _sketch(settings: MinHashSettings, batches: Iterable[pa.RecordBatch]) -> Ite
     for batch in filter(len, batches):
         bags, rows = settings.sketch(batch["text"])
         contents = [xxhash.xxh3_128_digest(b"".join(bags[text])) for text in range(len(bags))]
-        columns = {"content": contents, "signature": [row.tobytes() for row in rows]}
+        columns = {"content": contents, "buckets": list_array(band_keys(rows, settings.bands))}
         yield pa.record_batch({"id": batch["id"], "bytes": batch["bytes"], **columns})
 
 
@@ -156,10 +161,7 @@ def _verify(seats: DataFrame, texts: DataFrame, settings: MinHashSettings, among
 
 def _place_candidates(originals: DataFrame, settings: MinHashSettings, work: Workspace) -> DataFrame:
     """Each text that shares a bucket: its ``buckets``, those it does not lead, their ``leaders`` and its ``block``."""
-    width = settings.band_rows
-    starts = range(1, settings.registers + 1, width)
-    bands = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
-    members = originals.select("id", "bytes", F.explode(F.array(*bands)).alias("bucket"))
+    members = originals.select("id", "bytes", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     shared = work.store(buckets.where("size > 1").drop("size"))
     candidates = members.join(shared, "bucket").groupBy("id").agg(
@@ -189,9 +191,41 @@ def _unsettled_members(placed: DataFrame, links: DataFrame, work: Workspace) ->
     buckets = members.groupBy("bucket").agg(
         F.expr("max_by(root, class_size) AS largest"),
         F.expr("min(root) != max(root) AND min(block) != max(block) AS unsettled"),
+        F.expr(f"approx_count_distinct(block, 0.2) > {CROWDED_BLOCKS} AS crowded"),
     )
     unsettled = members.join(work.store(buckets.where("unsettled")), "bucket")
-    return work.store(unsettled.selectExpr("bucket", "id", "block", "root", "root != largest AS stray"))
+    return work.store(unsettled.selectExpr("bucket", "id", "block", "root", "root != largest AS stray", "crowded"))
+
+
+def _shingle_shares(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        bags = shingle(batch["text"].to_pylist(), width)
+        owners = np.repeat(np.arange(len(bags)), np.diff(bags.offsets))
+        shares = bags.weights / np.add.reduceat(bags.weights, bags.offsets[:-1])[owners]
+        texts = {name: batch[name].take(owners) for name in ("id", "root")}
+        yield pa.record_batch(texts | {"key": bags.keys.view(np.int64), "share": shares})
+
+
+def _without_hopeless(members: DataFrame, texts: DataFrame, settings: MinHashSettings, work: Workspace) -> DataFrame:
+    """Drop the members of crowded buckets that provably have no link to another class there.
+
+    A text's ``reach`` is the share of its weight on shingles that any other class has too. Two texts with reaches
+    a and b have a similarity of at most 1 / (1 / a + 1 / b - 1).
+    """
+    crowded = members.where("crowded")
+    if crowded.isEmpty():
+        return members
+    theirs = crowded.select("id", "root").distinct().join(texts.drop("buckets"), "id")
+    task = partial(_shingle_shares, settings.shingle_words)
+    shingles = work.store(theirs.mapInArrow(task, "id long, root long, key long, share double"))
+    common = shingles.groupBy("key").agg(F.expr("min(root) != max(root) AS common")).where("common")
+    reaches = shingles.join(work.store(common), "key").groupBy("id").agg(F.sum("share").alias("reach"))
+    rated = work.store(crowded.join(reaches, "id"))
+    best = rated.groupBy("bucket").agg(F.expr("max(reach) AS of_all"), F.expr("max(IF(stray, reach, 0)) AS of_strays"))
+    partner = "IF(stray, of_all, of_strays)"
+    ceiling = F.expr(f"reach * {partner} / (reach + {partner} - reach * {partner})")
+    hopeful = rated.join(work.store(best), "bucket").where(ceiling >= settings.threshold - math.sqrt(_ROUNDING))
+    return members.where("NOT crowded").union(work.store(hopeful.select(*members.columns)))
 
 
 def _stray_seats(members: DataFrame) -> DataFrame:
@@ -207,7 +241,7 @@ def _links(originals: DataFrame, texts: DataFrame, settings: MinHashSettings, wo
     placed = _place_candidates(originals, settings, work)
     candidates = work.store(placed.select("id", "buckets").join(texts, "id"))
     links = work.store(_verify(_leader_seats(placed), candidates, settings, among_residents=True))
-    unsettled = _unsettled_members(placed, links, work)
+    unsettled = _without_hopeless(_unsettled_members(placed, links, work), candidates, settings, work)
     if not unsettled.isEmpty():
         links = links.union(_verify(_stray_seats(unsettled), candidates, settings, among_residents=False))
     return links.select("id", "root")
@@ -229,12 +263,12 @@ def near_duplicate_classes(
     limit_batch_bytes(docs.sparkSession)
     texts = docs.select(as_column(id_col).cast("long").alias("id"), readable_text(text_col).alias("text"))
     sketched = texts.withColumn("bytes", F.octet_length("text")).mapInArrow(
-        partial(_sketch, settings), "id long, bytes int, content binary, signature binary"
+        partial(_sketch, settings), "id long, bytes int, content binary, buckets array<long>"
     )
     with Workspace(docs.sparkSession) as work:
         sketches = work.store(sketched)
         by_content = sketches.where("id IS NOT NULL").groupBy("content")
-        originals = work.store(by_content.agg(*[F.min(name).alias(name) for name in ("id", "bytes", "signature")]))
+        originals = work.store(by_content.agg(*[F.min(name).alias(name) for name in ("id", "bytes", "buckets")]))
         components = connected_components(_links(originals, texts, settings, work), work)
         classes = originals.join(components, "id", "left").selectExpr("content", "coalesce(component, id) AS class")
         result = sketches.join(classes, "content", "left").select(

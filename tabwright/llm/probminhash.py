@@ -17,7 +17,7 @@ from tabwright.llm.batches import offsets_of, ranges, scramble
 from tabwright.llm.words import passages
 
 _STRIDE = 0xD1342543DE82EF95
-_LOW_BYTE = np.uint64(0xFF)
+_LOW_HALF = np.uint64(0xFFFFFFFF)
 # Signatures are drawn for this many texts at a time, so that the arrivals stay in the processor's cache.
 _TEXTS_AT_ONCE = 64
 
@@ -79,20 +79,20 @@ def _first_arrivals(keys: np.ndarray, weights: np.ndarray, sizes: np.ndarray, re
         draws = scramble(keys + numbers[:, None] * _STRIDE)
         waits = -np.log(((draws >> 32).view(np.int64) + 0.5) / 2**32)
         times = clocks + np.cumsum(waits, axis=0) / weights
-        targets = owners * registers + ((draws & 0xFFFFFFFF) * registers >> 32).view(np.int64)
-        marks = times.view(np.uint64) & ~_LOW_BYTE | keys & _LOW_BYTE
+        targets = owners * registers + ((draws & _LOW_HALF) * registers >> 32).view(np.int64)
+        marks = times.view(np.uint64) & ~_LOW_HALF | keys & _LOW_HALF
         np.minimum.at(earliest.ravel(), targets.ravel(), marks.ravel())
         running = np.flatnonzero(marks[-1] < earliest.max(axis=1)[owners])
         keys, weights, owners, clocks = keys[running], weights[running], owners[running], times[-1, running]
         drawn += len(numbers)
-    return earliest.astype(np.uint8)
+    return earliest.astype(np.uint32)
 
 
 def signatures(bags: Bags, registers: int) -> np.ndarray:
-    """One row of bytes per text. Two rows agree in a register with the chance of their texts' similarity.
+    """One row of registers per text. Two rows agree in one with the chance of their texts' similarity.
 
     Each shingle seeds a Poisson process with its weight as the rate, and each arrival goes to a random
-    register, which keeps one byte of the shingle that came first. A process stops as soon as its clock has
+    register, which keeps 32 bits of the shingle that came first. A process stops as soon as its clock has
     passed the latest register, since it can win nothing after that.
     """
     parts = []
@@ -103,6 +103,14 @@ def signatures(bags: Bags, registers: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def band_keys(rows: np.ndarray, bands: int) -> np.ndarray:
+    """For each signature, a 64-bit hash of each of its equally long bands."""
+    keys = np.arange(bands, dtype=np.uint64) << 32
+    for registers in rows.reshape(len(rows), bands, -1).transpose(2, 0, 1):
+        keys = scramble(keys + registers)
+    return keys.view(np.int64)
+
+
 def _weights_in(bag: Bag, keys: np.ndarray) -> np.ndarray:
     places = np.searchsorted(bag.keys[:-1], keys)
     return bag.weights[places] * (bag.keys[places] == keys)
