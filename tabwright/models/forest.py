@@ -7,8 +7,9 @@ the only step whose cost follows the size of the table. All trees of all folds t
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -24,12 +25,16 @@ from tabwright.models.trees.tree import Tree, TreeEnsemble
 from tabwright.operators.reshape import drop_null_rows
 from tabwright.operators.sampling import seeded_hash
 from tabwright.runtime import TooLargeError, collect_bounded
-from tabwright.sources.storage import checkpoint
+from tabwright.sources.storage import Workspace, checkpoint, checkpoint_as_table, materialize
 
 MAX_CLASSES = 100
 MAX_FOREST_NODES = 50_000_000
 
 
+def _most_voted(classes: Sequence[Any], votes: Column) -> Column:
+    return F.element_at(F.lit(list(classes)), F.array_position(votes, F.array_max(votes)).cast("int"))
+
+
 @dataclass(frozen=True)
 class Forest:
     """Trees whose leaves hold the shares of the sorted ``classes``."""
@@ -45,8 +50,25 @@ class Forest:
 
     def prediction(self) -> Column:
         """The most probable class, the lowest on ties."""
-        votes = self.ensemble.total()
-        return F.element_at(F.lit(list(self.classes)), F.array_position(votes, F.array_max(votes)).cast("int"))
+        return _most_voted(self.classes, self.ensemble.total())
+
+
+@dataclass(frozen=True)
+class StoredForest:
+    """A forest too large for one process, as node tables of which each fits."""
+
+    classes: Sequence[Any]
+    features: Sequence[str]
+    parts: Sequence[DataFrame]
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add ``votes``, the summed shares of the ``classes``, and the ``prediction``, in one pass per part."""
+        rows = df.withColumn("votes", F.array_repeat(F.lit(0.0), len(self.classes)))
+        with Workspace(df.sparkSession) as work:
+            for part in self.parts:
+                more = TreeEnsemble.from_table(self.features, part).total()
+                rows = work.store(rows.withColumn("votes", F.zip_with("votes", more, lambda old, new: old + new)))
+            return checkpoint_as_table(rows.withColumn("prediction", _most_voted(self.classes, F.col("votes"))))
 
 
 def _class_shares(tree: Tree) -> Tree:
@@ -79,6 +101,24 @@ class ForestLearner:
         """A forest for all labelled rows."""
         return self._fit_folds(df.withColumn("fold", F.lit(0)), np.ones((1, 1)))[0]
 
+    def fit_in_parts(self, df: DataFrame, path: str) -> StoredForest:
+        """A forest of any number of trees, grown and stored under ``path`` as many at a time as fit in memory.
+
+        Parts that are there already are reused.
+        """
+        cells, classes, _ = self._collapse(df.withColumn("fold", F.lit(0)), 1)
+        at_once = max(1, MAX_FOREST_NODES // self._most_nodes_per_tree(cells.count()))
+
+        def part_from(first: int) -> DataFrame:
+            some = replace(self, trees=min(at_once, self.trees - first), seed=self.seed * self.trees + first)
+            spark, folder = df.sparkSession, posixpath.join(path, f"trees-from-{first}")
+            return materialize(spark, lambda: some.fit(df).ensemble.to_table(spark), folder)
+
+        return StoredForest(classes, self.features, list(map(part_from, range(0, self.trees, at_once))))
+
+    def _most_nodes_per_tree(self, n_cells: int) -> int:
+        return 2 * max(1, min(n_cells, 2 ** (self.depth or 64)))
+
     def predict_by_fold(self, df: DataFrame, k: int) -> DataFrame:
         """Add ``predictions``, one for each fold's forest."""
         forests = self._fit_folds(df, 1 - np.eye(k))
@@ -100,8 +140,8 @@ class ForestLearner:
         """One forest per row of ``uses_fold``, which has a 1 for each fold that the forest learns from."""
         cells, classes, count_columns = self._collapse(df, uses_fold.shape[1])
         n_cells, n_trees = cells.count(), len(uses_fold) * self.trees
-        if 2 * min(n_cells, 2 ** (self.depth or 64)) * n_trees > MAX_FOREST_NODES:
-            raise TooLargeError(f"{n_trees} trees on {n_cells} different rows may not fit in memory; limit the depth")
+        if self._most_nodes_per_tree(n_cells) * n_trees > MAX_FOREST_NODES:
+            raise TooLargeError(f"{n_trees} trees on {n_cells} different rows: use fit_in_parts or limit the depth")
         binning, extras = fit_binning(cells, n_cells, self.features, self.max_bins), ["_cell", *count_columns]
         blocks = pack_blocks(
             cells, n_cells, self.features, binning, extras, F.col("_cell"), ["_cell"], binning.merges_values

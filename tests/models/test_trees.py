@@ -118,3 +118,11 @@ def test_a_forest_that_could_outgrow_memory_is_refused(examples, monkeypatch):
     monkeypatch.setattr(forest, "MAX_FOREST_NODES", 1000)
     with pytest.raises(TooLargeError, match="limit the depth"):
         random_forest(FEATURES, "y").fit(examples)
+
+
+def test_such_a_forest_is_stored_and_scored_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_FOREST_NODES", 200)
+    df = spark.range(50).selectExpr("id AS a", "id % 2 AS y")
+    model = extra_trees(["a"], "y", trees=3).fit_in_parts(df, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["trees-from-0", "trees-from-2"]
+    assert sorted(rows(model.predict(df))) == [(a, a % 2, [0, 3] if a % 2 else [3, 0], a % 2) for a in range(50)]
