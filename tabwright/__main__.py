@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tabwright.catalog import jobs, purpose, takes
 from tabwright.session import build_session
@@ -35,8 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
-    job = jobs().get(arguments.job)
+def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace, known: Mapping[str, Callable]) -> None:
+    job = known.get(arguments.job)
     if job is None:
         parser.error(f"unknown job {arguments.job!r}; see 'tabwright list'")
     if arguments.out and not takes(job, "out_dir"):
@@ -61,17 +61,17 @@ def _import(arguments: argparse.Namespace) -> None:
             print(f"rejected as {status}: {count} records, kept in {quarantine}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, known: Mapping[str, Callable] | None = None) -> None:
+    """Run the command line, by default with the jobs of the catalog."""
+    parser, known = _parser(), known or jobs()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs().items():
+        for name, job in known.items():
             print(f"{name:36} {purpose(job)}")
     elif arguments.command == "import":
         _import(arguments)
     else:
-        _run(parser, arguments)
+        _run(parser, arguments, known)
 
 
 if __name__ == "__main__":
