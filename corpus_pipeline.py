@@ -6,6 +6,7 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tabwright.llm.jobs import COLUMNS, SOURCE_WEIGHTS, load_corpus_table
 from tabwright.llm.language import keep_identified, learn_languages
 from tabwright.llm.mixing import plan_mix
 from tabwright.llm.near_duplicates import drop_near_duplicates
+from tabwright.session import build_session
 from tabwright.sources.storage import OutputFolder
 
 DOCUMENT_COLUMNS = COLUMNS["documents"]
@@ -79,3 +81,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = out.table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="folder for the stages' results; give it again to resume")
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    arguments = parser.parse_args()
+    tokens = run(build_session(arguments.master), arguments.data, arguments.out)
+    tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
