@@ -203,7 +203,7 @@ def _keyed(vectors: DataFrame, id_col: str, vector_col: str, within: str | None)
     rows = vectors.select(as_column(id_col).cast("long").alias("id"), scope.alias("scope"), vector.alias("vector"))
     # NaN is the largest value in Spark, so the extremes reveal it as well as the infinities.
     largest = "greatest(array_max(vector), -array_min(vector))"
-    complete = "array_contains(array_remove(vector, 0), 0) IS NOT NULL"
+    complete = "size(array_compact(vector)) = size(vector)"
     usable = f"id IS NOT NULL AND scope IS NOT NULL AND {complete} AND {largest} > 0 AND {largest} < double('inf')"
     content = "struct(xxhash64(scope, vector) AS high, xxhash64(1, vector, scope) AS low)"
     return rows.selectExpr("*", f"coalesce({usable}, false) AS usable", f"{content} AS content")

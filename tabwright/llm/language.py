@@ -21,7 +21,7 @@ from tabwright.functions.expressions import as_column
 from tabwright.llm.batches import limit_batch_bytes, offsets_of, ranges, readable_text
 from tabwright.llm.words import Passage, SpanHasher, code_points, passages
 from tabwright.operators.joins import left_join
-from tabwright.runtime import TooLargeError
+from tabwright.runtime import TooLargeError, broadcast_model
 from tabwright.sources.storage import Workspace, checkpoint_as_table
 
 UNDETERMINED = "und"
@@ -164,7 +164,7 @@ def _prediction(model: DataFrame, text_col: str) -> Column:
     if model.count() > MAX_MODEL_ROWS:
         raise TooLargeError(f"a language model of more than {MAX_MODEL_ROWS} rows")
     limit_batch_bytes(model.sparkSession)
-    scorer = model.sparkSession.sparkContext.broadcast(BackoffScorer(model.toArrow()))
+    scorer = broadcast_model(model.sparkSession, BackoffScorer(model.toArrow()))
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:

@@ -16,13 +16,14 @@ from tabwright.functions.expressions import ColumnOrName, as_column
 from tabwright.llm.best_fit import Runs, pack, pack_into
 from tabwright.operators.joins import left_join
 from tabwright.operators.ordering import with_rank
+from tabwright.runtime import broadcast_model
 from tabwright.sources.storage import Workspace, checkpoint_as_table, publish
 
 
 def _shard_at(spark: SparkSession, runs: Runs, rank: str) -> Column:
     """The shard of the group with a given rank, from 1, in falling order of size."""
     counts, shards = np.array(runs, np.int64).reshape(-1, 2).T
-    plan = spark.sparkContext.broadcast((np.cumsum(counts), shards.astype(np.int32)))
+    plan = broadcast_model(spark, (np.cumsum(counts), shards.astype(np.int32)))
 
     @F.arrow_udf("int")
     def look_up(ranks: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.expressions import ColumnOrName, as_column, literal
 from tabwright.llm.batches import readable_text
-from tabwright.runtime import collect_bounded
+from tabwright.runtime import broadcast_model, collect_bounded
 from tabwright.sources.storage import Workspace, checkpoint_as_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -176,7 +176,7 @@ class RuleIndex:
 
 def _best_mined_rule(rules: DataFrame, url: ColumnOrName) -> Column:
     rows = collect_bounded(rules.select(*MinedRule._fields), MAX_RULES, "URL rules; raise min_support")
-    index = rules.sparkSession.sparkContext.broadcast(RuleIndex(map(MinedRule._make, rows)))
+    index = broadcast_model(rules.sparkSession, RuleIndex(map(MinedRule._make, rows)))
 
     @F.arrow_udf("name string, verdict string")
     def match(token_lists: pa.Array) -> pa.Array:
