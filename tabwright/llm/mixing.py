@@ -107,14 +107,15 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
 
 
 def _finish_times(documents: DataFrame, sources: DataFrame, max_repeats: int, seed: int, work: Workspace) -> DataFrame:
-    """Queue each source for as many epochs as it takes to pass its target."""
+    """Queue each source, over as many epochs as that takes, up to the document that reaches its target."""
     waiting = left_join(documents.where("size > 0"), sources, "queue", row_key="id").where("target > 0")
     last_epoch = F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(max_repeats - 1)).cast("int")
     epochs = F.explode(F.sequence(F.lit(0), last_epoch)).alias("epoch")
     queued = work.store(waiting.select("id", "queue", "size", "target", epochs))
     lot = F.xxhash64(F.lit(seed), "epoch", "id")
     timed = running(queued, ["epoch", lot, "id"], by="queue", sums={"queued": "size"})
-    return work.store(timed.selectExpr("id", "queue", "size", "epoch", "queued / target AS finish"))
+    needed = timed.where("queued - size < target")
+    return work.store(needed.selectExpr("id", "queue", "size", "epoch", "queued / target AS finish"))
 
 
 def plan_mix(
@@ -131,7 +132,8 @@ def plan_mix(
 
     ``weights`` maps sources to weights (others get 0), or is a sequence that is dealt to the sources in name order,
     over and over. A target is a source's share of the budget, but at most ``max_repeats`` times its size, and no
-    document is served more often than that. ``size`` defaults to the ``word_count`` of column ``text``.
+    document is served more often than that. Every source ends within one of its documents of its target. ``size``
+    defaults to the ``word_count`` of column ``text``.
 
     Null is a source of its own and comes last by name. Documents of size 0 or null are never served, and long ones
     are never cut. Rows that agree in id and source, nulls included, are one document of their summed size. Equal

@@ -44,8 +44,9 @@ def test_the_schedule_is_that_of_a_fair_queue_served_one_by_one(spark):
     epochs = docs.where("n > 0").withColumn("epoch", F.explode(F.lit([0, 1, 2])))
     queued, timed = Counter(), []
     for key, source, size, epoch in rows(epochs.orderBy("epoch", F.xxhash64(F.lit(0), "epoch", "doc_id"))):
-        queued[source] += size
-        timed.append((queued[source] / targets[source], source is None, source, epoch, key, size))
+        if queued[source] < targets[source]:
+            queued[source] += size
+            timed.append((queued[source] / targets[source], source is None, source, epoch, key, size))
     spent, expected = 0, []
     for finish, _, source, epoch, key, size in sorted(timed):
         if (spent := spent + size) <= sum(sizes.values()):
@@ -75,4 +76,5 @@ def test_sample_documents_come_near_their_targets(spark, medium_dir):
     targets = reshared_targets(sizes)
     assert all(row.source_size == sizes[row.source] for row in found)
     assert all(row.target == pytest.approx(targets[row.source]) for row in found)
-    assert dict(taken) == pytest.approx(targets, abs=max(row.size for row in found))
+    for source, target in targets.items():
+        assert abs(taken[source] - target) < max(row.size for row in found if row.source == source)
