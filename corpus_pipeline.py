@@ -1,7 +1,8 @@
 """From raw documents to training tokens: language filter, near-duplicate removal, source mix and BPE.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
-return the columns of ``documents``.
+return the columns that they were given, whatever else those are called. Texts of any length are read whole, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,15 +15,13 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.batches import readable_text
 from tabwright.llm.bpe import Vocabulary, decode_tokens, encode_texts
-from tabwright.llm.jobs import COLUMNS, SOURCE_WEIGHTS, load_corpus_table
+from tabwright.llm.jobs import SOURCE_WEIGHTS, load_corpus_table
 from tabwright.llm.language import keep_identified, learn_languages
 from tabwright.llm.mixing import plan_mix
 from tabwright.llm.near_duplicates import drop_near_duplicates
 from tabwright.session import build_session
 from tabwright.sources.storage import OutputFolder
 
-DOCUMENT_COLUMNS = COLUMNS["documents"]
-
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is recognisably in one of the languages that the corpus is labelled with.
@@ -30,7 +29,6 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts that are null, have no letter or favour no language go, and without any label nothing is recognised. A
     document's own label, null or wrong, does not decide its fate and is not changed. Repeated rows all stay or go.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_identified(docs, learn_languages(docs))
 
 
@@ -39,7 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words form one group, a repeated row stays once, and rows without an id all stay.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document appears as often as the mix serves it: up to three times, and never if it has no words. Null is a
     source of its own, and repeated rows are served together.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    return plan_mix(docs, SOURCE_WEIGHTS).apply(docs).orderBy("position").select(*DOCUMENT_COLUMNS)
+    return plan_mix(docs, SOURCE_WEIGHTS).in_order(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +55,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens. Repeated rows are encoded each time.
     """
     vocabulary = Vocabulary.load()
-    decoded = decode_tokens(encode_texts(docs.select(*DOCUMENT_COLUMNS), vocabulary), vocabulary)
+    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
     round_trip = (F.col("decoded") == readable_text("text").cast("binary")).alias("round_trip")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", "lang", "source", n_tokens, "token_ids", round_trip)

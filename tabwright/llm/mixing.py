@@ -67,13 +67,19 @@ class Mix:
         doc_id = F.col("id").alias(self.id_col)
         return described.select(doc_id, "size", "source_size", "target", "taken", F.expr(_SOURCE))
 
-    def apply(self, docs: DataFrame, name: str = "position") -> DataFrame:
-        """The rows of ``docs``, each as often as it is served, with its place in the mix in column ``name``."""
+    def _served_rows(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(as_column(self.id_col).alias("doc"), _queue(self.source_col), F.struct("*").alias("row"))
         servings = self._served.selectExpr("id", "queue AS served_queue", "position")
-        mixed = rows.join(servings, F.expr("doc <=> id AND queue = served_queue"))
+        return rows.join(servings, F.expr("doc <=> id AND queue = served_queue")).select("row", "position")
+
+    def apply(self, docs: DataFrame, name: str = "position") -> DataFrame:
+        """The rows of ``docs``, each as often as it is served, with its place in the mix in column ``name``."""
         kept = [F.col("row")[column].alias(column) for column in docs.drop(name).columns]
-        return mixed.select(*kept, F.col("position").alias(name))
+        return self._served_rows(docs).select(*kept, F.col("position").alias(name))
+
+    def in_order(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs``, unchanged, as often as they are served and range-sorted into that order."""
+        return self._served_rows(docs).orderBy("position").select("row.*")
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:

@@ -5,11 +5,12 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from tabwright.llm.jobs import COLUMNS
 from tabwright.runtime import small_table
 from tests.llm.support import mutated, prose
 
 LETTERS = {"aa": "abcdefg", "bb": "tuvwxyz"}
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, position string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -19,21 +20,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean += [(60, prose(60, 120, LETTERS["aa"]), None, "s"), (None, prose(61, 120, LETTERS["aa"]), "aa", "s")]
     copies = [clean[0], (70, clean[1][1], "bb", "t"), (71, mutated(clean[2][1], 0, 1), "aa", "t")]
     rejected = [(80, None, "aa", "s"), (81, "", None, None), (82, "12 34", "bb", "t"), (83, "漢字 " * 300_000, None, "t")]
-    table = [(*row, None, "x", "y") for row in clean + copies + rejected]
+    table = [(*row, None) for row in clean + copies + rejected]
     small_table(spark, table, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
 
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
     stages = [pq.read_table(tmp_path / "run" / name) for name, _ in corpus_pipeline.STAGES]
-    assert all(stage.column_names == list(corpus_pipeline.DOCUMENT_COLUMNS) for stage in stages[:-1])
+    assert all(stage.column_names == list(COLUMNS["documents"]) for stage in stages[:-1])
     identified, distinct, mixed = (Counter(tuple(row.values())[:4] for row in kept.to_pylist()) for kept in stages[:-1])
     assert identified == Counter(clean + copies)
     assert distinct == Counter(clean)
     assert set(mixed) <= set(distinct)
     assert max(mixed.values()) == 2
-    assert Counter(source for *_, source in mixed.elements()) == {"s": 40, "t": 15, None: 7}
+    assert Counter(source for *_, source in mixed.elements()) == {"s": 39, "t": 16, None: 7}
     tokens = result.collect()
     assert Counter(row.doc_id for row in tokens) == Counter(doc_id for doc_id, *_ in mixed.elements())
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 120 for row in tokens)
 
     resumed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
     assert sorted(resumed.inputFiles()) == sorted(result.inputFiles())
+
+
+def test_stages_pass_on_columns_whose_names_they_use_themselves(spark):
+    extras = ["id", "row", "queue", "size", "score", "lang_pred", "kept", "position", "token_ids", "decoded"]
+    row = (1, prose(0, 20), "aa", None, None, *extras)
+    docs = small_table(spark, [row], ", ".join([SCHEMA, *map("{} string".format, extras)]))
+    *filters, (_, tokenize) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        assert stage(spark, docs, "").toArrow().to_pylist() == [dict(zip(docs.columns, row))]
+    assert tokenize(spark, docs, "").first().round_trip
