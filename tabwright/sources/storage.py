@@ -24,10 +24,6 @@ COMMIT_MARKER = "_SUCCESS"
 OUTPUT_SETTING = "spark.tabwright.output.dir"
 
 
-def _is_single_process(spark: SparkSession) -> bool:
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -36,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not _is_single_process(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tabwright-")
     if context.getCheckpointDir() is None:
@@ -54,7 +50,7 @@ def output_root(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         if not re.fullmatch(r"file:.*/spark-warehouse/?", warehouse):
             root = posixpath.join(warehouse, "tabwright-outputs")
-        elif _is_single_process(spark):
+        elif re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             root = tempfile.mkdtemp(prefix="tabwright-outputs-")
         else:
             root = posixpath.join(shared_folder(spark), "outputs")
