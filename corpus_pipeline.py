@@ -13,8 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import readable_text
-from tabwright.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from tabwright.llm.bpe import Vocabulary, encode_texts
 from tabwright.llm.jobs import SOURCE_WEIGHTS, load_corpus_table
 from tabwright.llm.language import keep_identified, learn_languages
 from tabwright.llm.mixing import plan_mix
@@ -50,15 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into its ``token_ids``, and say in ``round_trip`` whether they decode to its text.
+    """Turn each row into its ``token_ids``, and decode them again to make sure that nothing was lost.
 
     A null or empty text has no tokens. Repeated rows are encoded each time.
     """
-    vocabulary = Vocabulary.load()
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
-    round_trip = (F.col("decoded") == readable_text("text").cast("binary")).alias("round_trip")
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return decoded.select("doc_id", "lang", "source", n_tokens, "token_ids", round_trip)
+    encoded = encode_texts(docs, Vocabulary.load(), verify=True)
+    return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.expressions import ColumnOrName, as_column
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:

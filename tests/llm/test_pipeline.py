@@ -5,9 +5,11 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from tabwright.llm.bpe import Vocabulary, decode_tokens
 from tabwright.llm.jobs import COLUMNS
 from tabwright.runtime import small_table
 from tests.llm.support import mutated, prose
+from tests.support import rows
 
 LETTERS = {"aa": "abcdefg", "bb": "tuvwxyz"}
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,9 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(mixed) <= set(distinct)
     assert max(mixed.values()) == 2
     assert Counter(source for *_, source in mixed.elements()) == {"s": 39, "t": 16, None: 7}
-    tokens = result.collect()
-    assert Counter(row.doc_id for row in tokens) == Counter(doc_id for doc_id, *_ in mixed.elements())
-    assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 120 for row in tokens)
+    decoded = decode_tokens(result.where("n_tokens = size(token_ids)"), Vocabulary.load())
+    assert Counter(rows(decoded.selectExpr("doc_id", "string(decoded)", "lang", "source"))) == mixed
 
     resumed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
     assert sorted(resumed.inputFiles()) == sorted(result.inputFiles())
@@ -47,4 +48,4 @@ def test_stages_pass_on_columns_whose_names_they_use_themselves(spark):
     *filters, (_, tokenize) = corpus_pipeline.STAGES
     for _, stage in filters:
         assert stage(spark, docs, "").toArrow().to_pylist() == [dict(zip(docs.columns, row))]
-    assert tokenize(spark, docs, "").first().round_trip
+    assert tokenize(spark, docs, "").first().n_tokens >= 20
