@@ -21,6 +21,10 @@ TURN_END = "<|im_end|>\n"
 # After one of these events, nothing that the message held before counts.
 _RESETS = ("create", "edit", "regenerate", "delete")
 
+# A conversation, or a slice of a hot one. The log is partitioned by their hash alone: without hot conversations
+# the slice is a constant, which Spark drops from groupings but not from a partitioning, and so would shuffle again.
+_UNIT = ("unit_hash", "conv_id", "slice")
+
 
 def escape(text: ColumnOrName) -> Column:
     """Defuse every ``<|...|>`` control string by adding a backslash between ``<`` and ``|``.
@@ -40,14 +44,15 @@ def _fold(events: DataFrame) -> DataFrame:
     """The final messages, partitioned by conversation and, within a hot one, by ``slice`` of its messages."""
     known = events.where(F.col("kind").isin(*_RESETS, "delta"))
     log = known.select("conv_id", "message", "seq", "kind", "role", "text")
-    log = with_slice(log, "message", by="conv_id").repartition("conv_id", "slice")
+    log = with_slice(log, "message", by="conv_id")
+    log = log.withColumn("unit_hash", F.xxhash64("conv_id", "slice")).repartition("unit_hash")
     order = ["seq", F.col("kind") == "delta", "kind", "role", "text"]
-    history = Window.partitionBy("conv_id", "slice", "message").orderBy(*order)
+    history = Window.partitionBy(*_UNIT, "message").orderBy(*order)
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = log.withColumns({"step": F.row_number().over(history), "first_copy": F.rank().over(history)})
     last_reset = F.max(F.when(F.col("kind").isin(*_RESETS), F.col("step")).otherwise(0)).over(whole)
     marked = numbered.where("step = first_copy").withColumn("live", F.col("step") >= last_reset)
-    messages = marked.groupBy("conv_id", "slice", "message").agg(
+    messages = marked.groupBy(*_UNIT, "message").agg(
         F.expr("coalesce(max_by(role, IF(role IS NULL, NULL, step)), '') AS role"),
         F.expr("array_join(sort_array(collect_list(IF(live, struct(step, text), NULL))).text, '') AS text"),
         F.expr("bool_or(live AND kind = 'delete') AS deleted"),
@@ -70,7 +75,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     with deltas last, then by kind, role and text. A null ``conv_id``, ``message`` or ``seq`` is a value like
     any other and sorts first. Other columns are ignored, and an empty log gives no rows.
     """
-    return _fold(events).drop("slice")
+    return _fold(events).drop("unit_hash", "slice")
 
 
 def format_conversations(
@@ -88,7 +93,7 @@ def format_conversations(
     """
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     turns = _fold(events).withColumns({"header": header, "text": escape("text")})
-    in_order = Window.partitionBy("conv_id", "slice").orderBy("message")
+    in_order = Window.partitionBy(*_UNIT).orderBy("message")
     count = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     turns = turns.withColumns(
         {
@@ -97,18 +102,18 @@ def format_conversations(
             "length": F.length("text"),
         }
     )
-    so_far = Window.partitionBy("conv_id", "slice", "row").orderBy("message").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_UNIT, "row").orderBy("message").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.length("header") + F.col("length") + len(TURN_END)).over(so_far)
     turns = turns.withColumn("start", (end - len(TURN_END) - F.col("length")).cast("int"))
     rendered = F.struct("start", F.concat("header", "text", F.lit(TURN_END)).alias("turn"))
     span = F.when(F.col("role").isin(*trained_roles), F.struct("start", "length"))
-    rows = turns.groupBy("conv_id", "slice", "row", "complete").agg(
+    rows = turns.groupBy(*_UNIT, "row", "complete").agg(
         F.min("message").alias("first_message"),
         F.count("*").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(rendered))["turn"], "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )
-    return rows.drop("slice", "row")
+    return rows.drop("unit_hash", "slice", "row")
 
 
 def parse_turns(text: ColumnOrName) -> Column:

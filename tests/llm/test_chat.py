@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.chat import escape, fold_events, format_conversations, masked_texts, parse_turns, unescape
 from tabwright.runtime import small_table
+from tabwright.sources.storage import checkpoint_as_table
 from tests.support import evaluate, largest_task_share, rows
 
 EVENTS = "conv_id long, message long, seq long, kind string, role string, text string"
@@ -61,7 +62,7 @@ def test_rendering_cannot_be_forged_and_masks_only_the_assistant(spark):
         ("assistant", "long " * 200_000),
     ]
     log = [(1, place, 0, "create", *turn) for place, turn in enumerate(turns)] + [(2, 0, 0, "create", "assistant", "é")]
-    formatted = format_conversations(small_table(spark, log, EVENTS))
+    formatted = format_conversations(checkpoint_as_table(small_table(spark, log, EVENTS)))
     read_back = formatted.withColumns({"turns": parse_turns("text"), "loss": masked_texts("text", "loss_spans")})
     first, second = read_back.orderBy("conv_id").collect()
     assert (first.n_turns, first.complete, first.turns) == (7, True, turns)
