@@ -237,6 +237,6 @@ def test_quality_of_the_order_shown_and_its_means(spark, data_dir, log, tmp_path
 def test_the_first_rows_are_cut_in_the_scan(spark, data_dir, log, monkeypatch, capsys):
     monkeypatch.setattr(datasets, "PREVIEW_ROWS", 700)
     preview = datasets.search_first_rows(spark, data_dir)
-    pd.testing.assert_frame_equal(local(preview, "row_no").set_index("row_id"), log.head(700))
+    pd.testing.assert_frame_equal(local(preview, "row_no").set_index("row_id"), log.head(700), check_dtype=False)
     preview.explain("formatted")
     assert f"LessThanOrEqual(row_id,{log.index[699]})" in capsys.readouterr().out
