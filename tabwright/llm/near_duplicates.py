@@ -36,8 +36,9 @@ from tabwright.operators.ordering import running
 from tabwright.runtime import list_array, shuffle_partitions
 from tabwright.sources.storage import Workspace, checkpoint_as_table
 
-# What a document takes up in a block besides its text.
-_ROW_BYTES = 512
+# What a document counts for in a block besides its text. It keeps blocks of short texts to about a thousand rows,
+# since the members of one bucket are screened against each other.
+_ROW_BYTES = 4096
 # Beyond this many blocks, counting the shingles of a bucket's members is cheaper than their visits.
 CROWDED_BLOCKS = 16
 _ROUNDING = 1e-12

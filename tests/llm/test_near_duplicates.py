@@ -77,7 +77,7 @@ def test_families_around_the_threshold_match_brute_force_across_many_blocks(spar
     ids = np.random.default_rng(0).permutation(len(all_texts)) * 2**33 - 5
     texts = dict(zip(ids.tolist(), all_texts))
     docs = small_table(spark, texts.items(), "doc_id long, text string")
-    found = near_duplicate_classes(docs, settings=MinHashSettings(block_bytes=12_000))
+    found = near_duplicate_classes(docs, settings=MinHashSettings(block_bytes=40_000))
     assert sorted(rows(found)) == brute_force_classes(texts)
 
 
@@ -86,7 +86,7 @@ def test_texts_that_only_share_a_long_passage_never_visit_each_other(spark, monk
     passage = prose(0, 170)
     texts = [(key, f"{passage} own{key} {prose(key + 1, 29)}") for key in range(600)]
     docs = small_table(spark, texts, "id long, t string")
-    found = near_duplicate_classes(docs, "id", "t", MinHashSettings(block_bytes=20_000))
+    found = near_duplicate_classes(docs, "id", "t", MinHashSettings(block_bytes=60_000))
     assert sorted(rows(found)) == [(key, key, True) for key in range(600)]
 
 
