@@ -21,15 +21,19 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.expressions import ColumnOrName, as_column, literal
 from tabwright.llm.batches import readable_text
-from tabwright.runtime import broadcast_model, collect_bounded
+from tabwright.runtime import broadcast_model, collect_bounded, small_table
 from tabwright.sources.storage import Workspace, checkpoint_as_table
 
 ALLOW, BLOCK = "allow", "block"
 
-# Rules are sent to every executor. With the default limits an example proposes fewer than 300 combinations, so
-# fewer than 300 / min_support are frequent, whatever the number of URLs.
+# Rules are sent to every executor, so their number is checked. It depends on the support and on the length of the
+# URLs, not on how many there are.
 MAX_RULES = 1_000_000
 
+# FP-growth lists frequent subsets of any length, and would never finish on a long URL that is often repeated.
+# Examples with more frequent tokens than this extend the rules a token at a time instead, to the same result.
+FP_GROWTH_TOKENS = 12
+
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
@@ -70,44 +74,81 @@ class SiteRule:
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
 
-def _telling_tokens(examples: DataFrame, min_support: float) -> list[str]:
-    """The frequent tokens, those first whose share of blocked URLs departs most from the overall one."""
-    blocked = F.avg((F.col("verdict") == BLOCK).cast("int")).alias("blocked")
-    total, overall = examples.agg(F.count("*"), blocked).first()
-    tokens = examples.select(F.explode("tokens").alias("token"), "verdict")
-    counted = tokens.groupBy("token").agg(F.count("*").alias("n"), blocked)
-    frequent = counted.where(F.col("n") / max(total, 1) >= min_support)
-    found = collect_bounded(frequent, MAX_RULES, "frequent URL tokens; raise min_support")
-    return [row.token for row in sorted(found, key=lambda row: (-abs(row.blocked - overall), row.token))]
+def _frequent_tokens(examples: DataFrame, least: int) -> list[str]:
+    """The tokens that at least so many examples have, sorted."""
+    counted = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    found = collect_bounded(counted.where(F.col("count") >= least), MAX_RULES, "frequent URL tokens; raise min_support")
+    return sorted(row.token for row in found)
 
 
-def _frequent_combinations(examples: DataFrame, min_support: float, longest: int, per_example: int) -> DataFrame:
-    """The sorted ``combination``s of tokens that FP-growth finds together with a verdict often enough."""
-    items = F.array_append(F.slice("tokens", 1, per_example), F.col("verdict"))
-    found = FPGrowth(minSupport=min_support).fit(examples.select(items.alias("items"))).freqItemsets
+def _frequent_combinations(examples: DataFrame, least: int, longest: int) -> DataFrame:
+    """The sorted ``combination``s of tokens that FP-growth finds with one verdict in at least so many examples."""
+    items = examples.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+    found = FPGrowth(minSupport=(least - 0.5) / max(examples.count(), least)).fit(items).freqItemsets
     combination = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
     has_verdict = F.size(combination) < F.size("items")
     return found.where(has_verdict & F.size(combination).between(1, longest)).select(combination.alias("combination"))
 
 
-def _measure(candidates: DataFrame, examples: DataFrame, total: int) -> DataFrame:
-    """The exact support and confidence of each combination for each verdict, over all tokens of all examples."""
-    postings = F.broadcast(candidates.distinct().withColumn("token", F.col("combination")[0]))
+def _matches(candidates: DataFrame, examples: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``combination`` with the ``tokens``, ``verdict`` and ``count`` of every kind of example that has it."""
+    postings = work.store(candidates.distinct().withColumn("token", F.col("combination")[0]))
     kinds = examples.groupBy("tokens", "verdict").count().withColumn("token", F.explode("tokens"))
-    matches = kinds.join(postings, "token").where(F.size(F.array_except("combination", "tokens")) == 0)
-    counts = matches.groupBy(F.col("combination").alias("tokens"), "verdict").agg(F.sum("count").alias("n"))
-    confidence = F.col("n") / F.sum("n").over(Window.partitionBy("tokens"))
-    return counts.select("tokens", "verdict", confidence.alias("confidence"), (F.col("n") / total).alias("support"))
+    has_all = F.forall("combination", lambda token: F.array_contains("tokens", token))
+    return kinds.join(postings, "token").where(has_all)
+
+
+def _measure(candidates: DataFrame, examples: DataFrame, least: int, work: Workspace) -> DataFrame:
+    """The rules with at least so many ``hits``, examples that have their tokens and verdict, and their ``misses``."""
+    matches = _matches(candidates, examples, work)
+    counts = matches.groupBy(F.col("combination").alias("tokens"), "verdict").agg(F.sum("count").alias("hits"))
+    misses = F.sum("hits").over(Window.partitionBy("tokens")) - F.col("hits")
+    return counts.withColumn("misses", misses).where(F.col("hits") >= least)
 
 
-def _without_redundant(rules: DataFrame, longest_rule: int) -> DataFrame:
-    """Drop each rule for which a part of its tokens gives the same verdict at least as confidently."""
+def _better_than_parts(rules: DataFrame, merit: Column, longest_rule: int) -> DataFrame:
+    """Drop each rule for which a part of its tokens gives the same verdict with at least as much ``merit``."""
     choices = [places for size in range(longest_rule) for places in combinations(range(longest_rule), size)]
     tokens = F.col("tokens")
     parts = F.transform(literal(choices, "array<array<int>>"), lambda at: F.transform(at, lambda i: F.get(tokens, i)))
-    shorter = rules.selectExpr("tokens AS part", "verdict", "confidence AS reached")
-    beaten = rules.withColumn("part", F.explode(parts)).join(shorter, ["part", "verdict"])
-    return rules.join(beaten.where("part != tokens AND reached >= confidence"), ["tokens", "verdict"], "left_anti")
+    shorter = rules.select(tokens.alias("part"), "verdict", merit.alias("reached"))
+    compared = rules.withColumn("part", F.explode(parts)).join(shorter, ["part", "verdict"])
+    beaten = compared.where((F.col("part") != tokens) & (F.col("reached") >= merit))
+    return rules.join(beaten, ["tokens", "verdict"], "left_anti")
+
+
+def _extensions(rules: DataFrame, size: int, examples: DataFrame, least: int, work: Workspace) -> DataFrame:
+    """The combinations, in at least so many examples, that add a later token to a rule of ``size`` tokens.
+
+    A token that spares a rule no miss spares none in any longer rule either, so such a rule is not extended. That
+    keeps the tokens of one long, much repeated URL from being combined in every way.
+    """
+    promising = _better_than_parts(rules, -F.col("misses"), size).where(F.size("tokens") == size)
+    matches = _matches(promising.selectExpr("tokens AS combination"), examples, work)
+    later = F.filter("tokens", lambda token: token > F.element_at("combination", -1))
+    longer = matches.withColumn("next", F.explode(later))
+    counted = longer.groupBy("combination", "next", "verdict").agg(F.sum("count").alias("hits"))
+    return counted.where(F.col("hits") >= least).selectExpr("array_append(combination, next) AS combination")
+
+
+def _frequent_rules(examples: DataFrame, least: int, longest_rule: int, work: Workspace) -> DataFrame:
+    """Measured rules, among them every one that has at least so many hits and fewer misses than all its parts.
+
+    Such a rule either has more than ``allowance`` hits in the long examples, or all the rest in the short ones.
+    """
+    tokens = _frequent_tokens(examples, least)
+    examples = work.store(examples.withColumn("tokens", F.array_intersect(literal(tokens, "array<string>"), "tokens")))
+    is_long = F.size("tokens") > FP_GROWTH_TOKENS
+    n_long = examples.where(is_long).count()
+    allowance = min(n_long, least // 2)
+    singles = small_table(examples.sparkSession, [([token],) for token in tokens], "combination array<string>")
+    proposed = _frequent_combinations(examples.where(~is_long), least - allowance, longest_rule).union(singles)
+    rules = work.store(_measure(proposed, examples, least, work))
+    if n_long > allowance:
+        for size in range(1, longest_rule):
+            proposed = _extensions(rules, size, examples.where(is_long), allowance + 1, work)
+            rules = work.store(rules.union(_measure(proposed, examples, least, work)).distinct())
+    return rules
 
 
 def mine_url_rules(
@@ -118,14 +159,11 @@ def mine_url_rules(
     min_examples: int = 10,
     min_confidence: float = 0.75,
     longest_rule: int = 3,
-    tokens_per_example: int = 12,
 ) -> DataFrame:
     """Rules ``(tokens, verdict, confidence, support)``, mined from all URLs labelled ``allow`` or ``block``.
 
     A rule's tokens occur with its verdict in at least ``min_support`` of the examples, and in ``min_examples``
-    of them. FP-growth lists every frequent subset of an example, so one long URL that is often repeated would
-    never finish: an example proposes combinations from its ``tokens_per_example`` most telling frequent tokens.
-    Support and confidence are then counted over all tokens.
+    of them. Every such rule that is confident enough, and more so than its parts, is found, however long the URLs.
 
     Rows with any other or no verdict are ignored, a null URL has no tokens, and repeated rows count each time.
     Without examples there are no rules.
@@ -135,13 +173,12 @@ def mine_url_rules(
     with Workspace(labelled.sparkSession) as work:
         examples = work.store(usable.select(url_tokens(url_col).alias("tokens"), verdict.alias("verdict")))
         total = max(examples.count(), 1)
-        min_support = max(min_support, min_examples / total)
-        telling = literal(_telling_tokens(examples, min_support), "array<string>")
-        examples = work.store(examples.withColumn("tokens", F.array_intersect(telling, "tokens")))
-        candidates = _frequent_combinations(examples, min(min_support, 1.0), longest_rule, tokens_per_example)
-        is_strong = (F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)
-        rules = _measure(candidates, examples, total).where(is_strong)
-        return checkpoint_as_table(_without_redundant(work.store(rules), longest_rule))
+        frequent = _frequent_rules(examples, max(int(min_support * total), min_examples, 1), longest_rule, work)
+        rules = frequent.selectExpr(
+            "tokens", "verdict", "hits / (hits + misses) AS confidence", f"hits / {total} AS support"
+        )
+        strong = rules.where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
+        return checkpoint_as_table(_better_than_parts(strong, F.col("confidence"), longest_rule))
 
 
 class MinedRule(NamedTuple):
