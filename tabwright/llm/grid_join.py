@@ -4,6 +4,8 @@ Unit vectors with a cosine of at least t are at most epsilon = sqrt(2 - 2t) apar
 orthogonal projection. They are sorted by their cells in a grid of that width on the leading principal axes.
 Two intervals of this sequence are joined by dividing them recursively, and dropped as soon as their bounding
 boxes are more than epsilon apart. Spark descends as far as blocks of rows, and tasks go on inside the blocks.
+Blocks that provably lie within epsilon of each other, as those of a large group of near copies do, are linked as
+wholes, and their vectors never meet.
 
 The join is exact. How much it skips depends on the data: it is near linear if the leading axes spread the
 vectors over many cells, and tends to a blocked comparison of the whole group if they are isotropic noise.
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -182,6 +184,37 @@ def _join_hosts(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator
             yield _join_blocks(host, guest, threshold)
 
 
+def _enclose(rows: pa.Table) -> pa.Table:
+    """A ball around the unit vectors of a block, with their smallest id and their number."""
+    units = _unit_rows(rows["vector"])
+    centre = units.mean(axis=0, keepdims=True)
+    ball = {"centre": list_array(centre), "radius": [np.linalg.norm(units - centre, axis=1).max()]}
+    members = {"root": [pc.min(rows["id"]).as_py()], "copies": [pc.sum(rows["copies"]).as_py()]}
+    return pa.table({"scope": rows["scope"][:1], "guest": rows["guest"][:1]} | ball | members)
+
+
+def _fused_blocks(sequence: DataFrame, pairs: DataFrame, threshold: float, work: Workspace) -> DataFrame:
+    """The ``pairs`` of different blocks in which every vector of one is linked with every vector of the other."""
+    schema = "scope string, guest long, centre array<double>, radius double, root long, copies long"
+    balls = work.store(sequence.groupBy("scope", "guest").applyInArrow(_enclose, schema))
+    for side in ("host", "guest"):
+        named = balls.toDF("scope", side, *[f"{side}_{name}" for name in balls.columns[2:]])
+        pairs = pairs.join(named, ["scope", side])
+    squares = "zip_with(host_centre, guest_centre, (a, b) -> pow(a - b, 2))"
+    farthest = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) + host_radius + guest_radius")
+    fused = pairs.where("host < guest").where(farthest <= _epsilon(threshold) - 2 * _SLACK)
+    return work.store(fused.drop("host_centre", "guest_centre"))
+
+
+def _links_of_fused(sequence: DataFrame, fused: DataFrame) -> DataFrame:
+    """Each vector's links into the blocks that its own is fused with, and one edge between each two of those."""
+    hosts = fused.selectExpr("scope", "host AS guest", "host_root AS root", "guest_copies AS links")
+    sides = hosts.union(fused.select("scope", "guest", "guest_root", "host_copies"))
+    per_block = sides.groupBy("scope", "guest", "root").agg(F.sum("links").alias("links"))
+    members = sequence.join(per_block, ["scope", "guest"]).select("id", "root", "links")
+    return members.union(fused.selectExpr("guest_root", "host_root", "0L"))
+
+
 def _grid_join(points: DataFrame, dims: int, threshold: float, block_rows: int, work: Workspace) -> DataFrame:
     """Rows ``(id, root, links)`` that add up to each point's links and connect the linked points."""
     epsilon = _epsilon(threshold)
@@ -189,11 +222,19 @@ def _grid_join(points: DataFrame, dims: int, threshold: float, block_rows: int,
     ranked = with_rank(points, [cells, "id"], by="scope").withColumn("guest", F.expr(f"(rank - 1) DIV {block_rows}"))
     sequence = work.store(ranked)
     corners = sequence.selectExpr("scope", "guest AS node", "coordinates AS low", "coordinates AS high")
-    pairs = work.store(close_blocks(work.store(_boxes(corners, 1, dims)), dims, epsilon))
+    boxes = work.store(_boxes(corners, 1, dims))
+    pairs, found = work.store(close_blocks(boxes, dims, epsilon)), []
+    narrow = boxes.where(F.expr("array_max(zip_with(high, low, (a, b) -> a - b))") <= epsilon)
+    if narrow.count() > 1:
+        crowded = sequence.join(narrow.selectExpr("scope", "node AS guest"), ["scope", "guest"])
+        fused = _fused_blocks(crowded, pairs, threshold, work)
+        found.append(_links_of_fused(sequence, fused))
+        pairs = work.store(pairs.join(fused, pairs.columns, "left_anti"))
     tasks = shuffle_partitions(points.sparkSession)
     seated = sequence.join(pairs, ["scope", "guest"]).repartition(tasks, "scope", "host")
     ordered = seated.sortWithinPartitions("scope", "host", "rank")
-    return work.store(ordered.mapInArrow(partial(_join_hosts, threshold), "id long, root long, links long"))
+    found.append(ordered.mapInArrow(partial(_join_hosts, threshold), "id long, root long, links long"))
+    return work.store(reduce(DataFrame.union, found))
 
 
 def _keyed(vectors: DataFrame, id_col: str, vector_col: str, within: str | None) -> DataFrame:

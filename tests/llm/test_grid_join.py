@@ -4,18 +4,15 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pytest
 
+from tabwright.llm import grid_join
 from tabwright.llm.grid_join import close_blocks, embedding_classes
 from tabwright.runtime import small_table
 from tests.llm.support import smallest_reachable
 from tests.support import rows
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_links_and_components_match_brute_force(spark):
-    random = np.random.default_rng(0)
-    scattered = random.normal(size=(1200, 6))
-    dense_cluster = scattered[0] + 0.15 * random.normal(size=(600, 6))
-    matrix = np.concatenate([scattered, dense_cluster, np.tile(scattered[0], (900, 1))]).astype(np.float32)
+def assert_matches_brute_force(spark, matrix, block_rows):
+    random, matrix = np.random.default_rng(1), matrix.astype(np.float32)
     ids, labels = random.permutation(len(matrix)) * 2**33, (random.random(len(matrix)) < 0.2).astype(int)
     table = zip(ids.tolist(), matrix.tolist(), labels.tolist())
     vectors = small_table(spark, table, "vec_id long, embedding array<float>, label int")
@@ -24,7 +21,32 @@ def test_links_and_components_match_brute_force(spark):
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     roots = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
     expected = [(key, links, roots[key], key == roots[key]) for key, links in zip(ids.tolist(), linked.sum(axis=1))]
-    assert sorted(rows(embedding_classes(vectors, within="label", grid_dims=3, block_rows=300))) == sorted(expected)
+    found = embedding_classes(vectors, within="label", grid_dims=3, block_rows=block_rows)
+    assert sorted(rows(found)) == sorted(expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_links_and_components_match_brute_force(spark):
+    random = np.random.default_rng(0)
+    scattered = random.normal(size=(1200, 6))
+    dense_cluster = scattered[0] + 0.15 * random.normal(size=(600, 6))
+    assert_matches_brute_force(spark, np.concatenate([scattered, dense_cluster, np.tile(scattered[0], (900, 1))]), 300)
+
+
+def test_blocks_of_near_copies_are_linked_as_wholes(spark, monkeypatch):
+    def counting(sequence, fused):
+        fused_pairs.append(fused.count())
+        return links_of_fused(sequence, fused)
+
+    fused_pairs, links_of_fused = [], grid_join._links_of_fused
+    monkeypatch.setattr(grid_join, "_links_of_fused", counting)
+    random = np.random.default_rng(0)
+    # The second group lies right at the threshold from the first, and the third well inside it from the second.
+    angles = np.repeat([0, np.arccos(0.98), 0.3], [500, 150, 150])
+    groups = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((len(angles), 4))])
+    near_copies = groups + 0.002 * random.normal(size=groups.shape)
+    assert_matches_brute_force(spark, np.concatenate([random.normal(size=(200, 6)), near_copies, near_copies[::7]]), 25)
+    assert fused_pairs[0] > 50
 
 
 def test_the_descent_keeps_exactly_the_blocks_that_are_close(spark):
