@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabwright.models import forest
 from tabwright.models.forest import extra_trees, random_forest
 from tabwright.models.trees import growth
-from tabwright.models.trees.splits import GrowthRule, grow_branch
+from tabwright.models.trees.splits import GrowthRule, add_rows, empty_histogram, grow_branch, paired
 from tabwright.models.trees.tree import feature_importance
 from tabwright.runtime import TooLargeError, small_table
 from tests.support import local, rows
@@ -41,6 +41,21 @@ def exhaustive_leaf_totals(bins, stats, rule, depth=0):
     return totals
 
 
+@pytest.mark.parametrize("n_stats", [2, 3, 4])
+def test_paired_statistics_add_up_in_place_over_several_blocks(n_stats):
+    random = np.random.default_rng(0)
+    widths, n_rows = np.array([8, 2, 5]), 20_000
+    bins, node = random.integers(0, widths[:, None], (3, n_rows)), random.integers(0, 2, n_rows)
+    bins[2, random.random(n_rows) < 0.9] = 3
+    stats, grid = random.integers(-9, 9, (n_stats, n_rows)), empty_histogram((n_stats + 1) // 2, 2, widths)
+    for block in np.split(np.arange(n_rows), [1, 40]):
+        add_rows(grid, widths, bins[:, block], node[block], paired(stats[:, block]))
+    in_cell = [column == value for column, width in zip(bins, widths) for value in range(width)]
+    for slot, cell in np.ndindex(2, 15):
+        expected = stats[:, (node == slot) & in_cell[cell]].sum(axis=1)
+        assert grid[:, slot, cell].copy().view(float)[-n_stats:].tolist() == expected.tolist()
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_histogram_splits_equal_an_exhaustive_search(seed):
     random = np.random.default_rng(seed)
