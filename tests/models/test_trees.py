@@ -7,7 +7,7 @@ from tabwright.models import forest
 from tabwright.models.forest import extra_trees, random_forest
 from tabwright.models.trees import growth
 from tabwright.models.trees.splits import GrowthRule, add_rows, empty_histogram, grow_branch, paired
-from tabwright.models.trees.tree import feature_importance
+from tabwright.models.trees.tree import LEAF, Tree, feature_importance
 from tabwright.runtime import TooLargeError, small_table
 from tests.support import local, rows
 
@@ -118,6 +118,21 @@ def test_rows_stay_where_they_are_once_histograms_are_smaller(spark, monkeypatch
     assert tree.depths().tolist() == [0, 1, 1, 2, 2, 2, 2]
 
 
+@pytest.mark.parametrize("data_type", [np.uint8, np.float32])
+def test_rows_that_have_reached_their_leaf_are_not_carried_down_a_deep_tree(data_type):
+    class Counted(np.ndarray):
+        def take(self, places, **options):
+            looked_up.append(len(places))
+            return np.asarray(self).take(places, **options)
+
+    node, looked_up = np.arange(81), []
+    chain = Tree(np.where((node % 2 == 0) & (node < 80), 0, LEAF), node / 2, node + 1, node * 0.0, node[:, None])
+    values = np.append(np.zeros(5000, int), np.arange(256))
+    reached = chain.leaves(values.astype(data_type)[None].view(Counted))
+    assert reached.tolist() == np.minimum(2 * values + 1, 80).tolist()
+    assert sum(looked_up) < 8 * len(values)
+
+
 def test_one_class_gives_single_leaves(spark, examples):
     model = random_forest(FEATURES, "y", trees=2).fit(examples.where("y = 0"))
     assert set(rows(examples.select(model.prediction(), model.probability(0), model.probability(1)))) == {(0, 1, 0)}
