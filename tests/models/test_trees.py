@@ -133,6 +133,24 @@ def test_rows_that_have_reached_their_leaf_are_not_carried_down_a_deep_tree(data
     assert sum(looked_up) < 8 * len(values)
 
 
+def test_a_wide_branch_draws_the_features_of_each_level_once_and_keeps_to_them(monkeypatch):
+    def counted(rule, depth):
+        drawn.append(depth)
+        return candidates(rule, depth)
+
+    drawn, candidates, random = [], GrowthRule.candidates, np.random.default_rng(0)
+    monkeypatch.setattr(GrowthRule, "candidates", counted)
+    bins = random.integers(0, 16, (6, 6000)).astype(np.uint8)
+    stats = np.array([bins.sum(axis=0) - 45.0, np.ones(6000)])
+    rule = GrowthRule(tuple(range(6)), 0, max_depth=11, level_feature_share=0.5, min_child_weight=1, min_gain=0.1)
+    tree = grow_branch(bins, stats, 16, rule, 0, 0)
+    assert sorted(drawn) == list(range(11))
+    for depth in drawn:
+        assert set(tree.feature[tree.depths() == depth]) <= {LEAF, *candidates(rule, depth)}
+    reached = tree.leaves(bins)
+    assert tree.values[reached, 0].tolist() == np.bincount(reached, stats[0])[reached].tolist()
+
+
 def test_one_class_gives_single_leaves(spark, examples):
     model = random_forest(FEATURES, "y", trees=2).fit(examples.where("y = 0"))
     assert set(rows(examples.select(model.prediction(), model.probability(0), model.probability(1)))) == {(0, 1, 0)}
