@@ -14,6 +14,9 @@ from tabwright.sources.storage import checkpoint_as_table
 
 _SALT = "_salt"
 
+# Row numbers that differ only in this many bits are shuffled together.
+_RUN_BITS = 5
+
 
 def _planned_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -92,6 +95,22 @@ def anti_join(df: DataFrame, keys: DataFrame, on: Names, row_key: Names | None =
     return _filtering_join(df, keys, as_list(on), "left_anti", row_key)
 
 
-def align_columns(df: DataFrame, others: Sequence[DataFrame], key: Names) -> DataFrame:
-    """Put tables that share a unique ``key`` side by side, keeping the rows of the first."""
-    return reduce(lambda left, right: left.join(right, as_list(key), "left"), others, df)
+def _join_in_runs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    other = right.withColumnsRenamed({key: "_other_key", "_run": "_other_run"})
+    # An equality would make the key a join key, and Spark would scatter the rows by it.
+    same_row = F.expr(f"_run = _other_run AND {quoted(key)} >= _other_key AND {quoted(key)} <= _other_key")
+    return left.join(other, same_row, "left").drop("_other_key", "_other_run")
+
+
+def align_columns(df: DataFrame, others: Sequence[DataFrame], key: Names, in_runs: bool = False) -> DataFrame:
+    """Put tables that share a unique ``key`` side by side, keeping the rows of the first.
+
+    With ``in_runs`` the key is one whole number, and rows with neighbouring numbers stay together. Where those are
+    alike, as in a log, they compress far better in the shuffle and in the files that they are written to.
+    """
+    if not in_runs:
+        return reduce(lambda left, right: left.join(right, as_list(key), "left"), others, df)
+    [number] = as_list(key)
+    tables = [table.withColumn("_run", F.shiftright(quoted(number), _RUN_BITS)) for table in (df, *others)]
+    joined = reduce(partial(_join_in_runs, key=number), tables).drop("_run")
+    return joined.selectExpr(*map(quoted, dict.fromkeys([number, *joined.columns])))

@@ -46,12 +46,15 @@ def group_mean_features(
 
 
 def _argsort_in_arrays(df: DataFrame, group: str, col: str, order_by: str, name: str) -> DataFrame:
-    members = F.sort_array(F.collect_list(F.struct(as_column(order_by).alias("_first"), "*")))
+    fields = list(dict.fromkeys([order_by, col, *(field for field in df.columns if field != group)]))
+    members = F.sort_array(F.collect_list(F.struct(*[as_column(field).alias(field) for field in fields])))
     groups = df.groupBy(as_column(group)).agg(members.alias("_rows"))
     keyed = F.transform("_rows", lambda row, place: F.struct(row[col].isNull(), row[col], place.alias("_place")))
-    paired = groups.select("_rows", F.sort_array(keyed)["_place"].alias("_sources"))
-    rows = paired.select(F.inline(F.arrays_zip("_rows", "_sources")))
-    return rows.select("_rows.*", F.col("_sources").cast("long").alias(name)).drop("_first")
+    paired = groups.select(as_column(group), "_rows", F.sort_array(keyed)["_place"].alias("_sources"))
+    rows = paired.select(as_column(group), F.inline(F.arrays_zip("_rows", "_sources")))
+    # The group's own column is passed on, so that a join on it need not shuffle the rows again.
+    unpacked = [F.col("_rows")[field].alias(field) for field in fields if field != group]
+    return rows.select(as_column(group), *unpacked, F.col("_sources").cast("long").alias(name))
 
 
 def _argsort_in_slices(df: DataFrame, group: str, col: str, order_by: str, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.coding import label_by_rules
 from tabwright.functions.dates import parse_timestamp
+from tabwright.functions.expressions import quoted
 from tabwright.functions.numbers import clip_log10
 from tabwright.models.scorer import Step
 from tabwright.operators.distribution import Distribution
@@ -70,10 +71,19 @@ def click_features(table: DataFrame) -> DataFrame:
     clean = fill_constant(prepare(table.drop("date_time"), _cleaning_steps(table)))
     clean = clean.withColumn("price_usd", clip_log10("price_usd"))
     clean = derive_columns(clean, {"price_diff_from_recent": ("price_usd", "prop_log_historical_price")})
-    # The group features are assembled on their keys alone, so the wide rows are shuffled only once.
-    keys = group_argsort(clean, "srch_id", "price_usd", "row_id", "price_order", keep=MEAN_GROUPS.values())
-    grouped = group_mean_features(keys, MEAN_GROUPS, AVERAGED_COLUMNS, "row_id", values_in=clean)
-    return align_columns(clean, [grouped.select("row_id", "price_order", *GROUP_MEANS)], "row_id")
+    # The group features are assembled on their keys alone, so the wide rows are shuffled only once. A join by hotel
+    # scatters the rows of a search, so it is kept apart from the means that they share, which then compress well.
+    by_hotel = {prefix: key for prefix, key in MEAN_GROUPS.items() if key == "prop_id"}
+    by_search = {prefix: key for prefix, key in MEAN_GROUPS.items() if prefix not in by_hotel}
+    ordered = group_argsort(clean, "srch_id", "price_usd", "row_id", "price_order", keep=by_search.values())
+
+    def means(keys: DataFrame, groups: dict[str, str]) -> DataFrame:
+        return group_mean_features(keys, groups, AVERAGED_COLUMNS, "row_id", values_in=clean).drop(*groups.values())
+
+    hotels = clean.select("row_id", *by_hotel.values())
+    grouped = concurrently(table.sparkSession, partial(means, ordered, by_search), partial(means, hotels, by_hotel))
+    aligned = align_columns(clean, grouped, "row_id", in_runs=True)
+    return aligned.selectExpr(*map(quoted, dict.fromkeys(["row_id", *clean.columns, "price_order", *GROUP_MEANS])))
 
 
 def store_click_features(out: OutputFolder, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -43,3 +43,19 @@ def test_aligning_keeps_the_rows_of_the_first_table(spark):
     first = small_table(spark, [(1, 1), (2, 2)], "k int, a int")
     second = small_table(spark, [(2, 5), (3, 6)], "k int, b int")
     assert_same_rows(align_columns(first, [second], "k"), [(1, 1, None), (2, 2, 5)])
+
+
+def test_aligning_in_runs_gives_the_same_rows_for_odd_keys(spark, as_if_large):
+    keys = [None, -(2**63), -33, -1, 0, 1, 1, 31, 32, 2**63 - 1]
+    first = small_table(spark, enumerate([*keys, 5]), "a int, k bigint")
+    others = [small_table(spark, enumerate([*keys, 6]), f"{name} int, k bigint") for name in "bc"]
+    assert_same_rows(align_columns(first, others, "k", in_runs=True), rows(align_columns(first, others, "k")))
+
+
+def test_aligning_in_runs_keeps_neighbours_in_one_task_and_still_spreads_the_rows(spark, as_if_large):
+    def share(n_rows):
+        first, second = spark.range(n_rows), spark.range(n_rows).selectExpr("id", "-id AS b")
+        return largest_task_share(lambda: align_columns(first, [second], "id", in_runs=True), "b")
+
+    assert share(32) == 1
+    assert share(20_000) < 0.1
