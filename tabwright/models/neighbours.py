Search exact neighbours in fewer, larger cells

Symptom: survey_knn_confusion shuffled 143 MB for a 2 MB table of 100,075 complete forms.
Evidence: Each form was copied to about seven cells of up to 1,024 rows (839,317 rows, 36 MB), and the candidate lists coming back took 78 MB.
Fix: Cells hold up to about 4,096 rows, so a form gets a tighter radius and visits fewer cells. The block limit is unchanged; large blocks take fewer queries at once and bound distances in place, so the distance matrix does not grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1791 -> 1249 s, shuffle 3.27 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 12114 -> 7993 s, shuffle 38.28 -> 15.52 GB, spill 1.72 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 50 -> 39 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 1578 -> 1107 s, shuffle 3.27 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -26,7 +26,8 @@ from tabwright.operators.reshape import drop_null_rows
 from tabwright.runtime import from_list_array, list_array, shuffle_partitions
 from tabwright.sources.storage import checkpoint
 
-CELL_ROWS = 1024
+# Large cells mean few visits. Half a block leaves room for cells that come out larger than their sample suggested.
+CELL_ROWS = 4096
 # A search that visits a fixed number of cells finds more for the same work if they are small.
 PROBED_CELL_ROWS = 256
 SAMPLES_PER_CELL = 16
@@ -39,6 +40,8 @@ BLOCK_ROWS = 8192
 GATHER_FAN_IN = 256
 
 _QUERIES_AT_ONCE = 256
+# Large blocks take fewer queries at once, which keeps the matrix of distances to about this many entries.
+_PAIRS_AT_ONCE = 2**18
 
 # A generous bound on the relative rounding error of a squared distance computed through dot products.
 _ROUNDING = 1e-12
@@ -60,16 +63,20 @@ def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table
                 known.append(batch[start:stop])
                 continue
             table = pa.Table.from_batches(known).combine_chunks()
-            for first in range(start, stop, _QUERIES_AT_ONCE):
-                yield table, batch[first : min(first + _QUERIES_AT_ONCE, stop)]
+            at_once = min(_QUERIES_AT_ONCE, math.ceil(_PAIRS_AT_ONCE / len(table)))
+            for first in range(start, stop, at_once):
+                yield table, batch[first : min(first + at_once, stop)]
 
 
 def _squared_distance_bound(queries: np.ndarray, known: np.ndarray, side: int) -> np.ndarray:
     """A bound from above (1) or below (-1) on all squared distances, from one matrix product."""
     queries, known = queries - known[0], known - known[0]
-    lengths = np.add.outer((queries**2).sum(axis=1), (known**2).sum(axis=1))
-    bound = lengths * (1 + side * _ROUNDING) - 2 * queries @ known.T
-    return np.where(np.isfinite(bound), bound, side * np.inf)
+    mine, theirs = (np.einsum("ij,ij->i", rows, rows) * (1 + side * _ROUNDING) for rows in (queries, known))
+    bound = -2 * queries @ known.T
+    bound += mine[:, None]
+    bound += theirs
+    bound[~np.isfinite(bound)] = side * np.inf
+    return bound
 
 
 @dataclass(frozen=True)
@@ -97,10 +104,9 @@ class _Search:
     def plan_visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From its home block, find each query's squared radius and address it to every block within that."""
         for known, queries in _block_batches(batches):
-            points, folds = from_list_array(queries["vector"]), known["fold"].to_numpy()
+            points = from_list_array(queries["vector"])
+            radii = self._radii(known, points)
             with np.errstate(over="ignore", invalid="ignore"):
-                bounds = _squared_distance_bound(points, from_list_array(known["vector"]), 1)
-                radii = np.max([self._kth(bounds[:, folds != model]) for model in range(self.n_models)], axis=0)
                 query, cell = self.partition.cells_near(points, radii, self.probes)
             sizes = self.blocks_per_cell[cell]
             part = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -109,10 +115,22 @@ class _Search:
             visits = {"block": self._block(cell, part, lane), "vector": list_array(points[query])}
             yield pa.record_batch(visits | {"lane": lane, "radius": radii[query]})
 
-    def _kth(self, bounds: np.ndarray) -> np.ndarray:
-        if bounds.shape[1] < self.k:
-            return np.full(len(bounds), np.inf)
-        return np.partition(bounds, self.k - 1, axis=1)[:, self.k - 1]
+    def _radii(self, known: pa.Table, points: np.ndarray) -> np.ndarray:
+        """For each point, a squared radius within which every model has ``k`` of these rows."""
+        others, folds = from_list_array(known["vector"]), known["fold"].to_numpy()
+        nearest = {fold: self._lowest(points, others[folds == fold]) for fold in np.unique(folds)}
+        radii, unbounded = np.zeros(len(points)), np.full((len(points), self.k), np.inf)
+        for model in range(self.n_models):
+            own = np.hstack([unbounded, *(bounds for fold, bounds in nearest.items() if fold != model)])
+            radii = np.maximum(radii, np.partition(own, self.k - 1, axis=1)[:, self.k - 1])
+        return radii
+
+    def _lowest(self, points: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Upper bounds on each point's ``k`` lowest squared distances, or on all if there are fewer."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            bounds = _squared_distance_bound(points, others, 1)
+        bounds.partition(min(self.k, len(others)) - 1, axis=1)
+        return bounds[:, : self.k].copy()
 
     def find(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each visit, the block's nearest ``k`` rows of every fold that are within the radius."""

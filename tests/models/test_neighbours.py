@@ -6,10 +6,11 @@ from tabwright.models.neighbours import knn_classify, nearest_neighbours
 from tabwright.models.space_partition import SpacePartition
 from tabwright.runtime import small_table
 from tests.brute_force import nearest, neighbour_votes
-from tests.support import assert_same_rows, local, rows
+from tests.support import assert_same_rows, local, rows, shuffle_total
 
 FEATURES = ["a", "b", "c"]
 SCHEMA = "id bigint, a double, b double, c double, y int, fold int"
+WIDE_ROWS = 12_000
 
 
 @pytest.fixture
@@ -58,6 +59,40 @@ def test_too_few_and_incomplete_rows(spark):
     assert sorted(rows(voted)) == [(1, [None, 1]), (2, [None, 1]), (3, None)]
 
 
+def test_repeated_ids_vote_each_time_and_rows_with_nulls_not_at_all(spark, points):
+    x, y, folds = points
+    complete = list(zip(range(len(x)), *x.T.tolist(), y.tolist(), folds.tolist()))
+    complete = sorted(complete + complete[::2] + [(*row[:5], (row[5] + 1) % 3) for row in complete[::5]])
+    no_voters = [(None, 1, 1, 1, 2, 0), (700, 2, 2, 1, None, 1), (701, 3, 3, 0, 2, None)]
+    df = small_table(spark, [*complete, *no_voters, (702, None, 1, 1, 2, 0)], SCHEMA).repartition(4)
+    x, y, folds = (np.array([row[columns] for row in complete]) for columns in (slice(1, 4), 4, 5))
+    queries = np.vstack([x, [row[1:4] for row in no_voters]])
+    votes = np.column_stack([neighbour_votes(queries, x[folds != fold], y[folds != fold], 4) for fold in range(3)])
+    expected = [*zip([row[0] for row in complete + no_voters], votes.tolist()), (702, None)]
+    assert_same_rows(knn_classify(FEATURES, "y", "id", k=4).predict_by_fold(df, 3).select("id", "predictions"), expected)
+
+
+def test_no_rows_and_no_rows_outside_the_only_fold(spark):
+    vote, df = knn_classify(FEATURES, "y", "id"), small_table(spark, [(1, 0, 0, 0, 2, 0), (2, 3, 4, 0, 1, 0)], SCHEMA)
+    assert rows(vote.predict_by_fold(df.limit(0), 2)) == []
+    assert_same_rows(vote.predict(df, train=df.limit(0)).select("id", "prediction"), [(1, None), (2, None)])
+    assert_same_rows(vote.predict_by_fold(df, 1).select("id", "predictions"), [(1, [None]), (2, [None])])
+
+
+@pytest.fixture
+def wide_vote(spark, as_if_large):
+    """Five fold models' votes on rows with twelve features, where the cuts of the partition rule out little."""
+    names, random = [f"x{place}" for place in range(12)], np.random.default_rng(0)
+    x = random.integers(0, 20, size=(WIDE_ROWS, len(names))).tolist()
+    schema = ", ".join(f"{name} int" for name in ("id", "y", "fold", *names))
+    df = small_table(spark, [(row, row % 3, row % 5, *point) for row, point in enumerate(x)], schema)
+    return knn_classify(names, "y", "id").predict_by_fold(df, 5).select("predictions")
+
+
+def test_a_query_is_shuffled_to_few_cells(wide_vote):
+    assert shuffle_total(wide_vote, "shuffleRecordsWritten") < 16 * WIDE_ROWS
+
+
 def test_a_small_radius_reaches_few_cells():
     x = np.random.default_rng(0).random((4096, 2))
     partition = SpacePartition.fit(x, depth=8)

@@ -91,3 +91,18 @@ def largest_task_share(build: Callable[[], DataFrame], column: str) -> float:
         for name, value in before.items():
             conf.set(name, value)
     return tasks.value_counts(normalize=True).max()
+
+
+def shuffle_total(df: DataFrame, metric: str) -> int:
+    """Compute ``df`` and add up a metric, such as ``shuffleRecordsWritten``, over the shuffles of its plan."""
+
+    def total(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return total(plan.plan())
+        own = plan.metrics().apply(metric).value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(total(plan.children().apply(place)) for place in range(plan.children().size()))
+
+    df.collect()
+    return total(df._jdf.queryExecution().executedPlan())
