Merge neighbour candidates in each row's own cell

Symptom: survey_knn_confusion still shuffled 98 MB for 100,075 forms, half of it candidate lists.
Evidence: The gather by feature vector wrote 50 MB. It moved every form's candidates from its own cell too, and up to k rows of each fold whether or not a model could use them.
Fix: Other cells return only rows among some model's nearest k, addressed to the form's own cell. That cell is searched where the lists arrive, so its candidates are never shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1791 -> 1249 s, shuffle 3.27 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 12114 -> 7993 s, shuffle 38.28 -> 15.52 GB, spill 1.72 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 50 -> 39 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 1578 -> 1107 s, shuffle 3.27 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,15 +1,16 @@
 """Nearest neighbours by Euclidean distance, without comparing all pairs.
 
 Known rows are shuffled into the cells of a spatial partition. A query first visits its own cell, which
-gives it a radius that surely holds its neighbours, and then only the cells within that radius. Copies
-of a row are looked up once, and only the copies with the lowest keys can be anyone's neighbours, so a
-feature vector that fills a third of the table costs no more than any other.
+gives it a radius that surely holds its neighbours, and then only the cells within that radius. What it
+finds there is sent back to its own cell, so the neighbours in that cell, usually most, are never shuffled.
+Copies of a row are looked up once, and only the copies with the lowest keys can be anyone's neighbours, so
+a feature vector that fills a third of the table costs no more than any other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -46,8 +47,10 @@ _PAIRS_AT_ONCE = 2**18
 # A generous bound on the relative rounding error of a squared distance computed through dot products.
 _ROUNDING = 1e-12
 
-_VISITS = "block bigint, vector array<double>, lane bigint, radius double"
-_FOUND = "block bigint, vector array<double>, found array<struct<distance:double,id:bigint,label:bigint,fold:bigint>>"
+_CANDIDATES = "array<struct<distance:double,id:bigint,label:bigint,fold:bigint>>"
+_VISITS = "block bigint, home bigint, vector array<double>, radius double"
+_FOUND = f"block bigint, home bigint, vector array<double>, found {_CANDIDATES}"
+_ANSWERS = f"vector array<double>, found_away {_CANDIDATES}, found {_CANDIDATES}"
 
 
 def _block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.RecordBatch]]:
@@ -93,7 +96,7 @@ class _Search:
     blocks_per_cell: np.ndarray
     lanes: int
 
-    def _block(self, cell: np.ndarray, part: np.ndarray, lane: np.ndarray) -> np.ndarray:
+    def _block(self, cell: np.ndarray, part: np.ndarray, lane: np.ndarray | int) -> np.ndarray:
         return ((np.cumsum(self.blocks_per_cell) - self.blocks_per_cell)[cell] + part) * self.lanes + lane
 
     def home_block(self, vector: pa.Array, draw: pa.Array, lane: pa.Array) -> pa.Array:
@@ -102,18 +105,32 @@ class _Search:
         return pa.array(self._block(cell, draw.to_numpy() % self.blocks_per_cell[cell], lane.to_numpy()))
 
     def plan_visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From its home block, find each query's squared radius and address it to every block within that."""
+        """From its home block, find each query's squared radius and address it to every other block within that."""
         for known, queries in _block_batches(batches):
-            points = from_list_array(queries["vector"])
+            points, home = from_list_array(queries["vector"]), queries["block"][0].as_py()
             radii = self._radii(known, points)
             with np.errstate(over="ignore", invalid="ignore"):
                 query, cell = self.partition.cells_near(points, radii, self.probes)
             sizes = self.blocks_per_cell[cell]
             part = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            query, cell = np.repeat(query, sizes), np.repeat(cell, sizes)
-            lane = queries["lane"].to_numpy()[query]
-            visits = {"block": self._block(cell, part, lane), "vector": list_array(points[query])}
-            yield pa.record_batch(visits | {"lane": lane, "radius": radii[query]})
+            query, block = np.repeat(query, sizes), self._block(np.repeat(cell, sizes), part, home % self.lanes)
+            query, block = query[block != home], block[block != home]
+            visits = {"block": block, "home": np.full(len(block), home), "vector": list_array(points[query])}
+            yield pa.record_batch(visits | {"radius": radii[query]})
+
+    def find(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The visits that find candidates within their radius, with those candidates."""
+        for known, queries in _block_batches(batches):
+            found = self._candidates(known, from_list_array(queries["vector"]), queries["radius"].to_numpy())
+            visits = queries.select(["block", "home", "vector"]).append_column("found", found)
+            yield visits.filter(found.value_lengths().to_numpy() > 0)
+
+    def find_at_home(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query with the candidates of its home block, beside those that it brings from other blocks."""
+        for known, queries in _block_batches(batches):
+            points = from_list_array(queries["vector"])
+            found = self._candidates(known, points, self._radii(known, points))
+            yield queries.select(["vector", "found_away"]).append_column("found", found)
 
     def _radii(self, known: pa.Table, points: np.ndarray) -> np.ndarray:
         """For each point, a squared radius within which every model has ``k`` of these rows."""
@@ -132,24 +149,24 @@ class _Search:
         bounds.partition(min(self.k, len(others)) - 1, axis=1)
         return bounds[:, : self.k].copy()
 
-    def find(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each visit, the block's nearest ``k`` rows of every fold that are within the radius."""
-        for known, queries in _block_batches(batches):
-            points, others = from_list_array(queries["vector"]), from_list_array(known["vector"])
-            ids, labels, folds = (known[name].to_numpy() for name in ("id", "label", "fold"))
-            with np.errstate(over="ignore", invalid="ignore"):
-                close = _squared_distance_bound(points, others, -1) <= queries["radius"].to_numpy()[:, None]
-                query, row = np.nonzero(close)
-                distance = np.sqrt(sum((mine[query] - theirs[row]) ** 2 for mine, theirs in zip(points.T, others.T)))
-            contest = query * (self.n_models + 1) + folds[row]
-            order = np.lexsort((ids[row], distance, contest))
-            kept = order[np.arange(len(order)) - np.searchsorted(contest[order], contest[order]) < self.k]
-            query, row = query[kept], row[kept]
-            fields = {"distance": distance[kept], "id": ids[row], "label": labels[row], "fold": folds[row]}
-            answered, starts = np.unique(query, return_index=True)
-            entries = pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
-            found = pa.ListArray.from_arrays(np.append(starts, len(query)).astype(np.int32), entries)
-            yield queries.select(["block", "vector"]).take(answered).append_column("found", found)
+    def _candidates(self, known: pa.Table, points: np.ndarray, radii: np.ndarray) -> pa.ListArray:
+        """For each point, the rows within its radius that are among the block's nearest ``k`` for some model."""
+        others = from_list_array(known["vector"])
+        ids, labels, folds = (known[name].to_numpy() for name in ("id", "label", "fold"))
+        with np.errstate(over="ignore", invalid="ignore"):
+            close = _squared_distance_bound(points, others, -1) <= radii[:, None]
+            query, row = np.divmod(np.flatnonzero(close), len(others))
+            distance = np.sqrt(sum((mine[query] - theirs[row]) ** 2 for mine, theirs in zip(points.T, others.T)))
+        order = np.lexsort((labels[row], ids[row], distance, query))
+        query, row, distance = query[order], row[order], distance[order]
+        needed = np.zeros(len(query), bool)
+        for model in range(self.n_models):
+            own = np.flatnonzero(folds[row] != model)
+            needed[own[np.arange(len(own)) - np.searchsorted(query[own], query[own]) < self.k]] = True
+        query, row = query[needed], row[needed]
+        fields = {"distance": distance[needed], "id": ids[row], "label": labels[row], "fold": folds[row]}
+        entries = pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
+        return pa.ListArray.from_arrays(np.searchsorted(query, np.arange(len(points) + 1)).astype(np.int32), entries)
 
 
 def _cell(partition: SpacePartition) -> Column:
@@ -186,13 +203,13 @@ def _partition_space(known: DataFrame, n_known: int, cell_rows: int) -> tuple[Sp
 
 
 def _gather(per_block: DataFrame, n_blocks: int, k: int, n_models: int) -> DataFrame:
-    """Merge each query's candidates. An outlier may have visited all blocks, so many are merged in stages."""
+    """Address candidates to their query's home. An outlier may have visited all blocks, so many are merged first."""
     merged = F.expr("sort_array(flatten(collect_list(found))) AS found")
     per_fold = f"transform(sequence(0, {n_models}), fold -> slice(filter(found, row -> row.fold = fold), 1, {k}))"
     while n_blocks > GATHER_FAN_IN:
-        stage = per_block.groupBy(F.expr(f"block DIV {GATHER_FAN_IN} AS block"), "vector").agg(merged)
+        stage = per_block.groupBy(F.expr(f"block DIV {GATHER_FAN_IN} AS block"), "home", "vector").agg(merged)
         per_block, n_blocks = stage.withColumn("found", F.flatten(F.expr(per_fold))), -(-n_blocks // GATHER_FAN_IN)
-    return per_block.groupBy("vector").agg(merged)
+    return per_block.selectExpr("home AS block", "vector", "found")
 
 
 def _search(queries: DataFrame, known: DataFrame, k: int, n_models: int, probes: int | None = None) -> DataFrame:
@@ -200,28 +217,35 @@ def _search(queries: DataFrame, known: DataFrame, k: int, n_models: int, probes:
 
     ``known`` has ``vector, id, label, fold``, with folds from 0 to ``n_models``.
     """
-    known = checkpoint(with_rank(known, "id", ["vector", "fold"], limit=k).drop("rank"))
+    known = checkpoint(with_rank(known, "id", ["vector", "fold"], limit=k))
     queries = checkpoint(queries.select("vector").distinct())
     n_known = known.count()
     if n_known == 0:
-        return queries.sparkSession.createDataFrame([], _FOUND)
+        return queries.sparkSession.createDataFrame([], _ANSWERS).drop("found_away")
     lanes = max(1, queries.count() // (4 * n_known))
     cells = _partition_space(known, n_known, PROBED_CELL_ROWS if probes else CELL_ROWS)
     search = _Search(k, n_models, probes, *cells, lanes)
     home_block = F.arrow_udf(search.home_block, "bigint")
     placed = known.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
-    placed = placed.withColumn("block", home_block("vector", F.xxhash64("id"), "lane"))
+    placed = placed.withColumn("block", home_block("vector", F.xxhash64("id"), "lane")).drop("lane")
     at_home = queries.withColumn("lane", F.expr(f"pmod(xxhash64(vector, 1), {lanes})"))
-    at_home = at_home.withColumn("block", home_block("vector", F.xxhash64("vector"), "lane"))
+    at_home = at_home.withColumn("block", home_block("vector", F.xxhash64("vector"), "lane")).drop("lane")
     n_blocks = int(search.blocks_per_cell.sum()) * lanes
     partitions = min(n_blocks, shuffle_partitions(known.sparkSession))
 
     def beside_known_rows(visits: DataFrame) -> DataFrame:
-        together = placed.unionByName(visits, allowMissingColumns=True).repartition(partitions, "block")
-        return together.sortWithinPartitions("block", F.isnull("id"))
-
-    visits = beside_known_rows(at_home).mapInArrow(search.plan_visits, _VISITS)
-    return _gather(beside_known_rows(visits).mapInArrow(search.find, _FOUND), n_blocks, k, n_models)
+        return placed.unionByName(visits, allowMissingColumns=True).repartition(partitions, "block")
+
+    def by_block(together: DataFrame, step: Callable, schema: str) -> DataFrame:
+        return together.drop("rank").sortWithinPartitions("block", F.isnull("id")).mapInArrow(step, schema)
+
+    visits = by_block(beside_known_rows(at_home), search.plan_visits, _VISITS)
+    away = _gather(by_block(beside_known_rows(visits), search.find, _FOUND), n_blocks, k, n_models)
+    returned = beside_known_rows(at_home.unionByName(away, allowMissingColumns=True))
+    # One row per query, without another shuffle. Known rows stay apart, even exact copies, by their rank.
+    returned = returned.groupBy(*placed.columns).agg(F.flatten(F.collect_list("found")).alias("found_away"))
+    answers = by_block(returned, search.find_at_home, _ANSWERS)
+    return answers.selectExpr("vector", "sort_array(concat(found, found_away)) AS found")
 
 
 def _known_rows(df: DataFrame, features: Sequence[str], key: str, label: Column, fold: Column) -> DataFrame:

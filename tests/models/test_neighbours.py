@@ -69,7 +69,8 @@ def test_repeated_ids_vote_each_time_and_rows_with_nulls_not_at_all(spark, point
     queries = np.vstack([x, [row[1:4] for row in no_voters]])
     votes = np.column_stack([neighbour_votes(queries, x[folds != fold], y[folds != fold], 4) for fold in range(3)])
     expected = [*zip([row[0] for row in complete + no_voters], votes.tolist()), (702, None)]
-    assert_same_rows(knn_classify(FEATURES, "y", "id", k=4).predict_by_fold(df, 3).select("id", "predictions"), expected)
+    voted = knn_classify(FEATURES, "y", "id", k=4).predict_by_fold(df, 3)
+    assert_same_rows(voted.select("id", "predictions"), expected)
 
 
 def test_no_rows_and_no_rows_outside_the_only_fold(spark):
@@ -93,6 +94,14 @@ def test_a_query_is_shuffled_to_few_cells(wide_vote):
     assert shuffle_total(wide_vote, "shuffleRecordsWritten") < 16 * WIDE_ROWS
 
 
+def test_neighbours_in_the_own_cell_are_not_shuffled(spark, as_if_large):
+    x = np.random.default_rng(0).random((WIDE_ROWS, 3))
+    df = table(spark, x, np.arange(WIDE_ROWS) % 3, np.arange(WIDE_ROWS) % 5)
+    votes = (knn_classify(FEATURES, "y", "id", k).predict_by_fold(df, 5).select("predictions") for k in (1, 20))
+    few, many = (shuffle_total(vote, "shuffleBytesWritten") for vote in votes)
+    assert many < 1.3 * few
+
+
 def test_a_small_radius_reaches_few_cells():
     x = np.random.default_rng(0).random((4096, 2))
     partition = SpacePartition.fit(x, depth=8)
